@@ -4,9 +4,9 @@ Per-batch results (the original job's semantics) are computed inside
 ``foreachBatch``: totals restart in every 20-second arrival batch, which a
 streaming ``groupBy`` (cumulative) cannot express. Each micro-batch:
 
-1. classifies its lines and stores them partitioned by batch and file, and
-   stores rejected lines in a quarantine table the same way; a replayed
-   micro-batch rewrites the same partitions;
+1. classifies its lines and stores them partitioned by batch and micro-batch
+   id, and stores rejected lines in a quarantine table the same way; a
+   replayed micro-batch rewrites the same partitions;
 2. recomputes every batch it touched from the stored lines, so a batch whose
    files arrive across two micro-batches is still complete;
 3. overwrites those batches' partitions of the goals, tournaments, hosts and
@@ -99,42 +99,57 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def process_batch(batch: DataFrame, out_dir: str, threshold: int = L.DEFAULT_ABOVE) -> None:
-    """Handle one micro-batch of arrived lines (see the module text)."""
+def process_batch(batch: DataFrame, out_dir: str, epoch: int, threshold: int = L.DEFAULT_ABOVE) -> None:
+    """Handle one micro-batch of arrived lines (see the module text).
+
+    Stored lines are partitioned by arrival batch and micro-batch id, so a
+    replay of the same micro-batch rewrites exactly its own partitions while
+    a batch spread over several micro-batches keeps all of its lines.
+    """
     spark = batch.sparkSession
-    classified = feed.classify(batch).withColumn("batch", _batch_folder())
-    stored = classified.select(*[f.split()[0] for f in LINE_SCHEMA.split(", ")])
+    classified = feed.classify(batch).withColumn("batch", _batch_folder()).withColumn("epoch", F.lit(epoch))
+    stored = classified.select(*[f.split()[0] for f in LINE_SCHEMA.split(", ")], "epoch")
     stored.persist()
+    cached = [stored]
     try:
-        overwrite_partitions(stored, f"{out_dir}/lines", ["batch", "file_id"])
-        overwrite_partitions(feed.rejected_lines(stored).select("file_id", "line_no", "value", "path", "batch"),
-                             f"{out_dir}/rejects", ["batch", "file_id"])
+        overwrite_partitions(stored, f"{out_dir}/lines", ["batch", "epoch"])
+        overwrite_partitions(feed.rejected_lines(stored).select("file_id", "line_no", "value", "path", "batch",
+                                                                "epoch"),
+                             f"{out_dir}/rejects", ["batch", "epoch"])
         touched = stored.select("batch").distinct()
-        lines = _read(spark, f"{out_dir}/lines", LINE_SCHEMA).join(touched, "batch", "left_semi")
+        lines = _read(spark, f"{out_dir}/lines", LINE_SCHEMA + ", epoch BIGINT").join(touched, "batch", "left_semi")
+        lines.persist()
+        cached.append(lines)
         valid = feed.valid_matches(lines)
-        goals = L.goal_leaderboard(valid, BATCH_KEYS, threshold)
-        tours = L.tournament_leaderboard(valid, BATCH_KEYS)
-        hosts = L.host_report(valid, BATCH_KEYS, threshold)
-        log = feed.status_counts(lines, list(BATCH_KEYS)).drop("lines")
-        for name, df in (("goals", goals), ("tournaments", tours), ("hosts", hosts), ("batch_log", log)):
-            overwrite_partitions(df.withColumn("batch", _batch_folder()), f"{out_dir}/{name}", ["batch"])
+        results = {
+            "goals": L.goal_leaderboard(valid, BATCH_KEYS, threshold),
+            "tournaments": L.tournament_leaderboard(valid, BATCH_KEYS),
+            "hosts": L.host_report(valid, BATCH_KEYS, threshold),
+            "batch_log": feed.status_counts(lines, list(BATCH_KEYS)).drop("lines"),
+        }
+        for name, df in results.items():
+            keyed = df.withColumn("batch", _batch_folder()).persist()
+            cached.append(keyed)
+            overwrite_partitions(keyed, f"{out_dir}/{name}", ["batch"])
+            results[name] = keyed
+        goals, tours, hosts = results["goals"], results["tournaments"], results["hosts"]
         texts = (
-            goals.select("batch_start", measure_line("goals", "team").alias("line"), F.lit("goals").alias("kind"))
-            .unionByName(tours.select("batch_start", measure_line("matches", "tournament").alias("line"),
+            goals.select("batch", measure_line("goals", "team").alias("line"), F.lit("goals").alias("kind"))
+            .unionByName(tours.select("batch", measure_line("matches", "tournament").alias("line"),
                                       F.lit("tournaments").alias("kind")))
-            .unionByName(hosts.select("batch_start", host_line().alias("line"), F.lit("hosts").alias("kind")))
+            .unionByName(hosts.select("batch", host_line().alias("line"), F.lit("hosts").alias("kind")))
         )
-        overwrite_partitions(texts.select("line", "kind", _batch_folder().alias("batch")),
-                             f"{out_dir}/text", ["kind", "batch"], fmt="text")
+        overwrite_partitions(texts, f"{out_dir}/text", ["kind", "batch"], fmt="text")
     finally:
-        stored.unpersist()
+        for df in cached:
+            df.unpersist()
 
 
 def start_match_stream(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None,
                        threshold: int = L.DEFAULT_ABOVE) -> StreamingQuery:
     """Start the per-batch job over a stream of arrived lines (``arrived_lines_stream`` layout)."""
-    def handle(df: DataFrame, _epoch: int) -> None:
-        process_batch(df, out_dir, threshold)
+    def handle(df: DataFrame, epoch: int) -> None:
+        process_batch(df, out_dir, epoch, threshold)
     writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": f"{BATCH_SECONDS} seconds"})).start()
 
