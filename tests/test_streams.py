@@ -79,3 +79,23 @@ def test_topic_goals_match_parsed_topic_lines(spark, odd_dir, scratch_dir):
     expected = sorted(con.execute(P.STREAM_RUNNING_TEAM_GOALS_SQL).fetchall())
     got = sorted(tuple(r) for r in P.topic_match_goals(spark, odd_dir, out_dir=scratch_dir).collect())
     assert got == expected
+
+
+def test_watched_folder_source_feeds_the_batch_job(spark, scratch_dir):
+    from touchline.streaming import feed_stream as S
+
+    incoming = os.path.join(scratch_dir, "incoming")
+    os.makedirs(incoming)
+    # Made-up match files for the test, with a header, a padded line and a bad line.
+    rows = ["date,home_team,away_team,home_score,away_score,tournament,city,country,neutral"]
+    rows += [f"1901-01-{d:02d},Avalon,Borduria,30,1,Cup,Port,Avalon,FALSE" for d in (1, 2)]
+    rows += ["1901-01-03, Avalon ,Borduria,NA,NA,Cup,Port,Avalon,", "1901-01-04,Avalon"]
+    with open(os.path.join(incoming, "chunk_a.csv"), "w", encoding="utf-8") as fh:
+        fh.write("\r\n".join(rows) + "\r\n")
+    out = os.path.join(scratch_dir, "out")
+    lines = S.watched_files_stream(spark, [incoming])
+    S.start_match_stream(lines, out, os.path.join(out, "_checkpoint"), {"availableNow": True}).awaitTermination()
+    log = S.read_results(spark, out, "batch_log").collect()
+    assert [(r.header_lines, r.valid_lines, r.rejected_lines) for r in log] == [(1, 3, 1)]
+    goals = {r.team: r.goals for r in S.read_results(spark, out, "goals").collect()}
+    assert goals == {"Avalon": 60}

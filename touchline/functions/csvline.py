@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 
 from touchline.functions.text import PAD_CHARS
 
-_QUOTED = '"(?:[^"]|"")*"'
+# A quoted field, written as an unrolled loop so the pattern engine does not
+# recurse once per character.
+_QUOTED = '"[^"]*(?:""[^"]*)*"'
 _BARE = '[^,"]*'
 _PAD = "[ \\t]*"
 _FIELD = f"{_PAD}(?:{_QUOTED}|{_BARE}){_PAD}"
@@ -38,8 +40,8 @@ _DATE_TEXT = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 HOST_LINE_PATTERN = (
     f'^(?:"({_DATE_TEXT})"|({_DATE_TEXT})),'
     f'(?:"({_DATE_TEXT})"|({_DATE_TEXT})),'
-    '\\((?:"((?:[^"]|"")*)"|([^,"()]*)),'
-    '(?:"((?:[^"]|"")*)"|([^,"()]*))\\),'
+    '\\((?:"([^"]*(?:""[^"]*)*)"|([^,"()]*)),'
+    '(?:"([^"]*(?:""[^"]*)*)"|([^,"()]*))\\),'
     "([0-9]+)$"
 )
 
