@@ -130,3 +130,13 @@ def test_filters_keep_odd_rows(spark):
     assert sorted(r.line_no for r in filters.in_tournaments(m, ["Friendly"]).collect()) == [1, 3]
     sides = sorted((r.line_no, r.side) for r in filters.of_teams(m, filters.teams_frame(spark, ["Avalon"])).collect())
     assert sides == [(1, "home"), (2, "away"), (2, "home"), (3, "away")]
+
+
+def test_sketch_path_within_bounds(spark):
+    from touchline.operators.approx import distinct_estimate
+    df = spark.range(0, 60000).selectExpr("id % 3 AS g", "CAST(id % 20011 AS STRING) AS v")
+    out = {r.g: (r.rows, r.est) for r in distinct_estimate(df, ["g"], "v", "est", exact_below=0).collect()}
+    for g, (rows, est) in out.items():
+        exact = len({i % 20011 for i in range(g, 60000, 3)})
+        assert rows == 20000
+        assert abs(est - exact) <= 0.05 * exact
