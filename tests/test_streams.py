@@ -99,3 +99,4 @@ def test_watched_folder_source_feeds_the_batch_job(spark, scratch_dir):
     assert [(r.header_lines, r.valid_lines, r.rejected_lines) for r in log] == [(1, 3, 1)]
     goals = {r.team: r.goals for r in S.read_results(spark, out, "goals").collect()}
     assert goals == {"Avalon": 60}
+    assert [(r.line_no, r.value) for r in S.read_rejects(spark, out).collect()] == [(4, "1901-01-04,Avalon\r")]

@@ -138,16 +138,23 @@ def top_ten(m: DataFrame, keys: Sequence[str] = LOAD_KEYS, n: int = 10,
             threshold: int = DEFAULT_ABOVE) -> DataFrame:
     """Preview per batch: the ``n`` best teams above the threshold and the ``n`` most played tournaments.
 
-    The limit is applied per batch and section through a ranking window, which
-    Spark plans as a group limit before the final sort.
+    Both sections come from one scan and one aggregation: every match emits
+    its two team rows (measure: the side's goals) and one tournament row
+    (measure: 1). The limit is applied per batch and section through a
+    ranking window, which Spark plans as a group limit before the final sort.
     """
-    goals = above(team_totals(m, keys), "goals", threshold).select(
-        *keys, F.lit("goals").alias("section"), F.col("team").alias("name"), F.col("goals").alias("measure"))
-    tours = tournament_totals(m, keys).select(
-        *keys, F.lit("tournaments").alias("section"), F.col("tournament").alias("name"),
-        F.col("matches").alias("measure"))
-    both = goals.unionByName(tours)
-    ranked = rank_within(both, [*keys, "section"], "measure", ["name"])
+    def entry(section: str, name: str, measure):
+        return F.struct(F.lit(section).alias("section"), trim_ws(name).alias("name"), measure.alias("measure"))
+
+    rows = m.select(*keys, F.inline(F.array(
+        entry("goals", "home_team", F.col("home_score")),
+        entry("goals", "away_team", F.col("away_score")),
+        entry("tournaments", "tournament", F.lit(1)),
+    )))
+    totals = rows.groupBy(*keys, "section", "name").agg(
+        F.coalesce(F.sum("measure"), F.lit(0)).cast("bigint").alias("measure"))
+    kept = totals.where((F.col("section") != "goals") | (F.col("measure") > F.lit(threshold)))
+    ranked = rank_within(kept, [*keys, "section"], "measure", ["name"])
     return ranked.where(F.col("position") <= n).select(*keys, "section", "position", "name", "measure")
 
 

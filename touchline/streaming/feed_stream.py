@@ -5,8 +5,8 @@ Per-batch results (the original job's semantics) are computed inside
 streaming ``groupBy`` (cumulative) cannot express. Each micro-batch:
 
 1. classifies its lines and stores them partitioned by batch and micro-batch
-   id, and stores rejected lines in a quarantine table the same way; a
-   replayed micro-batch rewrites the same partitions;
+   id, and stores rejected lines in a quarantine table partitioned by
+   micro-batch id; a replayed micro-batch rewrites the same partitions;
 2. recomputes every batch it touched from the stored lines, so a batch whose
    files arrive across two micro-batches is still complete;
 3. overwrites those batches' partitions of the goals, tournaments, hosts and
@@ -113,9 +113,8 @@ def process_batch(batch: DataFrame, out_dir: str, epoch: int, threshold: int = L
     cached = [stored]
     try:
         overwrite_partitions(stored, f"{out_dir}/lines", ["batch", "epoch"])
-        overwrite_partitions(feed.rejected_lines(stored).select("file_id", "line_no", "value", "path", "batch",
-                                                                "epoch"),
-                             f"{out_dir}/rejects", ["batch", "epoch"])
+        quarantine = feed.rejected_lines(stored).select("file_id", "line_no", "value", "path", "batch_start", "epoch")
+        overwrite_partitions(quarantine, f"{out_dir}/rejects", ["epoch"])
         touched = stored.select("batch").distinct()
         lines = _read(spark, f"{out_dir}/lines", LINE_SCHEMA + ", epoch BIGINT").join(touched, "batch", "left_semi")
         lines.persist()
@@ -154,6 +153,12 @@ def start_match_stream(lines: DataFrame, out_dir: str, checkpoint: str, trigger:
     return writer.trigger(**(trigger or {"processingTime": f"{BATCH_SECONDS} seconds"})).start()
 
 
+def read_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The quarantined lines: file, line number, text, path and arrival batch."""
+    return _read(spark, f"{out_dir}/rejects", "file_id BIGINT, line_no INT, value STRING, path STRING, "
+                                              "batch_start TIMESTAMP_NTZ, epoch BIGINT").drop("epoch")
+
+
 def read_results(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """A stored per-batch table (goals, tournaments, hosts or batch_log)."""
     return _read(spark, f"{out_dir}/{name}", RESULT_SCHEMAS[name]).drop("batch")
