@@ -100,3 +100,15 @@ def test_watched_folder_source_feeds_the_batch_job(spark, scratch_dir):
     goals = {r.team: r.goals for r in S.read_results(spark, out, "goals").collect()}
     assert goals == {"Avalon": 60}
     assert [(r.line_no, r.value) for r in S.read_rejects(spark, out).collect()] == [(4, "1901-01-04,Avalon\r")]
+
+
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_first_arrivals_stream_equals_direct(spark, request, scratch_dir, which):
+    tables_dir = request.getfixturevalue(which)
+    got = P.stream_first_arrivals(spark, tables_dir, out_dir=scratch_dir)
+    assert_same(got, FP.STREAM_FIRST_ARRIVALS_SQL, tables_dir)
+    from touchline.streaming import feed_stream as S
+    from touchline.sources.tables import feed_lines
+    kept = S.first_arrival_lines(feed_lines(spark, tables_dir), got)
+    assert_same(kept, """SELECT l.* FROM feed_lines l WHERE file_id IN (
+        SELECT arg_min(file_id, (arrived_at, file_id)) FROM feed_files GROUP BY file_name)""", tables_dir)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from touchline.plans.feed import CLASSIFIED_CTE
 from touchline.sinks.tables import job_dir
-from touchline.sources.tables import FEED_LINES
+from touchline.sources.tables import FEED_FILES, FEED_LINES
 from touchline.streaming import feed_stream as S
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -131,3 +131,13 @@ def topic_match_goals(spark: SparkSession, tables_dir: str, out_dir: str | None
     """All-time goals per team from match lines consumed from the topic as a stream."""
     records = S.topic_stream(spark, tables_dir=tables_dir)
     return run_running_totals(spark, S.topic_matches(records), "topic_match_goals", tables_dir, out_dir)
+
+
+def stream_first_arrivals(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each file name's first arrival and arrival count, remembered by a stateful stream."""
+    base = job_dir(spark, "first_arrivals", tables_dir, out_dir)
+    files = S.table_stream(spark, tables_dir, FEED_FILES)
+    query = S.start_first_arrivals(files, f"{base}/firsts", f"{base}/_checkpoint", AVAILABLE_NOW)
+    query.awaitTermination()
+    return spark.read.schema("file_name STRING, first_file_id BIGINT, first_arrived_at TIMESTAMP_NTZ, "
+                             "arrivals BIGINT").parquet(f"{base}/firsts")

@@ -189,6 +189,29 @@ def start_running_totals(matches: DataFrame, out_path: str, checkpoint: str,
     return writer.trigger(**(trigger or {"processingTime": f"{BATCH_SECONDS} seconds"})).start()
 
 
+def start_first_arrivals(files: DataFrame, out_path: str, checkpoint: str,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Remember each file name's first arrival (earliest time, then smallest id) across restarts.
+
+    A stateful streaming aggregation keyed by file name holds the first
+    arrival and the arrival count; after each micro-batch the complete table
+    (one row per distinct name) replaces the stored one.
+    """
+    firsts = feed.first_arrivals(files)
+
+    def store(df: DataFrame, _epoch: int) -> None:
+        df.write.mode("overwrite").parquet(out_path)
+    writer = (firsts.writeStream.outputMode("complete").foreachBatch(store)
+              .option("checkpointLocation", checkpoint))
+    return writer.trigger(**(trigger or {"processingTime": f"{BATCH_SECONDS} seconds"})).start()
+
+
+def first_arrival_lines(lines: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Only the lines of first arrivals; lines of files the feeders copied again are skipped."""
+    keep = firsts.select(F.col("first_file_id").alias("file_id"))
+    return lines.join(keep, "file_id", "left_semi")
+
+
 def valid_feed_matches(lines: DataFrame) -> DataFrame:
     return feed.valid_matches(feed.classify(lines)).select(*MATCH_COLUMNS)
 
