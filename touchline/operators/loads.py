@@ -158,6 +158,40 @@ def top_ten(m: DataFrame, keys: Sequence[str] = LOAD_KEYS, n: int = 10,
     return ranked.where(F.col("position") <= n).select(*keys, "section", "position", "name", "measure")
 
 
+SECTIONS = ("goals", "tournaments", "hosts")
+
+
+def section_totals(m: DataFrame, keys: Sequence[str] = LOAD_KEYS, date_col: str = "match_date") -> DataFrame:
+    """All three per-batch analyses from one scan and one aggregation, stamped with the batch period.
+
+    Each match emits four tagged entries: its two sides (section ``goals``,
+    measure: the side's goals), its tournament (``tournaments``, measure 1)
+    and its venue (``hosts``, measure 1, ``country`` set). Columns: keys,
+    ``section``, ``name``, ``country`` (NULL outside hosts), ``measure``,
+    ``from_date``, ``to_date``. No threshold is applied.
+    """
+    def entry(section: str, name: Column, measure: Column, country: Column | None = None) -> Column:
+        return F.struct(F.lit(section).alias("section"), name.alias("name"),
+                        (country if country is not None else F.lit(None).cast("string")).alias("country"),
+                        measure.alias("measure"))
+
+    one = F.lit(1)
+    rows = m.select(*keys, date_col, F.inline(F.array(
+        entry("goals", trim_ws("home_team"), F.col("home_score")),
+        entry("goals", trim_ws("away_team"), F.col("away_score")),
+        entry("tournaments", trim_ws("tournament"), one),
+        entry("hosts", trim_ws("city"), one, trim_ws("country")),
+    )))
+    totals = rows.groupBy(*keys, "section", "name", "country").agg(
+        F.coalesce(F.sum("measure"), F.lit(0)).cast("bigint").alias("measure"), *_date_bounds(date_col))
+    return stamp_period(totals, keys)
+
+
+def kept_sections(sections: DataFrame, threshold: int = DEFAULT_ABOVE) -> DataFrame:
+    """The results the per-batch job keeps: goals and hosts above the threshold, all tournaments."""
+    return sections.where((F.col("section") == "tournaments") | (F.col("measure") > F.lit(threshold)))
+
+
 def tournament_share(m: DataFrame, keys: Sequence[str] = LOAD_KEYS) -> DataFrame:
     """Each tournament's share of its batch's matches; shares within a batch sum to 1."""
     totals = tournament_totals(m, keys)

@@ -40,31 +40,39 @@ def _entry(section: int, order: Column | int, line: Column | str) -> Column:
                     (line if isinstance(line, Column) else F.lit(line)).alias("line"))
 
 
-def _section(rows: DataFrame, keys: Sequence[str], section: int, banner: str, fmt: str, line: Column,
-             extra_first: list[Column] | None = None) -> DataFrame:
-    data = _entry(section, F.col("position") + 2, line)
-    first = F.array(*(extra_first or []), _entry(section, 0, banner), _entry(section, 1, fmt), data)
-    entries = F.when(F.col("position") == 1, first).otherwise(F.array(data))
-    return rows.select(*keys, F.inline(entries))
+def _by_section(goals: Column | str, tournaments: Column | str, hosts: Column | str) -> Column:
+    def lit(v):
+        return v if isinstance(v, Column) else F.lit(v)
+    sec = F.col("section")
+    return F.when(sec == "goals", lit(goals)).when(sec == "tournaments", lit(tournaments)).otherwise(lit(hosts))
 
 
 def report_lines(m: DataFrame, keys: Sequence[str] = L.LOAD_KEYS, threshold: int = L.DEFAULT_ABOVE) -> DataFrame:
-    """``(keys..., line_no, line)`` for every batch of ``m``."""
-    goals = L.goal_leaderboard(m, keys, threshold)
-    tours = L.tournament_leaderboard(m, keys)
-    hosts = L.rank_within(L.host_report(m, keys, threshold), keys, "matches", ["city", "country"])
+    """``(keys..., line_no, line)`` for every batch of ``m``, from one scan of ``m``.
+
+    Every kept result row emits its own line; the first-ranked row of a
+    section also emits the section's banner and format lines, and the
+    first-ranked tournament (every batch has one) also emits the period lines.
+    """
+    kept = L.kept_sections(L.section_totals(m, keys), threshold)
+    ranked = L.rank_within(kept, [*keys, "section"], "measure", ["name", "country"])
+    measure, name, country = _text(F.col("measure")), _text(F.col("name")), _text(F.col("country"))
+    number = _by_section(F.lit(1), F.lit(2), F.lit(3))
+    plain = F.concat(measure, F.lit(","), name)
+    line = _by_section(plain, plain, F.concat(F.lit("("), name, F.lit(","), country, F.lit("),"), measure))
+    data = _entry_col(number, F.col("position") + 2, line)
+    head = [_entry_col(number, F.lit(0), _by_section(GOALS_BANNER, TOURNAMENTS_BANNER, HOSTS_BANNER)),
+            _entry_col(number, F.lit(1), _by_section(GOALS_FORMAT, TOURNAMENTS_FORMAT, HOSTS_FORMAT))]
     period = [_entry(0, 0, F.concat(F.lit(START_LABEL), _day("from_date"))),
               _entry(0, 1, F.concat(F.lit(END_LABEL), _day("to_date")))]
-    parts = [
-        _section(goals, keys, 1, GOALS_BANNER, GOALS_FORMAT,
-                 F.concat(_text(F.col("goals")), F.lit(","), _text(F.col("team")))),
-        # Every batch has at least one tournament row, which also carries the period lines.
-        _section(tours, keys, 2, TOURNAMENTS_BANNER, TOURNAMENTS_FORMAT,
-                 F.concat(_text(F.col("matches")), F.lit(","), _text(F.col("tournament"))), period),
-        _section(hosts, keys, 3, HOSTS_BANNER, HOSTS_FORMAT,
-                 F.concat(F.lit("("), _text(F.col("city")), F.lit(","), _text(F.col("country")), F.lit("),"),
-                          _text(F.col("matches")))),
-    ]
-    entries = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    first = F.col("position") == 1
+    entries = (F.when(first & (F.col("section") == "tournaments"), F.array(*period, *head, data))
+               .when(first, F.array(*head, data))
+               .otherwise(F.array(data)))
+    lines = ranked.select(*keys, F.inline(entries))
     order = Window.partitionBy(*keys).orderBy("section", "ord")
-    return entries.select(*keys, F.row_number().over(order).alias("line_no"), "line")
+    return lines.select(*keys, F.row_number().over(order).alias("line_no"), "line")
+
+
+def _entry_col(section: Column, order: Column, line: Column) -> Column:
+    return F.struct(section.alias("section"), order.alias("ord"), line.alias("line"))

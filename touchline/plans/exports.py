@@ -152,44 +152,26 @@ SELECT chunk_id, loaded_at, 'tournaments', tournament, NULL, matches, from_date,
 UNION ALL
 SELECT chunk_id, loaded_at, 'hosts', city, country, matches, from_date, to_date FROM hosts WHERE matches > 50"""
 
-_TABLE_SCHEMAS = {
-    "team_goals": "team STRING, goals BIGINT, matches BIGINT, from_date DATE, to_date DATE",
-    "tournament_counts": "tournament STRING, matches BIGINT, from_date DATE, to_date DATE",
-    "host_counts": "city STRING, country STRING, matches BIGINT, from_date DATE, to_date DATE",
-}
+SECTION_TABLE_SCHEMA = ("chunk_id BIGINT, loaded_at TIMESTAMP_NTZ, name STRING, country STRING, measure BIGINT, "
+                        "from_date DATE, to_date DATE, section STRING, load STRING")
 
 
 def backfill(spark: SparkSession, m: DataFrame, base: str, threshold: int = L.DEFAULT_ABOVE) -> DataFrame:
     """Run the three per-load analyses over ``m`` and store them under ``base``.
 
-    Unthresholded totals are stored in ``team_goals``, ``tournament_counts``
-    and ``host_counts``, partitioned by load; the results the original job
-    kept (goals and hosts above the threshold, all tournaments) are read from
-    those tables. Rewriting a load replaces its partitions, so a rerun adds no
-    rows.
+    One scan and one aggregation produce all three analyses; their
+    unthresholded totals are written in one job as the tables
+    ``totals/section=goals``, ``section=tournaments`` and ``section=hosts``,
+    each partitioned by load. The results the original job kept (goals and
+    hosts above the threshold, all tournaments) are read from those tables.
+    Rewriting a load replaces its partitions, so a rerun adds no rows.
     """
-    totals = {
-        "team_goals": L.stamp_period(L.team_totals(m)),
-        "tournament_counts": L.stamp_period(L.tournament_totals(m)),
-        "host_counts": L.stamp_period(L.host_totals(m)),
-    }
-    stored = {}
-    for name, df in totals.items():
-        path = f"{base}/{name}"
-        keyed = df.withColumn("load", load_folder(L.LOAD_KEYS))
-        overwrite_partitions(keyed, path, ["load"])
-        stored[name] = read_parquet(spark, path, "chunk_id BIGINT, loaded_at TIMESTAMP_NTZ, "
-                                    + _TABLE_SCHEMAS[name] + ", load STRING")
-    goals = L.above(stored["team_goals"], "goals", threshold).select(
-        *L.LOAD_KEYS, F.lit("goals").alias("section"), F.col("team").alias("name"),
-        F.lit(None).cast("string").alias("country"), F.col("goals").alias("measure"), "from_date", "to_date")
-    tours = stored["tournament_counts"].select(
-        *L.LOAD_KEYS, F.lit("tournaments").alias("section"), F.col("tournament").alias("name"),
-        F.lit(None).cast("string").alias("country"), F.col("matches").alias("measure"), "from_date", "to_date")
-    hosts = L.above(stored["host_counts"], "matches", threshold).select(
-        *L.LOAD_KEYS, F.lit("hosts").alias("section"), F.col("city").alias("name"), "country",
-        F.col("matches").alias("measure"), "from_date", "to_date")
-    return goals.unionByName(tours).unionByName(hosts)
+    totals = L.section_totals(m).withColumn("load", load_folder(L.LOAD_KEYS))
+    path = f"{base}/totals"
+    overwrite_partitions(totals, path, ["section", "load"])
+    stored = read_parquet(spark, path, SECTION_TABLE_SCHEMA)
+    return L.kept_sections(stored, threshold).select(
+        *L.LOAD_KEYS, "section", "name", "country", "measure", "from_date", "to_date")
 
 
 def batch_backfill_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
