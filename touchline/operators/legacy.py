@@ -1,18 +1,19 @@
-"""Per-batch goal totals computed the way the original streaming job computed them.
+"""Per-batch goal totals under the legacy line-splitting rules.
 
-Kept for parity checks against its saved outputs. The original:
+Kept for parity checks against result files that were produced with them.
+The legacy rules:
 
-- drops the first line of each batch by position (whatever it holds), so a
+- drop the first line of each batch by position (whatever it holds), so a
   later header reaches the parser and a headerless file loses a match;
-- splits each line on every comma, dropping trailing empty fields, so a
+- split each line on every comma, dropping trailing empty fields, so a
   quoted comma changes the field count;
-- keeps quote characters in team names, and trims characters up to U+0020;
-- strips one leading and one trailing quote from a score, trims it and reads
+- keep quote characters in team names, and trim characters up to U+0020;
+- strip one leading and one trailing quote from a score, trim it and read
   it as an integer;
-- maps a line without exactly nine fields to the team ``Invalid`` with 0.
+- map a line without exactly nine fields to the team ``Invalid`` with 0.
 
-A score that does not read as an integer stopped the original job; such a
-line contributes nothing here. Totals are not thresholded.
+A score that does not read as an integer made the legacy computation fail;
+such a line contributes nothing here. Totals are not thresholded.
 """
 
 from __future__ import annotations

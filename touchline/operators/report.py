@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from touchline.operators import loads as L
 
-# Log texts, kept exactly as the original job printed them (including the
-# trailing space of the format lines and the "threshold 40" banner wording).
+# Texts of the per-batch log format, kept exactly (including the trailing
+# space of the format lines and the "threshold 40" banner wording).
 START_LABEL = "Dataset Tournament Start Date"
 END_LABEL = "Dataset Tournament End Date"
 GOALS_BANNER = "******Writing total goal scored by each country********"

@@ -162,8 +162,8 @@ def backfill(spark: SparkSession, m: DataFrame, base: str, threshold: int = L.DE
     One scan and one aggregation produce all three analyses; their
     unthresholded totals are written in one job as the tables
     ``totals/section=goals``, ``section=tournaments`` and ``section=hosts``,
-    each partitioned by load. The results the original job kept (goals and
-    hosts above the threshold, all tournaments) are read from those tables.
+    each partitioned by load. The kept results (goals and hosts above the
+    threshold, all tournaments) are read from those tables.
     Rewriting a load replaces its partitions, so a rerun adds no rows.
     """
     totals = L.section_totals(m).withColumn("load", load_folder(L.LOAD_KEYS))

@@ -262,7 +262,7 @@ def file_goal_report(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def legacy_goal_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-batch goal totals computed the way the original streaming job did, for parity checks."""
+    """Per-batch goal totals under the legacy line-splitting rules, for parity checks against saved results."""
     lines = feed.with_arrival(feed_lines(spark, tables_dir), feed_files(spark, tables_dir))
     return legacy_team_totals(lines)
 

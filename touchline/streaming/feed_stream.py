@@ -1,7 +1,6 @@
 """Structured Streaming jobs over arriving match files and topic records.
 
-Per-batch results (the original job's semantics) are computed inside
-``foreachBatch``: totals restart in every 20-second arrival batch, which a
+Per-batch results are computed inside ``foreachBatch``: totals restart in every 20-second arrival batch, which a
 streaming ``groupBy`` (cumulative) cannot express. Each micro-batch:
 
 1. classifies its lines and stores them partitioned by batch and micro-batch
