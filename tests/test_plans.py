@@ -40,3 +40,17 @@ def test_team_goals_sum_to_scores_and_counts_to_rows(spark, odd_dir):
     assert L.tournament_totals(m).agg(F.sum("matches")).first()[0] == rows
     assert L.host_totals(m).agg(F.sum("matches")).first()[0] == rows
     assert L.team_totals(m).agg(F.sum("matches")).first()[0] == 2 * rows
+
+
+def test_hot_team_is_combined_before_the_shuffle(spark):
+    # Made-up skewed rows: one team plays in a third of all matches.
+    import datetime as dt
+    from touchline.sources.tables import SCHEMAS
+    rows = [(1, i, dt.date(1950, 1, 1), "Avalon" if i % 3 == 0 else f"T{i % 50}", f"U{i % 40}", 1, 0,
+             "Cup", "Port", "Avalon", False, dt.datetime(2026, 1, 1)) for i in range(3000)]
+    m = spark.createDataFrame(rows, SCHEMAS["match_results"])
+    plan = _plan(L.goal_leaderboard(m))
+    partial = plan.index("partial_sum")
+    assert plan.rfind("Exchange hashpartitioning(chunk_id", 0, partial) != -1
+    out = {r.team: r.goals for r in L.team_totals(m).collect()}
+    assert out["Avalon"] == 1000
