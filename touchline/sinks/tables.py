@@ -25,11 +25,16 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Changes whenever a job's stored layout changes, so outputs and stream
+# checkpoints written by an older layout are never picked up.
+LAYOUT_VERSION = "1"
+
+
 def job_dir(spark: SparkSession, job: str, source: str, out_dir: str | None = None) -> str:
     """A stable folder for one job over one source, so reruns land in the same place."""
     if out_dir:
         return out_dir.rstrip("/")
-    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+    tag = hashlib.sha1(f"{LAYOUT_VERSION}:{source}".encode("utf-8")).hexdigest()[:12]
     return f"{work_root(spark)}/touchline/{job}/{tag}"
 
 
