@@ -94,3 +94,19 @@ def test_legacy_totals_keep_quotes_and_sentinel(spark):
         "*", f"TIMESTAMP_NTZ'{at}' AS arrived_at", f"TIMESTAMP_NTZ'{at.replace(second=0)}' AS batch_start")
     out = {r.team: r.goals for r in legacy_team_totals(lines).collect()}
     assert out == {'"Avalon"': 3, '"Borduria"': 1, "Invalid": 0, "Avalon": 1, "Borduria": 0}
+
+
+def test_legacy_host_totals_keep_raw_fields(spark):
+    from touchline.operators.legacy import legacy_host_totals
+    at = dt.datetime(2026, 5, 1, 8, 0, 1)
+    rows = [
+        (1, 0, '"1880-03-01","Avalon","Borduria",3,1,"Friendly","Port","Avalon",FALSE'),
+        (1, 1, '"1880-03-02","Avalon","Borduria",3,1,"Friendly","Port","Avalon",FALSE'),
+        (1, 2, "1880-03-03,Avalon,Borduria,1,0,Cup, Port ,Avalon,"),
+        (1, 3, '1880-03-04,Avalon,Borduria,1,0,Cup,"Hill, North",Avalon,FALSE'),
+        (1, 4, "1880-03-05,Avalon,Borduria"),
+    ]
+    lines = spark.createDataFrame(rows, "file_id BIGINT, line_no INT, value STRING").selectExpr(
+        "*", f"TIMESTAMP_NTZ'{at}' AS arrived_at", f"TIMESTAMP_NTZ'{at.replace(second=0)}' AS batch_start")
+    out = {(r.city, r.country): r.matches for r in legacy_host_totals(lines).collect()}
+    assert out == {('"Port"', '"Avalon"'): 1, (" Port ", "Avalon"): 1, ('"Hill', ' North"'): 1}

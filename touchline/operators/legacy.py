@@ -33,12 +33,17 @@ def _java_int(c: Column) -> Column:
     return F.when(text.rlike("^[+-]?[0-9]+$"), text.try_cast("int"))
 
 
-def legacy_team_totals(lines: DataFrame, batch: str = "batch_start") -> DataFrame:
-    """``lines`` carries ``batch``, ``arrived_at``, ``file_id``, ``line_no`` and ``value``."""
+def _without_first_line(lines: DataFrame, batch: str) -> DataFrame:
+    """Drop the first line of each batch in file order (arrival, file, line), whatever it holds."""
     order = F.struct("arrived_at", "file_id", "line_no")
     first = lines.groupBy(batch).agg(F.min(order).alias("_first")).select(
         batch, F.col("_first.file_id").alias("file_id"), F.col("_first.line_no").alias("line_no"))
-    body = lines.join(first, [batch, "file_id", "line_no"], "left_anti")
+    return lines.join(first, [batch, "file_id", "line_no"], "left_anti")
+
+
+def legacy_team_totals(lines: DataFrame, batch: str = "batch_start") -> DataFrame:
+    """``lines`` carries ``batch``, ``arrived_at``, ``file_id``, ``line_no`` and ``value``."""
+    body = _without_first_line(lines, batch)
 
     text = F.regexp_replace(F.col("value"), "\\r\\z", "")
     parts = F.split(text, ",")
@@ -53,3 +58,18 @@ def legacy_team_totals(lines: DataFrame, batch: str = "batch_start") -> DataFram
     rows = body.select(batch, F.inline(F.when(nine, sides).otherwise(sentinel)))
     return rows.where(F.col("goals").isNotNull()).groupBy(batch, "team").agg(
         F.sum("goals").cast("bigint").alias("goals"))
+
+
+def legacy_host_totals(lines: DataFrame, batch: str = "batch_start") -> DataFrame:
+    """Per batch, matches per ``(city, country)`` under the legacy rules: the seventh and
+    eighth comma-separated fields, untrimmed and with their quotes, for every line
+    (after the positional first-line drop) that has at least eight fields once
+    trailing empty fields are dropped; shorter lines made the legacy computation
+    fail and are left out. Counts are not thresholded."""
+    body = _without_first_line(lines, batch)
+    text = F.regexp_replace(F.col("value"), "\\r\\z", "")
+    parts = F.split(text, ",")
+    kept_fields = F.size(F.split(F.regexp_replace(text, ",+$", ""), ","))
+    venues = body.where(kept_fields >= 8).select(
+        batch, F.get(parts, 6).alias("city"), F.get(parts, 7).alias("country"))
+    return venues.groupBy(batch, "city", "country").agg(F.count(F.lit(1)).alias("matches"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import feed, loads as L
-from touchline.operators.legacy import legacy_team_totals
+from touchline.operators.legacy import legacy_host_totals, legacy_team_totals
 from touchline.operators.feed import BATCH_SECONDS
 from touchline.sinks.tables import job_dir, overwrite_partitions, read_parquet
 from touchline.sinks.topic import publish, topic_records_of
@@ -266,3 +266,9 @@ def legacy_goal_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = feed.with_arrival(feed_lines(spark, tables_dir), feed_files(spark, tables_dir))
     return legacy_team_totals(lines)
 
+
+
+def legacy_host_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-batch host counts under the legacy line-splitting rules, for parity checks against saved results."""
+    lines = feed.with_arrival(feed_lines(spark, tables_dir), feed_files(spark, tables_dir))
+    return legacy_host_totals(lines)
