@@ -23,6 +23,7 @@ CASES = [
     (P.goals_per_match_by_tournament, P.GOALS_PER_MATCH_BY_TOURNAMENT_SQL),
     (P.neutral_share_by_decade, P.NEUTRAL_SHARE_BY_DECADE_SQL),
     (P.team_records, P.TEAM_RECORDS_SQL),
+    (P.head_to_head_records, P.HEAD_TO_HEAD_RECORDS_SQL),
     (P.tournament_span, P.TOURNAMENT_SPAN_SQL),
     (P.duplicate_matches, P.DUPLICATE_MATCHES_SQL),
     (P.matches_in_date_range, P.MATCHES_IN_DATE_RANGE_SQL),

@@ -185,3 +185,29 @@ def duplicate_matches(m: DataFrame) -> DataFrame:
     found = positions.groupBy("match_date", "home_team", "away_team").agg(
         F.count(F.lit(1)).alias("positions"))
     return found.where(F.col("positions") >= 2)
+
+
+def head_to_head(current: DataFrame) -> DataFrame:
+    """All-time record between each pair of teams that met, from the matches with both scores.
+
+    Each match maps to exactly one pair ``(team_a, team_b)`` with ``team_a``
+    the smaller trimmed name, so this is one aggregation keyed by the pair;
+    no pairs are enumerated.
+    """
+    scored = current.where(F.col("home_score").isNotNull() & F.col("away_score").isNotNull()).select(
+        trim_ws("home_team").alias("h"), trim_ws("away_team").alias("a"), "home_score", "away_score")
+    a_is_home = F.col("h") <= F.col("a")
+    oriented = scored.select(
+        F.when(a_is_home, F.col("h")).otherwise(F.col("a")).alias("team_a"),
+        F.when(a_is_home, F.col("a")).otherwise(F.col("h")).alias("team_b"),
+        F.when(a_is_home, F.col("home_score")).otherwise(F.col("away_score")).alias("goals_a"),
+        F.when(a_is_home, F.col("away_score")).otherwise(F.col("home_score")).alias("goals_b"),
+    )
+    return oriented.groupBy("team_a", "team_b").agg(
+        F.count(F.lit(1)).alias("played"),
+        F.count_if(F.col("goals_a") > F.col("goals_b")).alias("wins_a"),
+        F.count_if(F.col("goals_a") < F.col("goals_b")).alias("wins_b"),
+        F.count_if(F.col("goals_a") == F.col("goals_b")).alias("draws"),
+        F.sum("goals_a").cast("bigint").alias("goals_a"),
+        F.sum("goals_b").cast("bigint").alias("goals_b"),
+    )

@@ -366,3 +366,25 @@ def split_history(spark: SparkSession, tables_dir: str, rows_per_file: int = 100
 def batch_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least and greatest match date of each load."""
     return batch_period(match_results(spark, tables_dir))
+
+
+HEAD_TO_HEAD_RECORDS_SQL = "WITH" + _CURRENT + """,
+o AS (
+  SELECT CASE WHEN home_team <= away_team THEN home_team ELSE away_team END AS team_a,
+         CASE WHEN home_team <= away_team THEN away_team ELSE home_team END AS team_b,
+         CASE WHEN home_team <= away_team THEN home_score ELSE away_score END AS ga,
+         CASE WHEN home_team <= away_team THEN away_score ELSE home_score END AS gb
+  FROM cur WHERE home_score IS NOT NULL AND away_score IS NOT NULL
+)
+SELECT team_a, team_b, CAST(count(*) AS BIGINT) AS played,
+       CAST(count(*) FILTER (WHERE ga > gb) AS BIGINT) AS wins_a,
+       CAST(count(*) FILTER (WHERE ga < gb) AS BIGINT) AS wins_b,
+       CAST(count(*) FILTER (WHERE ga = gb) AS BIGINT) AS draws,
+       CAST(sum(ga) AS BIGINT) AS goals_a, CAST(sum(gb) AS BIGINT) AS goals_b
+FROM o GROUP BY team_a, team_b"""
+
+
+def head_to_head_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time record between each pair of teams: played, wins of each side, draws and goals."""
+    current = _current(spark, tables_dir, ["home_team", "away_team", "home_score", "away_score"])
+    return H.head_to_head(current)
