@@ -21,16 +21,9 @@ from pyspark.sql import functions as F
 from touchline.functions.text import trim_ws
 
 LOAD_KEYS = ("chunk_id", "loaded_at")
-NAME_COLUMNS = ("home_team", "away_team", "tournament", "city", "country")
 DEFAULT_ABOVE = 50
 
 
-def trim_names(m: DataFrame, columns: Sequence[str] = NAME_COLUMNS) -> DataFrame:
-    """Trim spaces and tabs from the name columns; case and Unicode form are kept."""
-    present = [c for c in columns if c in m.columns]
-    return m.withColumns({c: trim_ws(c) for c in present})
-
-
 def team_rows(m: DataFrame, keys: Sequence[str] = LOAD_KEYS, carry: Sequence[str] = ()) -> DataFrame:
     """Two rows per match, home side then away side, duplicates kept.
 

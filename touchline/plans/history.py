@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import approx, filters, history as H, quality
-from touchline.operators.loads import LOAD_KEYS, batch_period
+from touchline.operators.loads import LOAD_KEYS
 from touchline.operators.ordered import global_rank
 from touchline.sinks.tables import job_dir, latest_version_path, read_parquet, write_next_version
 from touchline.sources.tables import SCHEMAS, MATCH_RESULTS, match_results
@@ -363,10 +363,6 @@ def split_history(spark: SparkSession, tables_dir: str, rows_per_file: int = 100
     return stored.select("chunk_id", "line_no", "match_date", "new_chunk")
 
 
-def batch_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Least and greatest match date of each load."""
-    return batch_period(match_results(spark, tables_dir))
-
 
 HEAD_TO_HEAD_RECORDS_SQL = "WITH" + _CURRENT + """,
 o AS (
