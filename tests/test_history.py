@@ -63,15 +63,15 @@ def test_split_history_ranks_and_files(spark, mid_dir, scratch_dir):
 
 def test_global_rank_across_slices(spark):
     df = spark.range(0, 5000).selectExpr("id", "(id * 7919) % 5000 AS k")
-    ranked = ordered.global_rank(df, ["k"], slices=7).collect()
+    ranked = ordered.global_rank(df, ["k"]).collect()
     assert sorted((r.k, r["rank"]) for r in ranked) == [(k, k + 1) for k in range(5000)]
 
 
 def test_previous_row_and_max_before_across_slices(spark):
     rows = [("a" if i % 3 else "b", i * 2, (i * 37) % 101) for i in range(400)]
     df = spark.createDataFrame(rows, "g STRING, o INT, v INT")
-    prev = {(r.g, r.o): r.prev_v for r in ordered.previous_row(df, ["g"], ["o"], ["v"], slices=9).collect()}
-    mx = {(r.g, r.o): r.mx for r in ordered.max_before(df, ["g"], "o", "v", "mx", slices=9).collect()}
+    prev = {(r.g, r.o): r.prev_v for r in ordered.previous_row(df, ["g"], ["o"], ["v"]).collect()}
+    mx = {(r.g, r.o): r.mx for r in ordered.max_before(df, ["g"], "o", "v", "mx").collect()}
     for g in ("a", "b"):
         seq = sorted((o, v) for gg, o, v in rows if gg == g)
         for i, (o, v) in enumerate(seq):

@@ -3,10 +3,11 @@
 A plain ``Window`` without ``partitionBy`` (or partitioned by a key that may
 hold a large share of the rows) moves every row of that key into one task.
 These helpers instead range-partition the rows on the full ordering into
-``slices`` balanced slices, do the ordered work inside each slice, and carry
+balanced slices, do the ordered work inside each slice, and carry
 what crosses a slice border through a per-slice summary. The summary has one
 row per slice (per slice and group for grouped operators), so its size is set
-by ``slices`` and the number of groups, not by the data.
+by the number of slices and groups, not by the rows. The session's shuffle
+setting decides how many slices there are.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from pyspark.sql import functions as F
 
 from touchline.sinks.tables import work_root
 
-DEFAULT_SLICES = 64
 _SLICE = "_slice"
 
 
@@ -26,15 +26,15 @@ def _ordered(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def range_slices(df: DataFrame, order: Sequence[str | Column], slices: int = DEFAULT_SLICES) -> DataFrame:
-    """Range-partition on ``order`` into at most ``slices`` slices, sorted inside each.
+def range_slices(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """Range-partition on ``order`` into slices, sorted inside each.
 
     Adds ``_slice`` (the slice number, increasing with the ordering). Equal
     ordering values always land in one slice.
     """
     cols = _ordered(order)
     return (
-        df.repartitionByRange(slices, *cols)
+        df.repartitionByRange(*cols)
         .sortWithinPartitions(*cols)
         .withColumn(_SLICE, F.spark_partition_id())
     )
@@ -52,15 +52,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def global_rank(df: DataFrame, order: Sequence[str | Column], rank_col: str = "rank",
-                slices: int = DEFAULT_SLICES) -> DataFrame:
+def global_rank(df: DataFrame, order: Sequence[str | Column], rank_col: str = "rank") -> DataFrame:
     """Number all rows from 1 in ``order`` (which should be unique), like a global row_number.
 
     Rows are ranked inside their slice from the generated row id, and each
     slice's offset is the number of rows in earlier slices, found from a
     one-row-per-slice count table.
     """
-    sliced = materialize(range_slices(df, order, slices).withColumn("_rid", F.monotonically_increasing_id()))
+    sliced = materialize(range_slices(df, order).withColumn("_rid", F.monotonically_increasing_id()))
     # monotonically_increasing_id puts the partition number in the upper 31 bits.
     within = F.col("_rid") - F.shiftleft(F.col(_SLICE).cast("bigint"), 33)
     counts = sliced.groupBy(_SLICE).agg(F.count(F.lit(1)).alias("_n"))
@@ -76,10 +75,10 @@ def global_rank(df: DataFrame, order: Sequence[str | Column], rank_col: str = "r
 
 
 def previous_row(df: DataFrame, group: Sequence[str], order: Sequence[str], carry: Sequence[str],
-                 prefix: str = "prev_", slices: int = DEFAULT_SLICES) -> DataFrame:
+                 prefix: str = "prev_") -> DataFrame:
     """Add ``prev_<c>`` for each ``c`` in ``carry``: its value on the row just before in ``order``
     within ``group`` (NULL for a group's first row)."""
-    sliced = materialize(range_slices(df, [*group, *order], slices))
+    sliced = materialize(range_slices(df, [*group, *order]))
     in_slice = Window.partitionBy(_SLICE, *group).orderBy(*order)
     with_lag = sliced.withColumns({f"{prefix}{c}": F.lag(c).over(in_slice) for c in carry}).withColumn(
         "_first", F.row_number().over(in_slice) == 1)
@@ -98,12 +97,11 @@ def previous_row(df: DataFrame, group: Sequence[str], order: Sequence[str], carr
     }).drop(_SLICE, "_first", "_carried")
 
 
-def max_before(df: DataFrame, group: Sequence[str], order: str, value: str, out: str,
-               slices: int = DEFAULT_SLICES) -> DataFrame:
+def max_before(df: DataFrame, group: Sequence[str], order: str, value: str, out: str) -> DataFrame:
     """Add ``out``: the greatest ``value`` over rows of the same ``group`` whose ``order``
     is strictly smaller (NULL when there is none)."""
     per_key = df.groupBy(*group, order).agg(F.max(value).alias("_v"))
-    sliced = materialize(range_slices(per_key, [*group, order], slices))
+    sliced = materialize(range_slices(per_key, [*group, order]))
     in_slice = Window.partitionBy(_SLICE, *group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = sliced.withColumn("_local", F.max("_v").over(in_slice))
     slice_max = sliced.groupBy(_SLICE, *group).agg(F.max("_v").alias("_smax"))
