@@ -104,7 +104,7 @@ def _shares(counts: str | Column, total: str) -> Column:
 
 
 def language_references(measures: DataFrame) -> DataFrame:
-    """Median character-class and common-word shares over all documents of each language.
+    """Median character-class and common-word shares over all documents of each known language.
 
     Medians, unlike means, are not drawn towards junk as long as it is the smaller part.
     """
@@ -113,7 +113,7 @@ def language_references(measures: DataFrame) -> DataFrame:
     def median(col: str, n: int) -> Column:
         return F.array(*[F.coalesce(F.percentile_approx(F.get(col, F.lit(i)), 0.5), F.lit(0.0)) for i in range(n)])
 
-    known = measures.where((F.col("n_words") >= MIN_WORDS) & F.col("lang").isNotNull())
+    known = measures.where((F.col("n_words") >= MIN_WORDS) & F.col("lang").isin(*COMMON_WORDS))
     return known.groupBy("lang").agg(median("char_shares", parts[0]).alias("char_reference"),
                                      median("word_shares", parts[1]).alias("word_reference"))
 
@@ -130,10 +130,12 @@ def jensen_shannon(p: str, q: str) -> Column:
 def judge(measures: DataFrame) -> DataFrame:
     """Add ``base_failed``, ``char_distance``, ``word_distance`` and ``kept``.
 
-    A document without a language, or whose language has no reference or no
-    word list, is judged only by what can be compared.
+    A document whose language is NULL or has no word list has no reference and
+    is judged by the repetition limits alone.
     """
-    rated = measures.join(language_references(measures), "lang", "left").withColumns({
+    # One row per language with a word list, so this side is small at any scale.
+    references = F.broadcast(language_references(measures))
+    rated = measures.join(references, "lang", "left").withColumns({
         "char_distance": jensen_shannon("char_shares", "char_reference"),
         "word_distance": jensen_shannon("word_shares", "word_reference"),
         "base_failed": (F.col("n_words") < MIN_WORDS)
