@@ -14,6 +14,7 @@ one of best fit in decreasing order.
 
 from __future__ import annotations
 
+from array import array
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
@@ -22,18 +23,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from touchline.llm.common import documents, id_and_text, stored
-from touchline.llm.tokenizers import split_text, tokenizer_file
+from touchline.llm.tokenizers import text_encoder, tokenizer_file
 from touchline.operators.ordered import global_rank
 
-VOCABULARY = "byte_bpe_50k.json"
+VOCABULARY = "byte_bpe_50k.tiktoken"
 CAPACITY = 2048
 END_OF_TEXT = 0
 # How many fillings the search may try before it settles for the best packing found.
 SEARCH_STEPS = 6_000
-_WORDS_KEPT = 400_000
+_WORDS_KEPT = 250_000
 
 # A packing: how often each filling (lengths, largest first) is used.
 Packing = list[tuple[tuple[int, ...], int]]
@@ -48,11 +48,10 @@ class _WordIds(dict):
 
     def __init__(self, path: str):
         super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.encode_text = text_encoder(path).encode_ordinary
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return array("I", self.encode_text(text)).tobytes()
 
     def __missing__(self, text: str) -> bytes | None:
         if len(self) >= _WORDS_KEPT:
@@ -68,7 +67,7 @@ class _WordIds(dict):
         first, *others = text.split(" ")
         found = [self[w] for w in others]
         if None in found or first.strip() != first or not first:
-            return b"".join(map(self.encode, split_text(text)))
+            return self.encode(text)
         return b"".join([self.encode(first), *found])
 
 
@@ -79,7 +78,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
     """Token ids of each document and an end mark, cut into pieces of at most ``capacity`` tokens.
 
     Returns doc_id, piece (from 0), start, length and ids (little-endian
-    unsigned 32-bit). Only documents longer than ``capacity`` are cut; all
+    unsigned 32-bit). ``tokenizer`` is the path of a rank file. Only documents longer than ``capacity`` are cut; all
     their pieces but the first are full. A NULL text is an empty one.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -32,11 +32,21 @@ def token_bytes(path: str) -> list[bytes]:
     return [ranks.get(i, b"") for i in range(max(ranks) + 1)]
 
 
+def _encoder(path: str, pattern: str) -> tiktoken.Encoding:
+    ranks = {token: i for i, token in enumerate(token_bytes(path)) if token}
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
 @functools.lru_cache(maxsize=4)
 def word_encoder(path: str) -> tiktoken.Encoding:
     """Encoder that takes each text as one word, without splitting it."""
-    ranks = {token: i for i, token in enumerate(token_bytes(path)) if token}
-    return tiktoken.Encoding("words", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+    return _encoder(path, r"(?s:.+)")
+
+
+@functools.lru_cache(maxsize=4)
+def text_encoder(path: str) -> tiktoken.Encoding:
+    """Encoder that splits a text into words first."""
+    return _encoder(path, SPLIT_PATTERN)
 
 
 def take_runs(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, picks: np.ndarray) -> np.ndarray:
