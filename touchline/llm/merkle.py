@@ -80,34 +80,48 @@ def differing_paragraphs(a: Column, b: Column) -> Column:
     return F.flatten(F.transform(pairs(sections(a), sections(b)), numbered))
 
 
+def _askers(named: DataFrame) -> DataFrame:
+    """For each id the document that comes before it in descending order (``asker``) and half its length."""
+    ids = named.groupBy("doc_id").agg(F.floor(F.max(F.length(F.coalesce("text", F.lit("")))) / 2).cast("int").alias("half"))
+    # The complement turns the order round without overflowing.
+    linked = previous_row(ids.withColumn("turned", F.bitwise_not("doc_id")), [], ["turned"], ["doc_id", "half"])
+    last = ids.agg(F.min(F.struct("doc_id", "half")).alias("last"))  # one row
+    return linked.crossJoin(F.broadcast(last)).select(
+        "doc_id", F.coalesce("prev_doc_id", "last.doc_id").alias("asker"),
+        F.coalesce("prev_half", "last.half").alias("half"))
+
+
 def with_next_document(docs: DataFrame) -> DataFrame:
-    """Add ``next_text``: the text of the document with the next smaller id, after the last the first.
+    """Add the start of the next document's text (``next_start``, half as long as the own text) and its fingerprint.
 
-    Of rows that share an id, the greatest text is the one that others see. A
-    row without an id has an empty next text.
+    The next document has the next smaller id; after the last comes the first.
+    Of rows that share an id, others see the one whose text is greatest. A row
+    without an id has an empty next document.
     """
-    ids = docs.select("doc_id").where(F.col("doc_id").isNotNull()).distinct()
-    linked = previous_row(ids, [], ["doc_id"], ["doc_id"]).withColumnRenamed("prev_doc_id", "next_id")
-    greatest = ids.agg(F.max("doc_id").alias("top"))  # one row
-    linked = linked.crossJoin(F.broadcast(greatest)).select("doc_id", F.coalesce("next_id", "top").alias("next_id"))
-    seen = docs.groupBy(F.col("doc_id").alias("next_id")).agg(F.max("text").alias("next_text"))
-    texts = linked.join(seen, "next_id").select("doc_id", "next_text")
-    return docs.join(texts, "doc_id", "left")
+    named = docs.where(F.col("doc_id").isNotNull())
+    # Both uses of the texts are partitioned by doc_id alike, so they share one shuffle.
+    seen = named.join(_askers(named), "doc_id").select(
+        "asker", F.substring("text", F.lit(1), F.col("half")).alias("next_start"),
+        fingerprint(F.col("text")).alias("next_fingerprint"))
+    seen = seen.groupBy(F.col("asker").alias("doc_id")).agg(F.max(F.struct(
+        F.coalesce("next_start", F.lit("")).alias("next_start"), "next_fingerprint")).alias("next"))
+    unnamed = docs.where(F.col("doc_id").isNull()).select(
+        "doc_id", "text", F.lit("").alias("next_start"), fingerprint(F.lit("")).alias("next_fingerprint"))
+    return named.join(seen, "doc_id", "left").select("doc_id", "text", "next.*").unionByName(unnamed)
 
 
 def edited_fingerprints(docs: DataFrame) -> DataFrame:
     """Fingerprint each text, and the text with its second half replaced by the start of the next one."""
     text = F.coalesce("text", F.lit(""))
     joined = with_next_document(id_and_text(docs)).select(
-        "doc_id", text.alias("text"), F.coalesce("next_text", F.lit("")).alias("next_text"),
-        F.length(text).cast("long").alias("n_chars"))
+        "doc_id", text.alias("text"), "next_start", "next_fingerprint", F.length(text).cast("long").alias("n_chars"))
     half = F.floor(F.col("n_chars") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - half),
-                      F.substring("next_text", F.lit(1), half))
+                      F.substring("next_start", F.lit(1), half))
     prints = joined.withColumn("edited", edited).select(
         "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         fingerprint(F.col("text")).alias("fingerprint"), fingerprint(F.col("edited")).alias("edited_fingerprint"),
-        fingerprint(F.col("next_text")).alias("next_fingerprint"))
+        "next_fingerprint")
     own = F.col("fingerprint")
     return prints.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
                          likeness(own, F.col("edited_fingerprint")).alias("near_edited"),

@@ -77,9 +77,10 @@ _encoders: dict[str, _WordIds] = {}
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
     """Token ids of each document and an end mark, cut into pieces of at most ``capacity`` tokens.
 
-    Returns doc_id, piece (from 0), start, length and ids (little-endian
-    unsigned 32-bit). ``tokenizer`` is the path of a rank file. Only documents longer than ``capacity`` are cut; all
-    their pieces but the first are full. A NULL text is an empty one.
+    ``tokenizer`` is the path of a rank file. Returns doc_id, piece (from 0),
+    start, length and ids (little-endian unsigned 32-bit). Only documents longer
+    than ``capacity`` are cut; all their pieces but the first are full. A NULL
+    text is an empty one.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tokenizer not in _encoders:  # kept for the next task of this worker
