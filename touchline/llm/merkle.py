@@ -13,11 +13,10 @@ functions are built-in column functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.common import documents, id_and_text
-from touchline.operators.ordered import previous_row
 
 _SECTION = "(?<=\\n)(?=[ \\t\\r]*\\n)"
 _PARAGRAPH = "(?<=\\n)(?=.)"
@@ -80,48 +79,56 @@ def differing_paragraphs(a: Column, b: Column) -> Column:
     return F.flatten(F.transform(pairs(sections(a), sections(b)), numbered))
 
 
-def _askers(named: DataFrame) -> DataFrame:
-    """For each id the document that comes before it in descending order (``asker``) and half its length."""
-    ids = named.groupBy("doc_id").agg(F.floor(F.max(F.length(F.coalesce("text", F.lit("")))) / 2).cast("int").alias("half"))
-    # The complement turns the order round without overflowing.
-    linked = previous_row(ids.withColumn("turned", F.bitwise_not("doc_id")), [], ["turned"], ["doc_id", "half"])
-    last = ids.agg(F.min(F.struct("doc_id", "half")).alias("last"))  # one row
-    return linked.crossJoin(F.broadcast(last)).select(
-        "doc_id", F.coalesce("prev_doc_id", "last.doc_id").alias("asker"),
-        F.coalesce("prev_half", "last.half").alias("half"))
+def _slice(bounds: list[int]) -> Column:
+    """How many of the ascending ``bounds`` are smaller than doc_id, by binary search."""
+    steps = [1 << k for k in reversed(range(len(bounds).bit_length()))]
+    listed = F.lit(bounds) if bounds else F.array().cast("array<bigint>")
+    return F.aggregate(F.array(*map(F.lit, steps or [0])), F.lit(0), lambda at, step: F.when(
+        F.get(listed, at + step - 1) < F.col("doc_id"), at + step).otherwise(at))
 
 
 def with_next_document(docs: DataFrame) -> DataFrame:
-    """Add the start of the next document's text (``next_start``, half as long as the own text) and its fingerprint.
+    """Add ``next_text``: the text of the document with the next smaller id, after the last the first.
 
-    The next document has the next smaller id; after the last comes the first.
-    Of rows that share an id, others see the one whose text is greatest. A row
-    without an id has an empty next document.
+    Ids are cut into slices of equal size, so texts are shuffled once and no task
+    orders them all. Only the last document of a slice looks across its border.
+    Rows that share an id follow each other, the greatest text first. A row
+    without an id has an empty next text.
     """
+    spark = docs.sparkSession
     named = docs.where(F.col("doc_id").isNotNull())
-    # Both uses of the texts are partitioned by doc_id alike, so they share one shuffle.
-    seen = named.join(_askers(named), "doc_id").select(
-        "asker", F.substring("text", F.lit(1), F.col("half")).alias("next_start"),
-        fingerprint(F.col("text")).alias("next_fingerprint"))
-    seen = seen.groupBy(F.col("asker").alias("doc_id")).agg(F.max(F.struct(
-        F.coalesce("next_start", F.lit("")).alias("next_start"), "next_fingerprint")).alias("next"))
-    unnamed = docs.where(F.col("doc_id").isNull()).select(
-        "doc_id", "text", F.lit("").alias("next_start"), fingerprint(F.lit("")).alias("next_fingerprint"))
-    return named.join(seen, "doc_id", "left").select("doc_id", "text", "next.*").unionByName(unnamed)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    found = named.agg(F.percentile_approx("doc_id", [k / n for k in range(1, n)] or [0.5])).first()[0]
+    sliced = named.withColumn("slice", _slice(sorted(set(found or []))))
+
+    # The first document of each slice follows the last one of the slice above.
+    tops = sliced.groupBy("slice").agg(F.max("doc_id").alias("top"))
+    below = Window.orderBy("slice")
+    borders = tops.select("slice", F.coalesce(
+        F.lag("top").over(below), F.max("top").over(below.rowsBetween(
+            Window.unboundedPreceding, Window.unboundedFollowing))).alias("doc_id"))
+    # Two numbers per slice, so this side is small at any scale.
+    texts = named.join(F.broadcast(borders), "doc_id").groupBy("slice").agg(
+        F.max(F.coalesce("text", F.lit(""))).alias("border_text"))
+    descending = Window.partitionBy("slice").orderBy(F.desc("doc_id"), F.desc("text"))
+    linked = sliced.select("doc_id", "text", "slice", F.lead(F.coalesce("text", F.lit(""))).over(descending)
+                           .alias("next_text")).join(texts, "slice", "left")
+    unnamed = docs.where(F.col("doc_id").isNull()).select("doc_id", "text", F.lit("").alias("next_text"))
+    return linked.select("doc_id", "text", F.coalesce("next_text", "border_text").alias("next_text")).unionByName(unnamed)
 
 
 def edited_fingerprints(docs: DataFrame) -> DataFrame:
     """Fingerprint each text, and the text with its second half replaced by the start of the next one."""
     text = F.coalesce("text", F.lit(""))
     joined = with_next_document(id_and_text(docs)).select(
-        "doc_id", text.alias("text"), "next_start", "next_fingerprint", F.length(text).cast("long").alias("n_chars"))
+        "doc_id", text.alias("text"), "next_text", F.length(text).cast("long").alias("n_chars"))
     half = F.floor(F.col("n_chars") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - half),
-                      F.substring("next_start", F.lit(1), half))
+                      F.substring("next_text", F.lit(1), half))
     prints = joined.withColumn("edited", edited).select(
         "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         fingerprint(F.col("text")).alias("fingerprint"), fingerprint(F.col("edited")).alias("edited_fingerprint"),
-        "next_fingerprint")
+        fingerprint(F.col("next_text")).alias("next_fingerprint"))
     own = F.col("fingerprint")
     return prints.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
                          likeness(own, F.col("edited_fingerprint")).alias("near_edited"),
