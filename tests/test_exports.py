@@ -39,5 +39,5 @@ def test_rerun_replaces_and_adds_nothing(spark, odd_dir, scratch_dir):
     n1 = P.export_goal_lines(spark, odd_dir, out_dir=lines_dir).count()
     n2 = P.export_goal_lines(spark, odd_dir, out_dir=lines_dir).count()
     assert n1 == n2
-    folders = glob.glob(os.path.join(lines_dir, "batch=*"))
+    folders = glob.glob(os.path.join(lines_dir, "run-*", "batch=*"))
     assert folders and all(os.path.basename(f).count("_") == 1 for f in folders)

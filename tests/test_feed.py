@@ -11,6 +11,7 @@ from oracle import assert_same
 from touchline.operators import feed
 from touchline.operators.legacy import legacy_team_totals
 from touchline.plans import feed as P
+from touchline.plans import streams
 
 WRITING = {"feed_rejects", "publish_match_messages", "file_goal_report"}
 
@@ -20,7 +21,8 @@ CASES = [
     (P.feed_rejects, P.FEED_REJECTS_SQL),
     (P.feed_validation_summary, P.FEED_VALIDATION_SUMMARY_SQL),
     (P.publish_match_messages, P.PUBLISH_MATCH_MESSAGES_SQL),
-    (P.arrived_lines, P.ARRIVED_LINES_SQL),
+    (streams.arrived_lines, P.ARRIVED_LINES_SQL),
+    (P.legacy_tournament_totals_job, P.LEGACY_TOURNAMENT_TOTALS_SQL),
     (P.feed_batches, P.FEED_BATCHES_SQL),
     (P.feed_stalls, P.FEED_STALLS_SQL),
     (P.stream_first_arrivals, P.STREAM_FIRST_ARRIVALS_SQL),

@@ -31,6 +31,8 @@ CASES = [
     (P.matches_of_teams, P.MATCHES_OF_TEAMS_SQL),
     (P.team_name_variants, P.TEAM_NAME_VARIANTS_SQL),
     (P.late_loads, P.LATE_LOADS_SQL),
+    (P.team_form, P.TEAM_FORM_SQL),
+    (P.host_advantage_by_decade, P.HOST_ADVANTAGE_BY_DECADE_SQL),
 ]
 
 
@@ -61,13 +63,22 @@ def test_split_history_ranks_and_files(spark, mid_dir, scratch_dir):
     assert len(lines) == 1001
 
 
-def test_global_rank_across_slices(spark):
+@pytest.fixture()
+def many_slices(spark):
+    """Keep every shuffle partition, so that small inputs spread over several slices."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.unset(name)
+
+
+def test_global_rank_across_slices(spark, many_slices):
     df = spark.range(0, 5000).selectExpr("id", "(id * 7919) % 5000 AS k")
     ranked = ordered.global_rank(df, ["k"]).collect()
     assert sorted((r.k, r["rank"]) for r in ranked) == [(k, k + 1) for k in range(5000)]
 
 
-def test_previous_row_and_max_before_across_slices(spark):
+def test_previous_row_and_max_before_across_slices(spark, many_slices):
     rows = [("a" if i % 3 else "b", i * 2, (i * 37) % 101) for i in range(400)]
     df = spark.createDataFrame(rows, "g STRING, o INT, v INT")
     prev = {(r.g, r.o): r.prev_v for r in ordered.previous_row(df, ["g"], ["o"], ["v"]).collect()}
@@ -136,8 +147,45 @@ def test_filters_keep_odd_rows(spark):
 def test_sketch_path_within_bounds(spark):
     from touchline.operators.approx import distinct_estimate
     df = spark.range(0, 60000).selectExpr("id % 3 AS g", "CAST(id % 20011 AS STRING) AS v")
-    out = {r.g: (r.rows, r.est) for r in distinct_estimate(df, ["g"], "v", "est", exact_below=0).collect()}
+    out = {r.g: (r.rows, r.est) for r in distinct_estimate(df, ["g"], "v", "est").collect()}
     for g, (rows, est) in out.items():
         exact = len({i % 20011 for i in range(g, 60000, 3)})
         assert rows == 20000
         assert abs(est - exact) <= 0.05 * exact
+
+
+def test_distinct_estimate_counts_small_groups_empty_text_and_no_nulls(spark):
+    from touchline.operators.approx import distinct_estimate
+    df = spark.createDataFrame([("a", ""), ("a", "x"), ("a", "x"), ("a", None), ("b", None)], "g STRING, v STRING")
+    assert {r.g: (r.rows, round(r.est)) for r in distinct_estimate(df, ["g"], "v", "est").collect()} == {
+        "a": (4, 2), "b": (1, 0)}
+
+
+def _matches(spark, rows):
+    """Made-up matches: (line_no, date, home, away, home score, away score, neutral)."""
+    return spark.createDataFrame(
+        [(1, n, dt.date.fromisoformat(d) if d else None, h, a, hs, as_, neutral) for n, d, h, a, hs, as_, neutral in rows],
+        "chunk_id BIGINT, line_no INT, match_date DATE, home_team STRING, away_team STRING, home_score INT, "
+        "away_score INT, neutral BOOLEAN")
+
+
+def test_team_form_worked_out_by_hand(spark, many_slices):
+    from touchline.operators.history import team_form
+    rows = [(n, f"1990-01-{n:02d}", "Avalon", "Lyonesse", n % 3, 1, False) for n in range(1, 13)]
+    rows.append((13, None, "Avalon", "Lyonesse", 9, 9, False))
+    # Blocks of four rows, so that most windows of three reach over a border.
+    form = {(r.line_no, r.side): tuple(r)[5:] for r in team_form(_matches(spark, rows), last=3, block_rows=4).collect()}
+    assert len(form) == 24
+    assert form[1, "home"] == (1, 0, 1, 0, 1, 1)
+    assert form[2, "home"] == (2, 1, 1, 0, 3, 2)
+    for n in range(3, 13):  # any three matches in a row hold one win, one draw and one loss
+        assert form[n, "home"] == (3, 1, 1, 1, 3, 3) == form[n, "away"]
+
+
+def test_host_advantage_worked_out_by_hand(spark):
+    from touchline.operators.history import host_advantage
+    rows = [(1, "1989-12-31", "A", "B", 2, 1, False), (2, "1990-01-01", "A", "B", 1, 1, False),
+            (3, "1999-01-01", "A", "B", 3, 1, False), (4, "1995-01-01", "A", "B", 0, 1, True),
+            (5, "1995-01-01", "A", "B", 5, 1, None)]
+    assert sorted(tuple(r) for r in host_advantage(_matches(spark, rows)).collect()) == [
+        (1980, 1, 1, 1.0, 0, 0, None), (1990, 2, 1, 0.5, 1, 0, 0.0)]

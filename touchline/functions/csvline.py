@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 from touchline.functions.text import PAD_CHARS
 
-# A quoted field, written as an unrolled loop so the pattern engine does not
-# recurse once per character.
-_QUOTED = '"[^"]*(?:""[^"]*)*"'
-_BARE = '[^,"]*'
-_PAD = "[ \\t]*"
+# All repetitions are possessive: none gives back what it took, so a line that
+# does not match fails in one pass, however much padding it has.
+_QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
+_BARE = '[^,"]*+'
+_PAD = "[ \\t]*+"
 _FIELD = f"{_PAD}(?:{_QUOTED}|{_BARE}){_PAD}"
 # One field with the comma before it, matched on the record with a comma put in
 # front, so that every match (even of an empty first field) consumes text.
@@ -40,9 +40,9 @@ _DATE_TEXT = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 HOST_LINE_PATTERN = (
     f'^(?:"({_DATE_TEXT})"|({_DATE_TEXT})),'
     f'(?:"({_DATE_TEXT})"|({_DATE_TEXT})),'
-    '\\((?:"([^"]*(?:""[^"]*)*)"|([^,"()]*)),'
-    '(?:"([^"]*(?:""[^"]*)*)"|([^,"()]*))\\),'
-    "([0-9]+)$"
+    '\\((?:"([^"]*+(?:""[^"]*+)*+)"|([^,"()]*+)),'
+    '(?:"([^"]*+(?:""[^"]*+)*+)"|([^,"()]*+))\\),'
+    "([0-9]+)\\z"
 )
 
 
@@ -76,13 +76,13 @@ def computed_once(df: DataFrame, column: str) -> DataFrame:
 
 def real_date(text: Column) -> Column:
     """A yyyy-MM-dd text that names a real calendar day, as DATE; else NULL."""
-    ok = (F.length(text) == 10) & text.rlike("^" + _DATE_TEXT + "$") & (F.substring(text, 1, 4) != "0000")
+    ok = (F.length(text) == 10) & text.rlike("^" + _DATE_TEXT + "\\z") & (F.substring(text, 1, 4) != "0000")
     return F.when(ok, F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def _score_ok(text: Column) -> Column:
     missing = (text == "") | (text == "NA")
-    return missing | (text.rlike("^[+-]?[0-9]+$") & text.try_cast("int").isNotNull())
+    return missing | (text.rlike("^[+-]?[0-9]+\\z") & text.try_cast("int").isNotNull())
 
 
 def _score(text: Column) -> Column:
@@ -135,7 +135,7 @@ def with_result_columns(df: DataFrame, line: str) -> DataFrame:
     step = step.withColumns({
         "_from": real_date(F.col("_f0")),
         "_to": real_date(F.col("_f1")),
-        "_measure": F.when(F.col("_f2").rlike("^[0-9]+$"), F.col("_f2").try_cast("bigint")),
+        "_measure": F.when(F.col("_f2").rlike("^[0-9]+\\z"), F.col("_f2").try_cast("bigint")),
     })
     valid = (F.col("_f").isNotNull() & F.col("_from").isNotNull() & F.col("_to").isNotNull()
              & F.col("_measure").isNotNull() & (F.col("_f3") != ""))

@@ -1,14 +1,8 @@
-"""Estimates with stated error: distinct counts (HyperLogLog++) and quantiles (GK sketch).
+"""Estimates with stated error: distinct counts (HyperLogLog) and quantiles (GK sketch).
 
 Both sketches are mergeable aggregates, so Spark builds them per partition
-before the shuffle and merges them after; no group is ever materialised.
-
-Spark's HyperLogLog++ has no sparse mode, so in a group of a handful of values
-one register collision already moves the estimate by more than a few percent.
-Distinct counts therefore use the sketch only for groups with at least
-``EXACT_BELOW`` rows, where the stated error is many standard deviations away,
-and count exactly (a two-stage aggregation over at most ``EXACT_BELOW`` rows
-per group) below that.
+before the shuffle and merges them after; no group is ever materialised. Small
+groups are counted almost exactly, because the sketch keeps few values as they are.
 """
 
 from __future__ import annotations
@@ -21,39 +15,37 @@ from pyspark.sql import functions as F
 from touchline.functions.text import trim_ws
 from touchline.operators.history import decade
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
-# Groups with fewer rows than this are counted exactly.
-EXACT_BELOW = 10_000
+# Binary logarithm of the number of sketch buckets: a standard error below 1%.
+DISTINCT_BITS = 14
 # Accuracy of the quantile sketch: relative rank error at most 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
 def distinct_estimate(df: DataFrame, keys: Sequence[str], value: str, out: str,
-                      rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Per group of ``keys``: ``rows`` and an estimate ``out`` of the distinct ``value`` count."""
-    sketch = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"),
-                                   F.approx_count_distinct(value, rsd).alias("_sketch"))
-    small = sketch.where(F.col("rows") < exact_below).select(*keys)
-    exact = (df.join(small, list(keys), "left_semi").select(*keys, value).distinct()
-             .groupBy(*keys).agg(F.count(F.lit(1)).alias("_exact")))
-    joined = sketch.join(exact, list(keys), "left")
-    return joined.select(*keys, "rows", F.coalesce("_exact", "_sketch").cast("double").alias(out))
-
-
-def distinct_teams_by_decade(m: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+                      bits: int = DISTINCT_BITS) -> DataFrame:
+    """Per group of ``keys``: ``rows`` and an estimate ``out`` of the distinct ``value`` count.
+
+    Values are hashed first, as the sketch itself would skip empty text. NULL is not a value.
+    """
+    hashed = F.when(F.col(value).isNotNull(), F.xxhash64(value))
+    return df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, bits)), F.lit(0)).cast("double").alias(out))
+
+
+def distinct_teams_by_decade(m: DataFrame) -> DataFrame:
     dated = m.where(F.col("match_date").isNotNull()).select(
         decade().alias("decade"),
         F.inline(F.array(F.struct(trim_ws("home_team").alias("team")),
                          F.struct(trim_ws("away_team").alias("team")))),
     )
-    return distinct_estimate(dated, ["decade"], "team", "est_teams", rsd).select("decade", "est_teams")
+    return distinct_estimate(dated, ["decade"], "team", "est_teams").select("decade", "est_teams")
 
 
-def distinct_hosts_by_country(m: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_hosts_by_country(m: DataFrame) -> DataFrame:
     venues = m.where(F.col("city").isNotNull()).select(
         trim_ws("country").alias("country"), trim_ws("city").alias("city"))
-    return distinct_estimate(venues, ["country"], "city", "est_cities", rsd).select("country", "est_cities")
+    return distinct_estimate(venues, ["country"], "city", "est_cities").select("country", "est_cities")
 
 
 def goal_quantiles_by_tournament(m: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -68,7 +60,7 @@ def goal_quantiles_by_tournament(m: DataFrame, accuracy: int = QUANTILE_ACCURACY
     )
 
 
-def distinct_values_by_partition(records: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_values_by_partition(records: DataFrame) -> DataFrame:
     est = distinct_estimate(records.select("topic", "partition", "value"), ["topic", "partition"], "value",
-                            "est_distinct_values", rsd)
+                            "est_distinct_values")
     return est.select("topic", "partition", F.col("rows").alias("records"), "est_distinct_values")

@@ -141,17 +141,3 @@ def late_files(files: DataFrame, valid: DataFrame) -> DataFrame:
     with_prev = max_before(per_file, [], "arrived_at", "to_date", "_earlier_to")
     late = F.coalesce(F.col("from_date") < F.col("_earlier_to"), F.lit(False))
     return with_prev.select("file_id", "arrived_at", "from_date", "to_date", late.alias("late"))
-
-
-def team_appearance_shares(valid: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Teams taking part in at least ``min_share`` of all team appearances, with their share.
-
-    Appearances are counted exactly per team with a partial aggregation; the
-    total is the sum of those counts, so no row is sampled or dropped.
-    """
-    per_team = valid.select(F.inline(F.array(F.struct(F.col("home_team").alias("team")),
-                                             F.struct(F.col("away_team").alias("team"))))) \
-        .groupBy("team").agg(F.count(F.lit(1)).alias("_n"))
-    total = per_team.select(F.sum("_n")).scalar()
-    return per_team.select("team", (F.col("_n") / total).alias("est_share")) \
-        .where(F.col("est_share") >= F.lit(min_share))

@@ -46,8 +46,7 @@ def of_teams(m: DataFrame, teams: DataFrame) -> DataFrame:
     """Rows where a team of ``teams`` plays, once per matching side, names trimmed.
 
     The match is split into its two sides and equi-joined with the team list,
-    so a match with both sides listed gives two rows. The team list is a
-    parameter or a one-row result, so broadcasting it is bounded.
+    so a match with both sides listed gives two rows.
     """
     sides = m.select(
         "*",
@@ -56,5 +55,5 @@ def of_teams(m: DataFrame, teams: DataFrame) -> DataFrame:
             F.struct(F.lit("away").alias("side"), trim_ws("away_team").alias("team")),
         )),
     )
-    hits = sides.join(F.broadcast(teams.select("team").distinct()), "team", "left_semi")
+    hits = sides.join(teams.select("team").distinct(), "team", "left_semi")
     return hits.withColumns({"home_team": trim_ws("home_team"), "away_team": trim_ws("away_team")})

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.text import trim_ws
+from touchline.operators.ordered import global_rank
 
 POSITION = ("chunk_id", "line_no")
 
@@ -211,3 +212,51 @@ def head_to_head(current: DataFrame) -> DataFrame:
         F.sum("goals_a").cast("bigint").alias("goals_a"),
         F.sum("goals_b").cast("bigint").alias("goals_b"),
     )
+
+
+def team_form(m: DataFrame, last: int = 10, block_rows: int = 10_000) -> DataFrame:
+    """Per match and side: the team's results over its last ``last`` dated, scored matches.
+
+    A team may hold a large share of all matches, so no window spans a whole
+    team: rows are numbered in order and cut into blocks, and each block also
+    gets the last rows of the one before, which its first windows reach into.
+    """
+    sides = m.where("match_date IS NOT NULL AND home_score IS NOT NULL AND away_score IS NOT NULL").select(
+        *POSITION, "match_date", F.inline(F.array(
+            F.struct(F.lit(0).alias("away"), trim_ws("home_team").alias("team"), F.col("home_score").alias("own"),
+                     F.col("away_score").alias("opp")),
+            F.struct(F.lit(1).alias("away"), trim_ws("away_team").alias("team"), F.col("away_score").alias("own"),
+                     F.col("home_score").alias("opp")))))
+    ranked = global_rank(sides, ["team", "match_date", *POSITION, "away"])
+    block = F.floor(F.col("rank") / block_rows)
+    reached = F.pmod("rank", F.lit(block_rows)) > block_rows - last
+    shared = ranked.withColumn("own_block", block).withColumn("block", F.explode(
+        F.when(reached, F.array(block, block + 1)).otherwise(F.array(block))))
+    window = Window.partitionBy("block", "team").orderBy("rank").rowsBetween(1 - last, 0)
+
+    def total(value: Column) -> Column:
+        return F.sum(value.cast("bigint")).over(window)
+
+    own, opp = F.col("own"), F.col("opp")
+    return shared.select(
+        *POSITION, F.when(F.col("away") == 0, "home").otherwise("away").alias("side"), "team", "match_date",
+        F.count(F.lit(1)).over(window).alias("matches"), total((own > opp).cast("int")).alias("wins"),
+        total((own == opp).cast("int")).alias("draws"), total((own < opp).cast("int")).alias("losses"),
+        total(own).alias("goals_for"), total(opp).alias("goals_against"), "block", "own_block",
+    ).where("block = own_block").drop("block", "own_block")
+
+
+def host_advantage(m: DataFrame) -> DataFrame:
+    """Per decade: matches, home wins and their share, at home venues and at neutral ones."""
+    won = F.col("home_score") > F.col("away_score")
+    counted = m.where(F.col("match_date").isNotNull() & won.isNotNull() & F.col("neutral").isNotNull())
+    counts = counted.groupBy(decade().alias("decade")).agg(
+        F.count_if(~F.col("neutral")).alias("home_venue_matches"),
+        F.count_if(~F.col("neutral") & won).alias("home_venue_wins"),
+        F.count_if("neutral").alias("neutral_matches"), F.count_if(F.col("neutral") & won).alias("neutral_wins"))
+
+    def share(kind: str) -> Column:
+        return F.try_divide(f"{kind}_wins", f"{kind}_matches").alias(f"{kind}_share")
+
+    return counts.select("decade", "home_venue_matches", "home_venue_wins", share("home_venue"),
+                         "neutral_matches", "neutral_wins", share("neutral"))

@@ -73,3 +73,15 @@ def legacy_host_totals(lines: DataFrame, batch: str = "batch_start") -> DataFram
     venues = body.where(kept_fields >= 8).select(
         batch, F.get(parts, 6).alias("city"), F.get(parts, 7).alias("country"))
     return venues.groupBy(batch, "city", "country").agg(F.count(F.lit(1)).alias("matches"))
+
+
+def legacy_tournament_totals(lines: DataFrame, batch: str = "batch_start") -> DataFrame:
+    """Per batch, matches per trimmed sixth field of lines with exactly nine fields; any
+    other line adds 0 to the tournament ``Invalid``, which thereby gets a row."""
+    body = _without_first_line(lines, batch)
+    text = F.regexp_replace(F.regexp_replace(F.col("value"), "\\r\\z", ""), ",+\\z", "")
+    parts = F.split(text, ",")
+    nine = F.size(parts) == 9
+    rows = body.select(batch, F.when(nine, _java_trim(F.get(parts, 5))).otherwise(INVALID_TEAM).alias("tournament"),
+                       F.when(nine, 1).otherwise(0).alias("n"))
+    return rows.groupBy(batch, "tournament").agg(F.sum("n").cast("bigint").alias("matches"))

@@ -99,7 +99,8 @@ def previous_row(df: DataFrame, group: Sequence[str], order: Sequence[str], carr
 
 def max_before(df: DataFrame, group: Sequence[str], order: str, value: str, out: str) -> DataFrame:
     """Add ``out``: the greatest ``value`` over rows of the same ``group`` whose ``order``
-    is strictly smaller (NULL when there is none)."""
+    is strictly smaller (NULL when there is none). ``df`` is computed once."""
+    df = materialize(df)
     per_key = df.groupBy(*group, order).agg(F.max(value).alias("_v"))
     sliced = materialize(range_slices(per_key, [*group, order]))
     in_slice = Window.partitionBy(_SLICE, *group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

@@ -42,17 +42,11 @@ def loaded(typed: DataFrame, columns: list[str]) -> DataFrame:
 
 def rejects(lines: DataFrame) -> DataFrame:
     """Lines that load into none of the three tables, or come from another file kind."""
-    bad = [
-        typed_goals(lines).where(~F.col("_valid")).select("file_name", "line_no", "value"),
-        typed_tournaments(lines).where(~F.col("_valid")).select("file_name", "line_no", "value"),
-        typed_hosts(lines).where(~F.col("_valid")).select("file_name", "line_no", "value"),
-        with_kind(lines).where(~F.col("kind").isin(GOALS, TOURNAMENTS, HOSTS))
-        .select("file_name", "line_no", "value"),
-    ]
-    out = bad[0]
-    for part in bad[1:]:
-        out = out.unionByName(part)
-    return out
+    kept = ["file_name", "line_no", "value", "kind"]
+    four = with_result_columns(with_kind(lines), "value").select(*kept, F.col("_valid").alias("four"))
+    both = with_host_result_columns(four, "value").select(*kept, "four", F.col("_valid").alias("host"))
+    fits = (F.col("kind").isin(GOALS, TOURNAMENTS) & F.col("four")) | ((F.col("kind") == HOSTS) & F.col("host"))
+    return both.where(~fits).select("file_name", "line_no", "value")
 
 
 def distinct_goal_lines(lines: DataFrame) -> DataFrame:

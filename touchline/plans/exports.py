@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from touchline.operators import loads as L
 from touchline.operators.report import report_lines
 from touchline.sinks.exports import host_line, load_folder, measure_line, write_lines
-from touchline.sinks.tables import job_dir, overwrite_partitions, read_parquet
+from touchline.sinks.tables import run_dir, overwrite_partitions, read_parquet
 from touchline.sources.tables import match_results
 
 _T = "' ' || chr(9)"
@@ -70,9 +70,9 @@ SELECT chunk_id, loaded_at,
 FROM hosts WHERE matches > 50"""
 
 
-def _export(spark: SparkSession, lines: DataFrame, job: str, tables_dir: str, out_dir: str | None) -> DataFrame:
+def _export(spark: SparkSession, lines: DataFrame, job: str, out_dir: str | None) -> DataFrame:
     """Write the lines one folder per load and return them as written, read back."""
-    path = job_dir(spark, job, tables_dir, out_dir)
+    path = run_dir(spark, job, out_dir)
     write_lines(lines, L.LOAD_KEYS, path)
     stored = spark.read.schema("value STRING, batch STRING").text(path)
     parts = F.split("batch", "_")
@@ -86,21 +86,21 @@ def export_goal_lines(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Per load, the text lines of teams above 50 goals, written one folder per load."""
     board = L.goal_leaderboard(match_results(spark, tables_dir))
     lines = board.select(*L.LOAD_KEYS, measure_line("goals", "team").alias("line"))
-    return _export(spark, lines, "goal_lines", tables_dir, out_dir)
+    return _export(spark, lines, "goal_lines", out_dir)
 
 
 def export_tournament_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per load, one text line per tournament with its match count."""
     board = L.tournament_leaderboard(match_results(spark, tables_dir))
     lines = board.select(*L.LOAD_KEYS, measure_line("matches", "tournament").alias("line"))
-    return _export(spark, lines, "tournament_lines", tables_dir, out_dir)
+    return _export(spark, lines, "tournament_lines", out_dir)
 
 
 def export_host_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per load, the venues above 50 matches as bracketed text lines."""
     hosts = L.host_report(match_results(spark, tables_dir))
     lines = hosts.select(*L.LOAD_KEYS, host_line().alias("line"))
-    return _export(spark, lines, "host_lines", tables_dir, out_dir)
+    return _export(spark, lines, "host_lines", out_dir)
 
 
 def _c(x: str) -> str:
@@ -163,19 +163,20 @@ def backfill(spark: SparkSession, m: DataFrame, base: str, threshold: int = L.DE
     unthresholded totals are written in one job as the tables
     ``totals/section=goals``, ``section=tournaments`` and ``section=hosts``,
     each partitioned by load. The kept results (goals and hosts above the
-    threshold, all tournaments) are read from those tables.
-    Rewriting a load replaces its partitions, so a rerun adds no rows.
+    threshold, all tournaments) are derived from those tables and stored
+    beside them as ``kept``, one folder per section.
     """
     totals = L.section_totals(m).withColumn("load", load_folder(L.LOAD_KEYS))
     path = f"{base}/totals"
     overwrite_partitions(totals, path, ["section", "load"])
     stored = read_parquet(spark, path, SECTION_TABLE_SCHEMA)
-    return L.kept_sections(stored, threshold).select(
-        *L.LOAD_KEYS, "section", "name", "country", "measure", "from_date", "to_date")
+    columns = [*L.LOAD_KEYS, "section", "name", "country", "measure", "from_date", "to_date"]
+    L.kept_sections(stored, threshold).select(*columns).write.partitionBy("section").parquet(f"{base}/kept")
+    return read_parquet(spark, f"{base}/kept", SECTION_TABLE_SCHEMA).select(*columns)
 
 
 def batch_backfill_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The three per-batch analyses over the whole loaded history, one batch per load, stored."""
-    base = job_dir(spark, "backfill", tables_dir, out_dir)
+    base = run_dir(spark, "backfill", out_dir)
     return backfill(spark, match_results(spark, tables_dir), base)
 

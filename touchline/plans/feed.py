@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import feed, loads as L
-from touchline.operators.legacy import legacy_host_totals, legacy_team_totals
+from touchline.operators.legacy import legacy_host_totals, legacy_team_totals, legacy_tournament_totals
 from touchline.operators.feed import BATCH_SECONDS
-from touchline.sinks.tables import job_dir, overwrite_partitions, read_parquet
+from touchline.sinks.tables import run_dir, overwrite_partitions, read_parquet
 from touchline.sinks.topic import publish, topic_records_of
 from touchline.sources.tables import feed_files, feed_lines
 
@@ -106,14 +106,12 @@ SELECT file_id, line_no, value FROM classified WHERE status = 'rejected'"""
 def feed_rejects(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine of arrived lines that are neither headers nor valid match lines.
 
-    The rejects are written to a quarantine table partitioned by file, so a
-    rerun replaces each file's rejects; the stored table is returned.
+    The rejects are written to a quarantine table, and the stored table is returned.
     """
     rejects = feed.rejected_lines(_classified(spark, tables_dir)).select("file_id", "line_no", "value")
-    path = job_dir(spark, "feed_rejects", tables_dir, out_dir)
-    overwrite_partitions(rejects, path, ["file_id"])
-    return read_parquet(spark, path, "line_no INT, value STRING, file_id BIGINT").select(
-        "file_id", "line_no", "value")
+    path = run_dir(spark, "feed_rejects", out_dir)
+    rejects.write.parquet(path)
+    return read_parquet(spark, path, "file_id BIGINT, line_no INT, value STRING")
 
 
 FEED_VALIDATION_SUMMARY_SQL = "WITH" + CLASSIFIED_CTE + """,
@@ -152,7 +150,7 @@ def publish_match_messages(spark: SparkSession, tables_dir: str, topic: str = "m
     records = topic_records_of(feed.without_headers(feed_lines(spark, tables_dir)), "value", topic)
     target = dict(sink_options or {})
     if sink_format != "kafka":
-        target.setdefault("path", job_dir(spark, "match_topic", tables_dir, out_dir))
+        target.setdefault("path", run_dir(spark, "match_topic", out_dir))
     publish(records, sink_format, target)
     if sink_format == "kafka":
         return records
@@ -164,12 +162,6 @@ SELECT l.file_id, f.directory || f.file_name AS path, f.arrived_at, l.line_no, l
 FROM feed_lines l JOIN feed_files f USING (file_id)"""
 
 
-def arrived_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every arrived line with its file path and arrival time, as the stream jobs see it."""
-    lines = feed.with_arrival(feed_lines(spark, tables_dir), feed_files(spark, tables_dir))
-    return lines.select("file_id", "path", "arrived_at", "line_no", "value")
-
-
 FEED_BATCHES_SQL = "WITH" + CLASSIFIED_CTE + """,
 per_file AS (SELECT file_id, count(*) AS n FROM feed_lines GROUP BY file_id)
 SELECT batch_start, CAST(count(*) AS BIGINT) AS files, CAST(coalesce(sum(n), 0) AS BIGINT) AS lines,
@@ -250,11 +242,11 @@ FROM tot t JOIN per p USING (file_id) WHERE t.goals > 50"""
 def file_goal_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Teams above 50 goals per arrived file, so results do not depend on arrival timing.
 
-    Results are written partitioned by file; rewriting a file replaces its rows.
+    Results are written partitioned by file.
     """
     valid = feed.valid_matches(_classified(spark, tables_dir))
     report = L.goal_leaderboard(valid, ("file_id",))
-    path = job_dir(spark, "file_goal_report", tables_dir, out_dir)
+    path = run_dir(spark, "file_goal_report", out_dir)
     overwrite_partitions(report, path, ["file_id"])
     stored = read_parquet(spark, path, "from_date DATE, to_date DATE, team STRING, goals BIGINT, "
                                        "position INT, file_id BIGINT")
@@ -267,6 +259,26 @@ def legacy_goal_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return legacy_team_totals(lines)
 
 
+LEGACY_TOURNAMENT_TOTALS_SQL = """
+WITH l AS (
+  SELECT time_bucket(INTERVAL 20 SECOND, f.arrived_at, TIMESTAMP '1970-01-01') AS batch_start,
+         row_number() OVER (PARTITION BY time_bucket(INTERVAL 20 SECOND, f.arrived_at, TIMESTAMP '1970-01-01')
+                            ORDER BY f.arrived_at, l.file_id, l.line_no) AS rn,
+         regexp_replace(regexp_replace(l.value, '\\r$', ''), ',+$', '') AS line
+  FROM feed_lines l JOIN feed_files f USING (file_id)
+),
+s AS (SELECT batch_start, string_split(line, ',') AS parts FROM l WHERE rn > 1)
+SELECT batch_start, CASE WHEN len(parts) = 9 THEN regexp_replace(parts[6], '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')
+                         ELSE 'Invalid' END AS tournament,
+       CAST(sum(CASE WHEN len(parts) = 9 THEN 1 ELSE 0 END) AS BIGINT) AS matches
+FROM s GROUP BY ALL"""
+
+
+def legacy_tournament_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-batch tournament counts under the legacy line-splitting rules, with their visible Invalid row."""
+    lines = feed.with_arrival(feed_lines(spark, tables_dir), feed_files(spark, tables_dir))
+    return legacy_tournament_totals(lines)
+
 
 def legacy_host_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-batch host counts under the legacy line-splitting rules, for parity checks against saved results."""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from touchline.operators import approx, filters, history as H, quality
 from touchline.operators.loads import LOAD_KEYS
 from touchline.operators.ordered import global_rank
-from touchline.sinks.tables import job_dir, latest_version_path, read_parquet, write_next_version
+from touchline.sinks.tables import state_dir, latest_version_path, read_parquet, write_next_version
 from touchline.sources.tables import SCHEMAS, MATCH_RESULTS, match_results
 
 _T = "' ' || chr(9)"
@@ -320,7 +320,7 @@ def upsert_matches(spark: SparkSession, incoming: DataFrame, table_dir: str) ->
 
 def match_table_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge every load of the split files into one current match table and return it."""
-    table_dir = job_dir(spark, "match_table", tables_dir, out_dir)
+    table_dir = state_dir(spark, "match_table", out_dir)
     return upsert_matches(spark, match_results(spark, tables_dir), table_dir)
 
 
@@ -346,7 +346,7 @@ def split_history(spark: SparkSession, tables_dir: str, rows_per_file: int = 100
     ``chunk=<zero-padded number>`` so they sort in chunk order. Returns
     ``(chunk_id, line_no, match_date, new_chunk)`` for every row.
     """
-    base = job_dir(spark, "split_history", tables_dir, out_dir)
+    base = state_dir(spark, "split_history", out_dir)
     current = _current(spark, tables_dir, [c for c in _MATCH_COLUMNS if c != "loaded_at"])
     ranked = global_rank(current, [F.col("match_date").asc_nulls_last(), "chunk_id", "line_no"])
     chunked = ranked.withColumn("new_chunk", F.floor((F.col("rank") - 1) / rows_per_file).cast("bigint"))
@@ -384,3 +384,35 @@ def head_to_head_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time record between each pair of teams: played, wins of each side, draws and goals."""
     current = _current(spark, tables_dir, ["home_team", "away_team", "home_score", "away_score"])
     return H.head_to_head(current)
+
+
+TEAM_FORM_SQL = "WITH" + _CURRENT + """,
+s AS (
+  SELECT chunk_id, line_no, 0 AS away, 'home' AS side, home_team AS team, match_date, home_score AS own, away_score AS opp FROM cur
+  UNION ALL SELECT chunk_id, line_no, 1, 'away', away_team, match_date, away_score, home_score FROM cur
+)
+SELECT chunk_id, line_no, side, team, match_date, CAST(count(*) OVER w AS BIGINT) AS matches,
+       CAST(sum(CAST(own > opp AS INT)) OVER w AS BIGINT) AS wins, CAST(sum(CAST(own = opp AS INT)) OVER w AS BIGINT) AS draws,
+       CAST(sum(CAST(own < opp AS INT)) OVER w AS BIGINT) AS losses, CAST(sum(own) OVER w AS BIGINT) AS goals_for,
+       CAST(sum(opp) OVER w AS BIGINT) AS goals_against
+FROM s WHERE match_date IS NOT NULL AND own IS NOT NULL AND opp IS NOT NULL
+WINDOW w AS (PARTITION BY team ORDER BY match_date, chunk_id, line_no, away ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)"""
+
+
+def team_form(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each team's results over its last ten dated matches, at every match it played."""
+    return H.team_form(_current(spark, tables_dir, ["match_date", "home_team", "away_team", "home_score", "away_score"]))
+
+
+HOST_ADVANTAGE_BY_DECADE_SQL = "WITH" + _CURRENT + """,
+c AS (SELECT CAST(year(match_date) // 10 * 10 AS INT) AS decade, neutral, home_score > away_score AS won FROM cur
+      WHERE match_date IS NOT NULL AND home_score IS NOT NULL AND away_score IS NOT NULL AND neutral IS NOT NULL),
+n AS (SELECT decade, count(*) FILTER (WHERE NOT neutral) AS hm, count(*) FILTER (WHERE NOT neutral AND won) AS hw,
+             count(*) FILTER (WHERE neutral) AS nm, count(*) FILTER (WHERE neutral AND won) AS nw FROM c GROUP BY decade)
+SELECT decade, hm AS home_venue_matches, hw AS home_venue_wins, hw / nullif(hm, 0) AS home_venue_share,
+       nm AS neutral_matches, nw AS neutral_wins, nw / nullif(nm, 0) AS neutral_share FROM n"""
+
+
+def host_advantage_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the home side wins at its own venues and at neutral ones, per decade."""
+    return H.host_advantage(_current(spark, tables_dir, ["match_date", "home_score", "away_score", "neutral"]))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.plans.feed import CLASSIFIED_CTE
-from touchline.sinks.tables import job_dir
+from touchline.sinks.tables import state_dir
 from touchline.sources.tables import FEED_FILES, FEED_LINES
 from touchline.streaming import feed_stream as S
 
@@ -24,15 +24,33 @@ AVAILABLE_NOW = {"availableNow": True}
 
 
 def run_match_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                     max_files: int | None = None) -> str:
-    """Process every stored arrival with the per-batch stream job; return its output folder."""
-    base = job_dir(spark, "match_stream", tables_dir, out_dir)
+                     max_files: int | None = None, only: str | None = None) -> str:
+    """Process every stored arrival with the per-batch stream job; return its output folder.
+
+    A new run may compute ``only`` one result table. A run that goes on in
+    ``out_dir`` keeps all of them up to date.
+    """
+    base = state_dir(spark, "match_stream", out_dir)
     query = S.start_match_stream(S.arrived_lines_stream(spark, tables_dir, max_files), base,
-                                 f"{base}/_checkpoint", AVAILABLE_NOW)
+                                 f"{base}/_checkpoint", AVAILABLE_NOW, only=None if out_dir else only)
     query.awaitTermination()
     return base
 
 
+def arrived_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every arrived line with its file path and arrival time, read as a stream.
+
+    Files present at the start are a backfill. With ``out_dir`` the checkpoint
+    beside the stored lines makes a later run add only what arrived since.
+    """
+    base = state_dir(spark, "arrived_lines", out_dir)
+    lines = S.arrived_lines_stream(spark, tables_dir).select("file_id", "path", "arrived_at", "line_no", "value")
+    query = (lines.writeStream.format("parquet").option("checkpointLocation", f"{base}/_checkpoint")
+             .trigger(**AVAILABLE_NOW).start(f"{base}/lines"))
+    query.awaitTermination()
+    return spark.read.schema(lines.schema).parquet(f"{base}/lines")
+
+
 MATCH_STREAM_JOB_SQL = "WITH" + CLASSIFIED_CTE + """
 SELECT a.batch_start, CAST(count(*) FILTER (WHERE status = 'header') AS BIGINT) AS header_lines,
        CAST(count(*) FILTER (WHERE status = 'valid') AS BIGINT) AS valid_lines,
@@ -65,7 +83,7 @@ FROM g JOIN bp USING (batch_start) WHERE g.goals > 50"""
 
 def stream_goal_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per arrival batch, teams above 50 goals, ranked, with the batch period."""
-    base = run_match_stream(spark, tables_dir, out_dir)
+    base = run_match_stream(spark, tables_dir, out_dir, only="goals")
     return S.read_results(spark, base, "goals")
 
 
@@ -78,7 +96,7 @@ FROM t JOIN bp USING (batch_start)"""
 
 def stream_tournament_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per arrival batch, valid matches per tournament, ranked, with the batch period."""
-    base = run_match_stream(spark, tables_dir, out_dir)
+    base = run_match_stream(spark, tables_dir, out_dir, only="tournaments")
     return S.read_results(spark, base, "tournaments")
 
 
@@ -90,7 +108,7 @@ FROM h JOIN bp USING (batch_start) WHERE h.matches > 50"""
 
 def stream_host_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per arrival batch, venues above 50 valid matches, with the batch period."""
-    base = run_match_stream(spark, tables_dir, out_dir)
+    base = run_match_stream(spark, tables_dir, out_dir, only="hosts")
     return S.read_results(spark, base, "hosts")
 
 
@@ -102,7 +120,7 @@ FROM s GROUP BY team"""
 
 def run_running_totals(spark: SparkSession, matches: DataFrame, job: str, tables_dir: str,
                        out_dir: str | None) -> DataFrame:
-    base = job_dir(spark, job, tables_dir, out_dir)
+    base = state_dir(spark, job, out_dir)
     query = S.start_running_totals(matches, f"{base}/totals", f"{base}/_checkpoint", AVAILABLE_NOW)
     query.awaitTermination()
     return spark.read.schema("team STRING, goals BIGINT, matches BIGINT").parquet(f"{base}/totals")
@@ -135,7 +153,7 @@ def topic_match_goals(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def stream_first_arrivals(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each file name's first arrival and arrival count, remembered by a stateful stream."""
-    base = job_dir(spark, "first_arrivals", tables_dir, out_dir)
+    base = state_dir(spark, "first_arrivals", out_dir)
     files = S.table_stream(spark, tables_dir, FEED_FILES)
     query = S.start_first_arrivals(files, f"{base}/firsts", f"{base}/_checkpoint", AVAILABLE_NOW)
     query.awaitTermination()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from touchline.operators import approx, cells as C, filters, results as R, topic as T
 from touchline.operators.history import top_k
 from touchline.operators.loads import LOAD_KEYS, goal_leaderboard
-from touchline.sinks.tables import job_dir, latest_version_path, read_parquet, write_next_version
+from touchline.sinks.tables import latest_version_path, read_parquet, run_dir, state_dir, write_next_version
 from touchline.sources.tables import SCHEMAS, SCORE_CELLS, match_results, result_lines, score_cells, topic_records
 
 # ---------------------------------------------------------------------------
@@ -79,22 +79,31 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result_lines(spark, tables_dir)
 
 
-def _store(spark: SparkSession, df: DataFrame, job: str, tables_dir: str, out_dir: str | None,
-           schema: str) -> DataFrame:
-    path = job_dir(spark, job, tables_dir, out_dir)
-    df.write.mode("overwrite").parquet(path)
+def _store(spark: SparkSession, df: DataFrame, job: str, out_dir: str | None, schema: str) -> DataFrame:
+    path = run_dir(spark, job, out_dir)
+    df.write.parquet(path)
     return read_parquet(spark, path, schema)
 
 
+def _load(spark: SparkSession, typed: DataFrame, job: str, out_dir: str | None, columns: str) -> DataFrame:
+    """Store good lines under ``loaded=true`` and set bad ones aside, as text, under ``loaded=false``."""
+    path = run_dir(spark, job, out_dir)
+    names = [c.split()[0] for c in columns.split(", ")]
+    typed.select("file_name", "line_no", "value", *names, F.col("_valid").alias("loaded")).write.partitionBy(
+        "loaded").parquet(path)
+    stored = read_parquet(spark, path, f"file_name STRING, line_no INT, value STRING, {columns}, loaded BOOLEAN")
+    return stored.where("loaded").select("file_name", "line_no", *names)
+
+
 LOAD_GOAL_RESULTS_SQL = "WITH" + RESULT_LINES_CTE + """
 SELECT file_name, line_no, from_date, to_date, goals, team FROM goal_lines"""
 
 
 def load_goal_results(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Saved goal lines as a typed table (period, goals, team); bad lines go to the rejects table."""
-    rows = R.loaded(R.typed_goals(_lines(spark, tables_dir)), ["from_date", "to_date", "goals", "team"])
-    return _store(spark, rows, "goal_results", tables_dir, out_dir,
-                  "file_name STRING, line_no INT, from_date DATE, to_date DATE, goals BIGINT, team STRING")
+    """Saved goal lines as a typed table (period, goals, team); bad lines are set aside with their place."""
+    rows = R.typed_goals(_lines(spark, tables_dir))
+    return _load(spark, rows, "goal_results", out_dir,
+                 "from_date DATE, to_date DATE, goals BIGINT, team STRING")
 
 
 LOAD_TOURNAMENT_RESULTS_SQL = "WITH" + RESULT_LINES_CTE + """
@@ -104,9 +113,9 @@ FROM four WHERE kind = 'tournaments.txt' AND ok"""
 
 def load_tournament_results(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Saved tournament lines as a typed table (period, matches, tournament)."""
-    rows = R.loaded(R.typed_tournaments(_lines(spark, tables_dir)), ["from_date", "to_date", "matches", "tournament"])
-    return _store(spark, rows, "tournament_results", tables_dir, out_dir,
-                  "file_name STRING, line_no INT, from_date DATE, to_date DATE, matches BIGINT, tournament STRING")
+    rows = R.typed_tournaments(_lines(spark, tables_dir))
+    return _load(spark, rows, "tournament_results", out_dir,
+                 "from_date DATE, to_date DATE, matches BIGINT, tournament STRING")
 
 
 LOAD_HOST_RESULTS_SQL = "WITH" + RESULT_LINES_CTE + """
@@ -115,10 +124,9 @@ SELECT file_name, line_no, from_date, to_date, city, country, matches FROM host_
 
 def load_host_results(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Saved host lines with their bracketed (city, country) pair as a typed table."""
-    rows = R.loaded(R.typed_hosts(_lines(spark, tables_dir)), ["from_date", "to_date", "city", "country", "matches"])
-    return _store(spark, rows, "host_results", tables_dir, out_dir,
-                  "file_name STRING, line_no INT, from_date DATE, to_date DATE, city STRING, country STRING, "
-                  "matches BIGINT")
+    rows = R.typed_hosts(_lines(spark, tables_dir))
+    return _load(spark, rows, "host_results", out_dir,
+                 "from_date DATE, to_date DATE, city STRING, country STRING, matches BIGINT")
 
 
 RESULT_LINE_REJECTS_SQL = "WITH" + RESULT_LINES_CTE + """
@@ -130,7 +138,7 @@ UNION ALL SELECT file_name, line_no, value FROM k WHERE kind NOT IN ('goals.txt'
 def result_line_rejects(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Saved result lines that load into none of the goals, tournaments or hosts tables."""
     rows = R.rejects(_lines(spark, tables_dir))
-    return _store(spark, rows, "result_rejects", tables_dir, out_dir,
+    return _store(spark, rows, "result_rejects", out_dir,
                   "file_name STRING, line_no INT, value STRING")
 
 
@@ -291,7 +299,7 @@ def goal_cells(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     """
     board = goal_leaderboard(match_results(spark, tables_dir), LOAD_KEYS)
     cells = C.latest_goal_cells(C.goal_total_cells(board))
-    return _store(spark, cells, "goal_cells", tables_dir, out_dir, SCHEMAS[SCORE_CELLS])
+    return _store(spark, cells, "goal_cells", out_dir, SCHEMAS[SCORE_CELLS])
 
 
 GOAL_CELLS_UPSERT_SQL = "WITH" + _NEW_CELLS + """,
@@ -309,12 +317,14 @@ w AS (
 SELECT * FROM w WHERE value IS NOT NULL"""
 
 
-def upsert_goal_cells(spark: SparkSession, new_cells: DataFrame, state_dir: str, initial: DataFrame) -> DataFrame:
-    """Merge ``new_cells`` into the cell table state at ``state_dir`` (or ``initial`` when it
-    has none yet), write the result as the next state and return its present cells."""
-    current = latest_version_path(spark, state_dir)
-    existing = initial if current is None else read_parquet(spark, current, SCHEMAS[SCORE_CELLS])
-    path = write_next_version(spark, C.merge_cells(existing, new_cells), state_dir)
+def upsert_goal_cells(spark: SparkSession, new_cells: DataFrame, table_dir: str, initial: DataFrame) -> DataFrame:
+    """Merge the cells ``initial``, the table state at ``table_dir`` (if any) and ``new_cells``,
+    write the result as the next state and return its present cells. Of equal versions the
+    stored state wins over ``initial``, and new cells win over both."""
+    current = latest_version_path(spark, table_dir)
+    existing = initial if current is None else C.merge_cells(
+        initial, read_parquet(spark, current, SCHEMAS[SCORE_CELLS]).withColumn("chunk_id", F.lit(None).cast("bigint")))
+    path = write_next_version(spark, C.merge_cells(existing, new_cells), table_dir)
     return C.present(read_parquet(spark, path, SCHEMAS[SCORE_CELLS]))
 
 
@@ -322,5 +332,5 @@ def goal_cells_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Merge the cells of every load's goal totals into the cell table and return its current state."""
     board = goal_leaderboard(match_results(spark, tables_dir), LOAD_KEYS)
     new_cells = C.goal_total_cells(board)
-    state_dir = job_dir(spark, "cell_table", tables_dir, out_dir)
-    return upsert_goal_cells(spark, new_cells, state_dir, score_cells(spark, tables_dir))
+    table_dir = state_dir(spark, "cell_table", out_dir)
+    return upsert_goal_cells(spark, new_cells, table_dir, score_cells(spark, tables_dir))

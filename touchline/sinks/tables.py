@@ -2,40 +2,42 @@
 
 Jobs that store results write below ``spark.checkpoint.dir`` (the shared
 folder a cluster names for checkpoints), or below a folder the caller passes.
-Writes are idempotent: partitioned tables overwrite exactly the partitions
-present in the new data, and merged tables are written as a new numbered
-version next to the old ones, so a replay of the same input leaves the
-visible state unchanged and no earlier file is deleted.
+A batch job writes every run into a folder of its own, so its result depends on
+its input alone and earlier results stay readable. Jobs that carry state from
+run to run (streams, merged tables) keep it in the folder the caller passes;
+merged tables are written as numbered versions. No earlier file is deleted.
 """
 
 from __future__ import annotations
 
-import hashlib
-import tempfile
+import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; a local one only when none is set."""
+    """The shared checkpoint folder of the session; below its warehouse folder when none is set."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="touchline-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
-# Changes whenever a job's stored layout changes, so outputs and stream
-# checkpoints written by an older layout are never picked up.
-LAYOUT_VERSION = "1"
+def _run_name() -> str:
+    """Unique, and sorts by time."""
+    return f"run-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
-def job_dir(spark: SparkSession, job: str, source: str, out_dir: str | None = None) -> str:
-    """A stable folder for one job over one source, so reruns land in the same place."""
-    if out_dir:
-        return out_dir.rstrip("/")
-    tag = hashlib.sha1(f"{LAYOUT_VERSION}:{source}".encode("utf-8")).hexdigest()[:12]
-    return f"{work_root(spark)}/touchline/{job}/{tag}"
+def run_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
+    """A new folder for one run of a batch job, below ``out_dir`` if given."""
+    return f"{(out_dir or f'{work_root(spark)}/touchline/{job}').rstrip('/')}/{_run_name()}"
+
+
+def state_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
+    """The folder of a job with state: ``out_dir`` to go on from earlier runs, else a new one."""
+    return out_dir.rstrip("/") if out_dir else run_dir(spark, job)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet",
@@ -86,10 +88,11 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 __all__ = [
-    "job_dir",
     "latest_version_path",
     "overwrite_partitions",
     "read_parquet",
+    "run_dir",
+    "state_dir",
     "work_root",
     "write_next_version",
 ]

@@ -29,12 +29,3 @@ def publish(records: DataFrame, sink_format: str, options: dict[str, str]) -> No
     """
     mode = "append" if sink_format == "kafka" else "overwrite"
     records.write.format(sink_format).options(**options).mode(mode).save()
-
-
-def publish_stream(records: DataFrame, sink_format: str, options: dict[str, str], checkpoint: str,
-                   trigger: dict | None = None):
-    """Start a streaming publish; the checkpoint makes restarts resume where they stopped."""
-    writer = (records.writeStream.format(sink_format).options(**options)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(**(trigger or {"processingTime": "20 seconds"}))
-    return writer.start()

@@ -98,12 +98,14 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def process_batch(batch: DataFrame, out_dir: str, epoch: int, threshold: int = L.DEFAULT_ABOVE) -> None:
+def process_batch(batch: DataFrame, out_dir: str, epoch: int, threshold: int = L.DEFAULT_ABOVE,
+                  only: str | None = None) -> None:
     """Handle one micro-batch of arrived lines (see the module text).
 
     Stored lines are partitioned by arrival batch and micro-batch id, so a
     replay of the same micro-batch rewrites exactly its own partitions while
-    a batch spread over several micro-batches keeps all of its lines.
+    a batch spread over several micro-batches keeps all of its lines. With
+    ``only``, just that result table is computed.
     """
     spark = batch.sparkSession
     classified = feed.classify(batch).withColumn("batch", _batch_folder()).withColumn("epoch", F.lit(epoch))
@@ -115,7 +117,12 @@ def process_batch(batch: DataFrame, out_dir: str, epoch: int, threshold: int = L
         quarantine = feed.rejected_lines(stored).select("file_id", "line_no", "value", "path", "batch_start", "epoch")
         overwrite_partitions(quarantine, f"{out_dir}/rejects", ["epoch"])
         touched = stored.select("batch").distinct()
-        lines = _read(spark, f"{out_dir}/lines", LINE_SCHEMA + ", epoch BIGINT").join(touched, "batch", "left_semi")
+        first, last = touched.agg(F.min("batch"), F.max("batch")).first()
+        if first is None:
+            return
+        # The literal range prunes the folders of all other batches; the join alone would read them.
+        lines = (_read(spark, f"{out_dir}/lines", LINE_SCHEMA + ", epoch BIGINT")
+                 .where(F.col("batch").between(first, last)).join(touched, "batch", "left_semi"))
         lines.persist()
         cached.append(lines)
         valid = feed.valid_matches(lines)
@@ -125,11 +132,15 @@ def process_batch(batch: DataFrame, out_dir: str, epoch: int, threshold: int = L
             "hosts": L.host_report(valid, BATCH_KEYS, threshold),
             "batch_log": feed.status_counts(lines, list(BATCH_KEYS)).drop("lines"),
         }
+        if only:
+            results = {only: results[only]}
         for name, df in results.items():
             keyed = df.withColumn("batch", _batch_folder()).persist()
             cached.append(keyed)
             overwrite_partitions(keyed, f"{out_dir}/{name}", ["batch"])
             results[name] = keyed
+        if only:
+            return
         goals, tours, hosts = results["goals"], results["tournaments"], results["hosts"]
         texts = (
             goals.select("batch", measure_line("goals", "team").alias("line"), F.lit("goals").alias("kind"))
@@ -144,10 +155,10 @@ def process_batch(batch: DataFrame, out_dir: str, epoch: int, threshold: int = L
 
 
 def start_match_stream(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None,
-                       threshold: int = L.DEFAULT_ABOVE) -> StreamingQuery:
+                       threshold: int = L.DEFAULT_ABOVE, only: str | None = None) -> StreamingQuery:
     """Start the per-batch job over a stream of arrived lines (``arrived_lines_stream`` layout)."""
     def handle(df: DataFrame, epoch: int) -> None:
-        process_batch(df, out_dir, epoch, threshold)
+        process_batch(df, out_dir, epoch, threshold, only)
     writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": f"{BATCH_SECONDS} seconds"})).start()
 
