@@ -70,10 +70,10 @@ def differing_paragraphs(a: Column, b: Column) -> Column:
         return F.arrays_zip(x.alias("x"), y.alias("y"))
 
     def numbered(s: Column, i: Column) -> Column:
-        paragraphs = pairs(F.split(s["0"], ","), F.split(s["1"], ","))
-        found = F.transform(paragraphs, lambda p, j: F.when(~p["0"].eqNullSafe(p["1"]), F.struct(
+        paragraphs = pairs(F.split(s["x"], ","), F.split(s["y"], ","))
+        found = F.transform(paragraphs, lambda p, j: F.when(~p["x"].eqNullSafe(p["y"]), F.struct(
             i.alias("section"), j.alias("paragraph"))))
-        return F.when(~s["0"].eqNullSafe(s["1"]), F.filter(found, lambda x: x.isNotNull())).otherwise(
+        return F.when(~s["x"].eqNullSafe(s["y"]), F.filter(found, lambda x: x.isNotNull())).otherwise(
             F.array().cast("array<struct<section:int,paragraph:int>>"))
 
     return F.flatten(F.transform(pairs(sections(a), sections(b)), numbered))
