@@ -97,7 +97,8 @@ def with_next_document(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     named = docs.where(F.col("doc_id").isNotNull())
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Several slices per partition even out what falls together by hashing.
+    n = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     found = named.agg(F.percentile_approx("doc_id", [k / n for k in range(1, n)] or [0.5])).first()[0]
     sliced = named.withColumn("slice", _slice(sorted(set(found or []))))
 

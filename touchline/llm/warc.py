@@ -32,6 +32,7 @@ from touchline.sinks.tables import work_root
 
 RECORDS_PER_ARCHIVE = 5000
 _READ_STEP = 1 << 16
+_BATCH_BYTES = 4 << 20
 _GZIP = 31  # window bits that select the gzip container
 _ID_PREFIX = "urn:page:"
 RECORD_SCHEMA = ("record_id string, record_type string, target_uri string, refers_to string, "
@@ -39,7 +40,7 @@ RECORD_SCHEMA = ("record_id string, record_type string, target_uri string, refer
 
 
 def _gzip(data: bytes) -> bytes:
-    packer = zlib.compressobj(6, zlib.DEFLATED, _GZIP)
+    packer = zlib.compressobj(3, zlib.DEFLATED, _GZIP)
     return packer.compress(data) + packer.flush()
 
 
@@ -70,6 +71,19 @@ def record_bytes(page_id: int | None, url: str | None, payload: bytes, first_id:
     return member if member.endswith(b"\0") else member + _gzip(b"")
 
 
+def _groups(items: Iterator, size_of) -> Iterator[list]:
+    """Lists of consecutive items of about ``_BATCH_BYTES`` together."""
+    group, size = [], 0
+    for item in items:
+        group.append(item)
+        size += size_of(item)
+        if size >= _BATCH_BYTES:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
 def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url",
                    payload_col: str = "html", revisit_from: int = 0, date: str | None = None,
                    records_per_archive: int = RECORDS_PER_ARCHIVE) -> None:
@@ -89,10 +103,10 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
         "id", "url", "payload", F.when(~F.col("id").eqNullSafe(F.col("first_id")), F.col("first_id")).alias("first_id"))
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in zip(*(batch.column(i) for i in range(4)), strict=True):
-                data = record_bytes(*(v.as_py() for v in row), when)
-                yield pa.RecordBatch.from_pydict({"value": pa.array([data[:-1]], pa.binary())})
+        written = (record_bytes(*(v.as_py() for v in row), when)[:-1]
+                   for batch in batches for row in zip(*(batch.column(i) for i in range(4)), strict=True))
+        for group in _groups(written, len):
+            yield pa.RecordBatch.from_pydict({"value": pa.array(group, pa.binary())})
 
     (marked.mapInArrow(records, "value binary").select(F.col("value").cast("string"))
      .write.option("lineSep", "\0").option("maxRecordsPerFile", records_per_archive).text(path))
@@ -149,9 +163,10 @@ def parse_record(data: bytes) -> dict:
 
 def read_archives(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
     """All records of the archives below ``path``; ``payload`` is NULL for revisits or when not asked for."""
-    types = {"payload_bytes": pa.int64(), "payload": pa.binary()}
+    schema = pa.schema([(c.split()[0], {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}[c.split()[1]])
+                        for c in RECORD_SCHEMA.split(", ")])
 
-    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             for name, content in zip(batch.column("path"), batch.column("content"), strict=True):
                 for k, data in enumerate(members(content.as_py())):
@@ -161,8 +176,11 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
                         raise ValueError(f"{name}, record {k}: {e}") from e
                     if not with_payload:
                         row["payload"] = None
-                    yield pa.RecordBatch.from_pydict({c: pa.array([v], types.get(c, pa.string()))
-                                                      for c, v in row.items()})
+                    yield row
+
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _groups(parsed(batches), lambda row: 500 + len(row["payload"] or b"")):
+            yield pa.RecordBatch.from_pylist(group, schema=schema)
 
     return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(records, RECORD_SCHEMA)
 
