@@ -29,7 +29,7 @@ from touchline.llm.common import documents, id_and_text, stored_by
 from touchline.llm.tokenizers import runs, split_text, take_runs, token_bytes, tokenizer_file, word_encoder
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 10 << 20
 # A list of words or tokens of one block: ``values`` end to end, and each one's length.
 _LIST = "values binary, value_sizes binary, lengths binary"
 
@@ -78,9 +78,11 @@ def _blocks(groups: int):
         block = TaskContext.get().partitionId() << 32
         ids, places, words, size = [], [], {}, 0
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
+            # One text at a time: a list of them all would double the memory of a batch.
+            for doc_id, value in zip(batch.column("doc_id"), batch.column("text"), strict=True):
+                text = value.as_py()
                 found = split_text(text or "")
-                ids.append(doc_id)
+                ids.append(doc_id.as_py())
                 places.append(np.fromiter((words.setdefault(w, len(words)) for w in found), np.uint32, len(found)))
                 size += len(text or "")
                 if size >= BLOCK_BYTES:
