@@ -156,7 +156,8 @@ def decode(encoded: DataFrame, vocabulary: str, out: str = "decoded") -> DataFra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values, starts, lengths = runs(token_bytes(vocabulary), "u1")
-        for batch in batches:
+        # Small slices keep the memory of a task low, whatever the size of a batch.
+        for batch in (b.slice(at, 200) for b in batches for at in range(0, len(b), 200)):
             texts = [take_runs(values, starts, lengths, np.frombuffer(ids or b"", "<u4")).tobytes()
                      for ids in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(texts, pa.binary())],
