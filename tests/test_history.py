@@ -33,6 +33,7 @@ CASES = [
     (P.late_loads, P.LATE_LOADS_SQL),
     (P.team_form, P.TEAM_FORM_SQL),
     (P.host_advantage_by_decade, P.HOST_ADVANTAGE_BY_DECADE_SQL),
+    (P.match_summary_cube, P.MATCH_SUMMARY_CUBE_SQL),
 ]
 
 

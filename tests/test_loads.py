@@ -21,6 +21,7 @@ CASES = [
     (P.goal_leaderboard, P.GOAL_LEADERBOARD_SQL),
     (P.tournament_leaderboard, P.TOURNAMENT_LEADERBOARD_SQL),
     (P.load_top_ten, P.LOAD_TOP_TEN_SQL),
+    (P.load_top_hosts, P.LOAD_TOP_HOSTS_SQL),
     (P.tournament_share_by_load, P.TOURNAMENT_SHARE_BY_LOAD_SQL),
     (P.team_goal_statistics, P.TEAM_GOAL_STATISTICS_SQL),
 ]

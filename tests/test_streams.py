@@ -19,6 +19,7 @@ CASES = [
     (P.stream_tournament_report, P.STREAM_TOURNAMENT_REPORT_SQL),
     (P.stream_host_report, P.STREAM_HOST_REPORT_SQL),
     (P.stream_running_team_goals, P.STREAM_RUNNING_TEAM_GOALS_SQL),
+    (P.feed_to_warehouse_job, P.FEED_TO_WAREHOUSE_JOB_SQL),
 ]
 
 
@@ -51,6 +52,54 @@ def test_restart_picks_up_new_arrivals_once(spark, mid_dir, scratch_dir):
     assert_same(P.stream_goal_report(spark, tables, out), P.STREAM_GOAL_REPORT_SQL, mid_dir)
 
 
+def test_lines_wait_for_the_row_of_their_file(spark, mid_dir, scratch_dir):
+    tables = os.path.join(scratch_dir, "tables")
+    os.makedirs(os.path.join(tables, "feed_files.parquet"))
+    con = duckdb.connect()
+
+    def put(table, where, name):
+        source = os.path.join(mid_dir, f"{table}.parquet")
+        con.execute(f"COPY (SELECT * FROM read_parquet('{source}') WHERE {where}) TO '{tables}/{name}'")
+
+    middle = con.execute(f"SELECT median(arrived_at) FROM read_parquet('{mid_dir}/feed_files.parquet')").fetchone()[0]
+    put("feed_files", f"arrived_at < TIMESTAMP '{middle}'", "feed_files.parquet/a.parquet")
+    put("feed_lines", "file_id % 2 = 0", "feed_lines_a.parquet")
+    jobs = [(P.match_stream_job, P.MATCH_STREAM_JOB_SQL), (P.arrived_lines, FP.ARRIVED_LINES_SQL),
+            (P.feed_to_warehouse_job, P.FEED_TO_WAREHOUSE_JOB_SQL)]
+    folders = [os.path.join(scratch_dir, job.__name__) for job, _ in jobs]
+    for (job, _), out in zip(jobs, folders):
+        job(spark, tables, out).count()
+    put("feed_files", f"arrived_at >= TIMESTAMP '{middle}'", "feed_files.parquet/b.parquet")
+    put("feed_lines", "file_id % 2 = 1", "feed_lines_b.parquet")
+    for (job, sql), out in zip(jobs, folders):
+        assert_same(job(spark, tables, out), sql, mid_dir)
+
+
+def test_large_watched_files_are_numbered_across_blocks(spark, scratch_dir):
+    from touchline.streaming import feed_stream as S
+
+    incoming = os.path.join(scratch_dir, "incoming")
+    os.makedirs(incoming)
+    for name in ("a.csv", "b.csv"):
+        with open(os.path.join(incoming, name), "w", encoding="utf-8") as fh:
+            fh.writelines(f"{name} {i}\n" for i in range(20_000))
+    found = {}
+
+    def collect(df, _epoch):
+        rows = S.numbered_lines(df).select("path", "line_no", "value", "file_id").collect()
+        found.update({(os.path.basename(r.path), r.line_no): r.value for r in rows})
+
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        lines = S.watched_files_stream(spark, [incoming])
+        (lines.writeStream.foreachBatch(collect).option("checkpointLocation", os.path.join(scratch_dir, "_c"))
+         .trigger(availableNow=True).start().awaitTermination())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert found == {(name, i): f"{name} {i}" for name in ("a.csv", "b.csv") for i in range(20_000)}
+
+
 def test_heavy_hitters_cover_every_team_above_share(spark, odd_dir, scratch_dir):
     _, rows = duckdb_rows("WITH" + FP.CLASSIFIED_CTE + """,
         s AS (SELECT home_team AS team FROM valid UNION ALL SELECT away_team FROM valid)
@@ -94,7 +143,8 @@ def test_watched_folder_source_feeds_the_batch_job(spark, scratch_dir):
         fh.write("\r\n".join(rows) + "\r\n")
     out = os.path.join(scratch_dir, "out")
     lines = S.watched_files_stream(spark, [incoming])
-    S.start_match_stream(lines, out, os.path.join(out, "_checkpoint"), {"availableNow": True}).awaitTermination()
+    S.start_match_stream(lines, S.numbered_lines, out, os.path.join(out, "_checkpoint"),
+                         {"availableNow": True}).awaitTermination()
     log = S.read_results(spark, out, "batch_log").collect()
     assert [(r.header_lines, r.valid_lines, r.rejected_lines) for r in log] == [(1, 3, 1)]
     goals = {r.team: r.goals for r in S.read_results(spark, out, "goals").collect()}

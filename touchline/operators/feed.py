@@ -51,9 +51,11 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("status") == REJECTED)
 
 
-def with_arrival(lines: DataFrame, files: DataFrame) -> DataFrame:
+def with_arrival(lines: DataFrame, files: DataFrame, how: str = "inner") -> DataFrame:
     """Attach ``arrived_at``, ``path`` and the 20-second ``batch_start`` of each line's file.
 
+    With ``how="left"``, lines whose file has no row stay, with NULLs.
+
     ``files`` has one row per arrival, far fewer than lines; Spark broadcasts
     it when its measured size is under the broadcast threshold and shuffles
     both sides otherwise.
@@ -63,7 +65,7 @@ def with_arrival(lines: DataFrame, files: DataFrame) -> DataFrame:
         F.concat("directory", "file_name").alias("path"),
         interval_start("arrived_at", BATCH_SECONDS).alias("batch_start"),
     )
-    return lines.join(arrivals, "file_id")
+    return lines.join(arrivals, "file_id", how)
 
 
 def status_counts(classified: DataFrame, keys: list[str]) -> DataFrame:

@@ -260,3 +260,28 @@ def host_advantage(m: DataFrame) -> DataFrame:
 
     return counts.select("decade", "home_venue_matches", "home_venue_wins", share("home_venue"),
                          "neutral_matches", "neutral_wins", share("neutral"))
+
+
+CUBE_KEYS = ("year", "tournament", "country")
+
+
+def summary_cube(current: DataFrame) -> DataFrame:
+    """Match figures per year, tournament and host country with all subtotals; NULL stands for all values.
+
+    The finest level is summed first, so the eight levels are built from its
+    few rows and not from eight copies of every match.
+    """
+    home, away = F.col("home_score"), F.col("away_score")
+    scored = home.isNotNull() & away.isNotNull()
+    dated = current.where(F.col("match_date").isNotNull()).select(
+        F.year("match_date").alias("year"), trim_ws("tournament").alias("tournament"),
+        trim_ws("country").alias("country"), home, away)
+    finest = dated.groupBy(*CUBE_KEYS).agg(
+        F.count(F.lit(1)).alias("matches"), F.count_if(scored).alias("scored_matches"),
+        F.coalesce(F.sum((home + away).cast("bigint")), F.lit(0)).alias("goals"),
+        F.count_if(home > away).alias("home_wins"), F.count_if(home == away).alias("draws"),
+        F.count_if(home < away).alias("away_wins"))
+    measures = [c for c in finest.columns if c not in CUBE_KEYS]
+    cube = finest.cube(*CUBE_KEYS).agg(*[F.sum(c).alias(c) for c in measures])
+    return cube.select(*CUBE_KEYS, *measures)
+

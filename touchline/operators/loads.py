@@ -88,11 +88,6 @@ def stamp_period(totals: DataFrame, keys: Sequence[str] = LOAD_KEYS) -> DataFram
     }).drop("first_date", "last_date")
 
 
-def batch_period(m: DataFrame, keys: Sequence[str] = LOAD_KEYS, date_col: str = "match_date") -> DataFrame:
-    """One row per batch with its least and greatest non-NULL date."""
-    return m.groupBy(*keys).agg(F.min(date_col).alias("from_date"), F.max(date_col).alias("to_date"))
-
-
 def above(totals: DataFrame, measure: str, threshold: int = DEFAULT_ABOVE) -> DataFrame:
     """Keep totals strictly above ``threshold`` (a total equal to it is left out)."""
     return totals.where(F.col(measure) > F.lit(threshold))
@@ -154,30 +149,39 @@ def top_ten(m: DataFrame, keys: Sequence[str] = LOAD_KEYS, n: int = 10,
 SECTIONS = ("goals", "tournaments", "hosts")
 
 
-def section_totals(m: DataFrame, keys: Sequence[str] = LOAD_KEYS, date_col: str = "match_date") -> DataFrame:
-    """All three per-batch analyses from one scan and one aggregation, stamped with the batch period.
+def section_entry(section: str, name: Column, measure: Column, country: Column | None = None) -> Column:
+    """A tagged name with the measure it adds to ``section``; ``country`` is NULL outside hosts."""
+    return F.struct(F.lit(section).alias("section"), name.alias("name"),
+                    (country if country is not None else F.lit(None).cast("string")).alias("country"),
+                    measure.alias("measure"))
 
-    Each match emits four tagged entries: its two sides (section ``goals``,
-    measure: the side's goals), its tournament (``tournaments``, measure 1)
-    and its venue (``hosts``, measure 1, ``country`` set). Columns: keys,
-    ``section``, ``name``, ``country`` (NULL outside hosts), ``measure``,
-    ``from_date``, ``to_date``. No threshold is applied.
-    """
-    def entry(section: str, name: Column, measure: Column, country: Column | None = None) -> Column:
-        return F.struct(F.lit(section).alias("section"), name.alias("name"),
-                        (country if country is not None else F.lit(None).cast("string")).alias("country"),
-                        measure.alias("measure"))
 
+def match_entries(sections: Sequence[str] = SECTIONS) -> list[Column]:
+    """What a match adds to ``sections``: its two sides' goals, its tournament and its venue once each."""
     one = F.lit(1)
-    rows = m.select(*keys, date_col, F.inline(F.array(
-        entry("goals", trim_ws("home_team"), F.col("home_score")),
-        entry("goals", trim_ws("away_team"), F.col("away_score")),
-        entry("tournaments", trim_ws("tournament"), one),
-        entry("hosts", trim_ws("city"), one, trim_ws("country")),
-    )))
-    totals = rows.groupBy(*keys, "section", "name", "country").agg(
+    entries = {
+        "goals": [section_entry("goals", trim_ws("home_team"), F.col("home_score")),
+                  section_entry("goals", trim_ws("away_team"), F.col("away_score"))],
+        "tournaments": [section_entry("tournaments", trim_ws("tournament"), one)],
+        "hosts": [section_entry("hosts", trim_ws("city"), one, trim_ws("country"))],
+    }
+    return [e for s in sections for e in entries[s]]
+
+
+def entry_totals(entries: DataFrame, keys: Sequence[str] = LOAD_KEYS, date_col: str = "match_date") -> DataFrame:
+    """Sum entries per batch, section and name, with the least and greatest date of their rows."""
+    return entries.groupBy(*keys, "section", "name", "country").agg(
         F.coalesce(F.sum("measure"), F.lit(0)).cast("bigint").alias("measure"), *_date_bounds(date_col))
-    return stamp_period(totals, keys)
+
+
+def section_totals(m: DataFrame, keys: Sequence[str] = LOAD_KEYS, date_col: str = "match_date") -> DataFrame:
+    """All three per-batch analyses from one scan and one aggregation, stamped with the batch period.
+
+    Columns: keys, ``section``, ``name``, ``country`` (NULL outside hosts),
+    ``measure``, ``from_date``, ``to_date``. No threshold is applied.
+    """
+    entries = m.select(*keys, date_col, F.inline(F.array(*match_entries())))
+    return stamp_period(entry_totals(entries, keys, date_col), keys)
 
 
 def kept_sections(sections: DataFrame, threshold: int = DEFAULT_ABOVE) -> DataFrame:
@@ -185,6 +189,13 @@ def kept_sections(sections: DataFrame, threshold: int = DEFAULT_ABOVE) -> DataFr
     return sections.where((F.col("section") == "tournaments") | (F.col("measure") > F.lit(threshold)))
 
 
+def top_hosts(m: DataFrame, keys: Sequence[str] = LOAD_KEYS, n: int = 10, threshold: int = DEFAULT_ABOVE) -> DataFrame:
+    """Per batch, the ``n`` venues with the most matches among those above the threshold."""
+    kept = above(host_totals(m, keys), "matches", threshold)
+    ranked = rank_within(kept, keys, "matches", ["city", "country"])
+    return ranked.where(F.col("position") <= n).select(*keys, "position", "city", "country", "matches")
+
+
 def tournament_share(m: DataFrame, keys: Sequence[str] = LOAD_KEYS) -> DataFrame:
     """Each tournament's share of its batch's matches; shares within a batch sum to 1."""
     totals = tournament_totals(m, keys)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from touchline.operators import approx, filters, history as H, quality
 from touchline.operators.loads import LOAD_KEYS
 from touchline.operators.ordered import global_rank
-from touchline.sinks.tables import state_dir, latest_version_path, read_parquet, write_next_version
+from touchline.sinks.tables import run_dir, state_dir, latest_version_path, read_parquet, write_next_version
 from touchline.sources.tables import SCHEMAS, MATCH_RESULTS, match_results
 
 _T = "' ' || chr(9)"
@@ -416,3 +416,21 @@ SELECT decade, hm AS home_venue_matches, hw AS home_venue_wins, hw / nullif(hm,
 def host_advantage_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often the home side wins at its own venues and at neutral ones, per decade."""
     return H.host_advantage(_current(spark, tables_dir, ["match_date", "home_score", "away_score", "neutral"]))
+
+
+MATCH_SUMMARY_CUBE_SQL = "WITH" + _CURRENT + """,
+c AS (SELECT CAST(year(match_date) AS INT) AS year, tournament, country, home_score AS h, away_score AS a
+      FROM cur WHERE match_date IS NOT NULL)
+SELECT year, tournament, country, count(*) AS matches, count(h + a) AS scored_matches,
+       CAST(coalesce(sum(h + a), 0) AS BIGINT) AS goals, count(*) FILTER (WHERE h > a) AS home_wins,
+       count(*) FILTER (WHERE h = a) AS draws, count(*) FILTER (WHERE h < a) AS away_wins
+FROM c GROUP BY CUBE (year, tournament, country)"""
+
+
+def match_summary_cube(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Match figures by year, tournament and host country with all subtotals, stored for dashboards."""
+    current = _current(spark, tables_dir, ["match_date", "tournament", "country", "home_score", "away_score"])
+    cube = H.summary_cube(current)
+    path = run_dir(spark, "match_summary_cube", out_dir)
+    cube.write.parquet(path)
+    return read_parquet(spark, path, cube.schema)

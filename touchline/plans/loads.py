@@ -156,6 +156,19 @@ def load_top_ten(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame
     return L.top_ten(_matches(spark, tables_dir), L.LOAD_KEYS, n)
 
 
+LOAD_TOP_HOSTS_SQL = "WITH" + _SIDES + """
+SELECT * FROM (
+  SELECT chunk_id, loaded_at, CAST(row_number() OVER (PARTITION BY chunk_id, loaded_at
+           ORDER BY matches DESC, city NULLS FIRST, country) AS INT) AS position, city, country, matches
+  FROM host_counts WHERE matches > 50)
+WHERE position <= 10"""
+
+
+def load_top_hosts(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Preview per load: the ten venues that hosted the most matches, among those with more than 50."""
+    return L.top_hosts(_matches(spark, tables_dir), L.LOAD_KEYS, n)
+
+
 TOURNAMENT_SHARE_BY_LOAD_SQL = "WITH" + _SIDES + """
 SELECT chunk_id, loaded_at, tournament, matches,
        matches / sum(matches) OVER (PARTITION BY chunk_id, loaded_at) AS share
@@ -184,6 +197,7 @@ __all__ = [
     "frequent_hosts",
     "load_host_counts",
     "load_team_goals",
+    "load_top_hosts",
     "load_top_ten",
     "load_tournament_counts",
     "team_goal_statistics",

@@ -31,8 +31,9 @@ def run_match_stream(spark: SparkSession, tables_dir: str, out_dir: str | None =
     ``out_dir`` keeps all of them up to date.
     """
     base = state_dir(spark, "match_stream", out_dir)
-    query = S.start_match_stream(S.arrived_lines_stream(spark, tables_dir, max_files), base,
-                                 f"{base}/_checkpoint", AVAILABLE_NOW, only=None if out_dir else only)
+    lines = S.table_stream(spark, tables_dir, FEED_LINES, max_files)
+    query = S.start_match_stream(lines, S.arrivals_of_lines(tables_dir, base), base, f"{base}/_checkpoint",
+                                 AVAILABLE_NOW, only=None if out_dir else only)
     query.awaitTermination()
     return base
 
@@ -44,11 +45,30 @@ def arrived_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     beside the stored lines makes a later run add only what arrived since.
     """
     base = state_dir(spark, "arrived_lines", out_dir)
-    lines = S.arrived_lines_stream(spark, tables_dir).select("file_id", "path", "arrived_at", "line_no", "value")
-    query = (lines.writeStream.format("parquet").option("checkpointLocation", f"{base}/_checkpoint")
-             .trigger(**AVAILABLE_NOW).start(f"{base}/lines"))
+    lines = S.table_stream(spark, tables_dir, FEED_LINES)
+    query = S.start_arrived_lines(lines, S.arrivals_of_lines(tables_dir, base), base, f"{base}/_checkpoint",
+                                  AVAILABLE_NOW)
     query.awaitTermination()
-    return spark.read.schema(lines.schema).parquet(f"{base}/lines")
+    stored = spark.read.schema("file_id BIGINT, path STRING, arrived_at TIMESTAMP_NTZ, line_no INT, value STRING")
+    return stored.parquet(f"{base}/lines").drop("epoch")
+
+
+FEED_TO_WAREHOUSE_JOB_SQL = "WITH" + CLASSIFIED_CTE + """,
+once AS (SELECT * FROM valid WHERE file_id IN (
+  SELECT arg_min(file_id, (arrived_at, file_id)) FROM feed_files GROUP BY file_name)),
+s AS (SELECT home_team AS team, home_score AS goals FROM once UNION ALL SELECT away_team, away_score FROM once)
+SELECT 'goals' AS section, team AS name, NULL AS country, CAST(coalesce(sum(goals), 0) AS BIGINT) AS measure
+FROM s GROUP BY team
+UNION ALL SELECT 'tournaments', tournament, NULL, count(*) FROM once GROUP BY tournament
+UNION ALL SELECT 'hosts', city, country, count(*) FROM once GROUP BY city, country"""
+
+
+def feed_to_warehouse_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All-time goals, tournaments and hosts from the feed, each file taken once although it may be copied again."""
+    base = state_dir(spark, "feed_to_warehouse", out_dir)
+    lines = S.table_stream(spark, tables_dir, FEED_LINES)
+    S.start_warehouse_stream(lines, tables_dir, base, f"{base}/_checkpoint", AVAILABLE_NOW).awaitTermination()
+    return S.read_warehouse_totals(spark, base)
 
 
 MATCH_STREAM_JOB_SQL = "WITH" + CLASSIFIED_CTE + """
@@ -123,7 +143,7 @@ def run_running_totals(spark: SparkSession, matches: DataFrame, job: str, tables
     base = state_dir(spark, job, out_dir)
     query = S.start_running_totals(matches, f"{base}/totals", f"{base}/_checkpoint", AVAILABLE_NOW)
     query.awaitTermination()
-    return spark.read.schema("team STRING, goals BIGINT, matches BIGINT").parquet(f"{base}/totals")
+    return S.read_current(spark, f"{base}/totals", "team STRING, goals BIGINT, matches BIGINT")
 
 
 def stream_running_team_goals(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -157,5 +177,5 @@ def stream_first_arrivals(spark: SparkSession, tables_dir: str, out_dir: str | N
     files = S.table_stream(spark, tables_dir, FEED_FILES)
     query = S.start_first_arrivals(files, f"{base}/firsts", f"{base}/_checkpoint", AVAILABLE_NOW)
     query.awaitTermination()
-    return spark.read.schema("file_name STRING, first_file_id BIGINT, first_arrived_at TIMESTAMP_NTZ, "
-                             "arrivals BIGINT").parquet(f"{base}/firsts")
+    return S.read_current(spark, f"{base}/firsts", "file_name STRING, first_file_id BIGINT, "
+                                                   "first_arrived_at TIMESTAMP_NTZ, arrivals BIGINT")

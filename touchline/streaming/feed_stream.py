@@ -3,57 +3,66 @@
 Per-batch results are computed inside ``foreachBatch``: totals restart in every 20-second arrival batch, which a
 streaming ``groupBy`` (cumulative) cannot express. Each micro-batch:
 
-1. classifies its lines and stores them partitioned by batch and micro-batch
-   id, and stores rejected lines in a quarantine table partitioned by
-   micro-batch id; a replayed micro-batch rewrites the same partitions;
-2. recomputes every batch it touched from the stored lines, so a batch whose
-   files arrive across two micro-batches is still complete;
-3. overwrites those batches' partitions of the goals, tournaments, hosts and
-   log tables, and their text result lines.
-
-The source checkpoint makes a restart resume after the last committed
-micro-batch, so no batch is lost or counted twice. All-time totals use a
-stateful streaming aggregation instead, whose state survives restarts.
+1. classifies its lines once and stores the rejected ones in a quarantine table;
+2. stores what its lines add to each batch, as totals per name partitioned by
+   hour and micro-batch id;
+3. adds up the stored totals of the batches it touched, so a batch whose files
+   arrive across several micro-batches is complete, and stores those batches'
+   goals, tournaments, hosts and log rows and text result lines. ``read_results``
+   returns each batch as its last micro-batch left it.
+
+Earlier lines are never read again: a trigger costs its own lines and a few
+totals. A replayed micro-batch rewrites its own partitions, and the source
+checkpoint makes a restart resume after the last committed micro-batch, so no
+batch is lost or counted twice. Lines that arrive before their file's row in
+the arrival table wait for the next micro-batch. All-time totals use a stateful
+streaming aggregation instead, whose state survives restarts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.functions.csvline import MATCH_COLUMNS
 from touchline.functions.text import interval_start
 from touchline.operators import feed, loads as L
-from touchline.operators.feed import BATCH_SECONDS
+from touchline.operators.feed import BATCH_SECONDS, HEADER, REJECTED, VALID
 from touchline.operators.topic import parsed_matches
 from touchline.sinks.exports import host_line, measure_line
 from touchline.sinks.tables import overwrite_partitions
 from touchline.sources.tables import FEED_FILES, FEED_LINES, SCHEMAS, TOPIC_RECORDS, read_table
 
 BATCH_KEYS = ("batch_start",)
-LINE_SCHEMA = (
-    "file_id BIGINT, line_no INT, value STRING, path STRING, arrived_at TIMESTAMP_NTZ, "
-    "batch_start TIMESTAMP_NTZ, status STRING, match_date DATE, home_team STRING, away_team STRING, "
-    "home_score INT, away_score INT, tournament STRING, city STRING, country STRING, neutral BOOLEAN, "
-    "batch STRING"
-)
+LINES = "lines"
+TOTALS_SCHEMA = ("batch_start TIMESTAMP_NTZ, section STRING, name STRING, country STRING, measure BIGINT, "
+                 "first_date DATE, last_date DATE, hour STRING, epoch BIGINT")
+REJECTS_SCHEMA = "file_id BIGINT, line_no INT, value STRING, path STRING, batch_start TIMESTAMP_NTZ, epoch BIGINT"
 RESULT_SCHEMAS = {
     "goals": "batch_start TIMESTAMP_NTZ, from_date DATE, to_date DATE, team STRING, goals BIGINT, "
-             "position INT, batch STRING",
+             "position INT, epoch BIGINT",
     "tournaments": "batch_start TIMESTAMP_NTZ, from_date DATE, to_date DATE, tournament STRING, "
-                   "matches BIGINT, position INT, batch STRING",
+                   "matches BIGINT, position INT, epoch BIGINT",
     "hosts": "batch_start TIMESTAMP_NTZ, from_date DATE, to_date DATE, city STRING, country STRING, "
-             "matches BIGINT, batch STRING",
+             "matches BIGINT, epoch BIGINT",
     "batch_log": "batch_start TIMESTAMP_NTZ, header_lines BIGINT, valid_lines BIGINT, rejected_lines BIGINT, "
-                 "from_date DATE, to_date DATE, batch STRING",
+                 "from_date DATE, to_date DATE, epoch BIGINT",
 }
+EVERY_BATCH = {"processingTime": f"{BATCH_SECONDS} seconds"}
 
+# Turns the new rows of a micro-batch into lines with file_id, line_no, value, path, arrived_at and batch_start.
+Prepare = Callable[[DataFrame, int], DataFrame]
 
-def _batch_folder(c: str = "batch_start") -> F.Column:
-    return F.date_format(F.col(c), "yyyyMMdd'T'HHmmss")
+
+def _folder(pattern: str) -> F.Column:
+    return F.date_format("batch_start", pattern)
+
+
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(path)
 
 
 def table_stream(spark: SparkSession, directory: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -64,114 +73,225 @@ def table_stream(spark: SparkSession, directory: str, name: str, max_files: int
     return reader.parquet(directory)
 
 
-def arrived_lines_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
-    """The lines of arrived files as a stream, joined to their arrival (path, time, batch)."""
-    lines = table_stream(spark, tables_dir, FEED_LINES, max_files)
-    return feed.with_arrival(lines, read_table(spark, tables_dir, FEED_FILES))
+def arrivals_of_lines(tables_dir: str, out_dir: str) -> Prepare:
+    """Attach each line's arrival from ``feed_files``, which is opened anew in every micro-batch.
+
+    Lines whose file has no row yet come out with NULL ``arrived_at``. The
+    job keeps them with ``keep_waiting``; here they join the next micro-batch.
+    """
+    def prepare(lines: DataFrame, epoch: int) -> DataFrame:
+        spark = lines.sparkSession
+        if epoch > 0:
+            waiting = _read(spark, f"{out_dir}/waiting/epoch={epoch - 1}", SCHEMAS[FEED_LINES])
+            lines = lines.unionByName(waiting)
+        return feed.with_arrival(lines, read_table(spark, tables_dir, FEED_FILES), "left")
+    return prepare
+
+
+def keep_waiting(lines: DataFrame, out_dir: str, epoch: int) -> DataFrame:
+    """Store the lines without an arrival for the next micro-batch and return the others."""
+    waiting = lines.where(F.col("arrived_at").isNull()).select("file_id", "line_no", "value")
+    waiting.write.mode("overwrite").parquet(f"{out_dir}/waiting/epoch={epoch}")
+    return lines.where(F.col("arrived_at").isNotNull())
 
 
 def watched_files_stream(spark: SparkSession, directories: Sequence[str]) -> DataFrame:
-    """Lines of CSV files newly placed in the watched ``directories``, with path and arrival time.
+    """Lines of CSV files newly placed in the watched ``directories``, to be numbered by ``numbered_lines``.
 
-    Each file is read whole (split files are bounded in size) and cut into
-    numbered lines; the arrival time is the file's modification time and the
-    arrival id is derived from path and time. Files already present when the
-    stream first starts are read as a backfill.
+    Large files are read in blocks by several tasks. The arrival time is the
+    file's modification time and the arrival id is derived from path and time.
+    Files already present when the stream first starts are read as a backfill.
     """
-    streams = []
-    for d in directories:
-        files = (spark.readStream.format("text").option("wholetext", "true").load(d)
-                 .select("value", F.col("_metadata.file_path").alias("path"),
-                         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at")))
-        lines = files.select(
-            F.xxhash64("path", "arrived_at").alias("file_id"), "path", "arrived_at",
-            F.posexplode(F.split(F.regexp_replace("value", "\\n\\z", ""), "\\n")).alias("line_no", "value"))
-        streams.append(lines)
+    streams = [
+        spark.readStream.format("text").option("lineSep", "\n").load(d).select(
+            "value", F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
+            F.col("_metadata.file_block_start").alias("block_start"))
+        for d in directories]
     out = streams[0]
     for s in streams[1:]:
         out = out.unionByName(s)
-    return out.withColumns({"line_no": F.col("line_no").cast("int"),
-                            "batch_start": interval_start("arrived_at", BATCH_SECONDS)})
-
-
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+    return out
+
+
+def numbered_lines(lines: DataFrame, _epoch: int = 0) -> DataFrame:
+    """Number each watched file's lines from 0: lines of earlier blocks, then the row order inside the block."""
+    block = ["path", "arrived_at", "block_start"]
+    rows = lines.withColumn("_row", F.monotonically_increasing_id())
+    blocks = rows.groupBy(*block).agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("path", "arrived_at").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = blocks.select(*block, (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
+    return rows.join(shifts, block).select(
+        F.xxhash64("path", "arrived_at").alias("file_id"), (F.col("_row") + F.col("_shift")).cast("int").alias("line_no"),
+        "value", "path", "arrived_at", interval_start("arrived_at", BATCH_SECONDS).alias("batch_start"))
+
+
+def line_totals(classified: DataFrame, keys: Sequence[str], sections: Sequence[str] = L.SECTIONS) -> DataFrame:
+    """What the lines add to each batch: lines per status, and the sections' totals of the valid ones."""
+    line = L.section_entry(LINES, F.col("status"), F.lit(1))
+    entries = F.when(F.col("status") == VALID, F.array(line, *L.match_entries(sections))).otherwise(F.array(line))
+    return L.entry_totals(classified.select(*keys, "match_date", F.inline(entries)), keys)
+
+
+def batch_results(totals: DataFrame, threshold: int = L.DEFAULT_ABOVE) -> dict[str, DataFrame]:
+    """The result tables of complete batches from their totals, stamped with the batch period."""
+    stamped = L.stamp_period(totals, BATCH_KEYS)
+    period = [*BATCH_KEYS, "from_date", "to_date"]
+
+    def section(name: str, *columns: F.Column) -> DataFrame:
+        return stamped.where(F.col("section") == name).select(*period, *columns)
+
+    name, measure = F.col("name"), F.col("measure")
+    goals = L.above(section("goals", name.alias("team"), measure.alias("goals")), "goals", threshold)
+    tournaments = section("tournaments", name.alias("tournament"), measure.alias("matches"))
+    hosts = section("hosts", name.alias("city"), F.col("country"), measure.alias("matches"))
+    counts = [F.coalesce(F.sum(F.when(name == status, measure)), F.lit(0)).alias(f"{status}_lines")
+              for status in (HEADER, VALID, REJECTED)]
+    return {
+        "goals": L.rank_within(goals, BATCH_KEYS, "goals", ["team"]),
+        "tournaments": L.rank_within(tournaments, BATCH_KEYS, "matches", ["tournament"]),
+        "hosts": L.above(hosts, "matches", threshold),
+        "batch_log": section(LINES, name, measure).groupBy(*period).agg(*counts),
+    }
+
+
+def touched_totals(spark: SparkSession, path: str, touched: DataFrame) -> DataFrame | None:
+    """Totals of the ``touched`` batches (``hour``, ``batch_start``) over all micro-batches; None if there are none.
+
+    The literal range prunes the folders of all other hours; the join alone would read them.
+    """
+    first, last = touched.agg(F.min("hour"), F.max("hour")).first()
+    if first is None:
+        return None
+    stored = _read(spark, path, TOTALS_SCHEMA).where(F.col("hour").between(first, last))
+    return stored.join(touched, ["hour", *BATCH_KEYS], "left_semi").groupBy(*BATCH_KEYS, "section", "name", "country").agg(
+        F.sum("measure").alias("measure"), F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"))
 
 
 def process_batch(batch: DataFrame, out_dir: str, epoch: int, threshold: int = L.DEFAULT_ABOVE,
                   only: str | None = None) -> None:
     """Handle one micro-batch of arrived lines (see the module text).
 
-    Stored lines are partitioned by arrival batch and micro-batch id, so a
-    replay of the same micro-batch rewrites exactly its own partitions while
-    a batch spread over several micro-batches keeps all of its lines. With
-    ``only``, just that result table is computed.
+    With ``only``, just that result table is computed.
     """
     spark = batch.sparkSession
-    classified = feed.classify(batch).withColumn("batch", _batch_folder()).withColumn("epoch", F.lit(epoch))
-    stored = classified.select(*[f.split()[0] for f in LINE_SCHEMA.split(", ")], "epoch")
-    stored.persist()
-    cached = [stored]
+    cached = [feed.classify(batch).persist()]
     try:
-        overwrite_partitions(stored, f"{out_dir}/lines", ["batch", "epoch"])
-        quarantine = feed.rejected_lines(stored).select("file_id", "line_no", "value", "path", "batch_start", "epoch")
-        overwrite_partitions(quarantine, f"{out_dir}/rejects", ["epoch"])
-        touched = stored.select("batch").distinct()
-        first, last = touched.agg(F.min("batch"), F.max("batch")).first()
-        if first is None:
+        classified = keep_waiting(cached[0], out_dir, epoch)
+        _store_rejects(classified, out_dir, epoch)
+        sections = [s for s in L.SECTIONS if only in (None, s)]
+        added = line_totals(classified, BATCH_KEYS, sections).withColumns(
+            {"hour": _folder("yyyyMMddHH"), "epoch": F.lit(epoch)}).persist()
+        cached.append(added)
+        overwrite_partitions(added, f"{out_dir}/totals", ["hour", "epoch"])
+        totals = touched_totals(spark, f"{out_dir}/totals", added.select("hour", *BATCH_KEYS).distinct())
+        if totals is None:
             return
-        # The literal range prunes the folders of all other batches; the join alone would read them.
-        lines = (_read(spark, f"{out_dir}/lines", LINE_SCHEMA + ", epoch BIGINT")
-                 .where(F.col("batch").between(first, last)).join(touched, "batch", "left_semi"))
-        lines.persist()
-        cached.append(lines)
-        valid = feed.valid_matches(lines)
-        results = {
-            "goals": L.goal_leaderboard(valid, BATCH_KEYS, threshold),
-            "tournaments": L.tournament_leaderboard(valid, BATCH_KEYS),
-            "hosts": L.host_report(valid, BATCH_KEYS, threshold),
-            "batch_log": feed.status_counts(lines, list(BATCH_KEYS)).drop("lines"),
-        }
+        cached.append(totals.persist())
+        results = batch_results(totals, threshold)
         if only:
-            results = {only: results[only]}
+            results = {name: results[name] for name in (only, "batch_log")}
         for name, df in results.items():
-            keyed = df.withColumn("batch", _batch_folder()).persist()
-            cached.append(keyed)
-            overwrite_partitions(keyed, f"{out_dir}/{name}", ["batch"])
-            results[name] = keyed
-        if only:
-            return
-        goals, tours, hosts = results["goals"], results["tournaments"], results["hosts"]
-        texts = (
-            goals.select("batch", measure_line("goals", "team").alias("line"), F.lit("goals").alias("kind"))
-            .unionByName(tours.select("batch", measure_line("matches", "tournament").alias("line"),
-                                      F.lit("tournaments").alias("kind")))
-            .unionByName(hosts.select("batch", host_line().alias("line"), F.lit("hosts").alias("kind")))
-        )
-        overwrite_partitions(texts, f"{out_dir}/text", ["kind", "batch"], fmt="text")
+            overwrite_partitions(df.withColumn("epoch", F.lit(epoch)), f"{out_dir}/{name}", ["epoch"])
+        if not only:
+            _store_text(results, out_dir)
     finally:
         for df in cached:
             df.unpersist()
 
 
-def start_match_stream(lines: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None,
+def _store_text(results: dict[str, DataFrame], out_dir: str) -> None:
+    """Write the result lines into one file per kind and batch, replacing the batch's earlier ones."""
+    lines = {"goals": measure_line("goals", "team"), "tournaments": measure_line("matches", "tournament"),
+             "hosts": host_line()}
+    texts = [results[kind].select(F.lit(kind).alias("kind"), _folder("yyyyMMdd'T'HHmmss").alias("batch"),
+                                  line.alias("line")) for kind, line in lines.items()]
+    every = texts[0].unionByName(texts[1]).unionByName(texts[2])
+    # A set number of tasks: the rows are few, but a backfill writes thousands of files.
+    tasks = every.sparkSession.sparkContext.defaultParallelism
+    overwrite_partitions(every.repartition(tasks, "batch"), f"{out_dir}/text", ["kind", "batch"], fmt="text")
+
+
+def _store_rejects(classified: DataFrame, out_dir: str, epoch: int) -> None:
+    rejects = feed.rejected_lines(classified).select(
+        "file_id", "line_no", "value", "path", "batch_start", F.lit(epoch).alias("epoch"))
+    overwrite_partitions(rejects, f"{out_dir}/rejects", ["epoch"])
+
+
+def _start(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None,
+           mode: str = "append") -> StreamingQuery:
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or EVERY_BATCH)).start()
+
+
+def start_match_stream(lines: DataFrame, prepare: Prepare, out_dir: str, checkpoint: str, trigger: dict | None = None,
                        threshold: int = L.DEFAULT_ABOVE, only: str | None = None) -> StreamingQuery:
-    """Start the per-batch job over a stream of arrived lines (``arrived_lines_stream`` layout)."""
+    """Start the per-batch job over new lines.
+
+    ``prepare`` is ``arrivals_of_lines(...)`` for the stored feed tables and
+    ``numbered_lines`` for watched folders.
+    """
     def handle(df: DataFrame, epoch: int) -> None:
-        process_batch(df, out_dir, epoch, threshold, only)
-    writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"processingTime": f"{BATCH_SECONDS} seconds"})).start()
+        process_batch(prepare(df, epoch), out_dir, epoch, threshold, only)
+    return _start(lines, handle, checkpoint, trigger)
+
+
+def start_arrived_lines(lines: DataFrame, prepare: Prepare, out_dir: str, checkpoint: str,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Store every arrived line once with its file's path and arrival time."""
+    def handle(df: DataFrame, epoch: int) -> None:
+        prepared = prepare(df, epoch).persist()
+        arrived = keep_waiting(prepared, out_dir, epoch).select("file_id", "path", "arrived_at", "line_no", "value")
+        overwrite_partitions(arrived.withColumn("epoch", F.lit(epoch)), f"{out_dir}/lines", ["epoch"])
+        prepared.unpersist()
+    return _start(lines, handle, checkpoint, trigger)
+
+
+def start_warehouse_stream(lines: DataFrame, tables_dir: str, out_dir: str, checkpoint: str,
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Keep all-time tables from the feed, taking each file name's first arrival only.
+
+    Each micro-batch stores its valid lines (``matches``), its rejected lines
+    (``rejects``) and what it adds to the three sections (``totals``, one
+    partition per section), so a replay rewrites what it wrote before. Which
+    arrival is a name's first is decided from the arrival table of that moment;
+    its rows must appear in the order of arrival.
+    """
+    prepare = arrivals_of_lines(tables_dir, out_dir)
+
+    def handle(df: DataFrame, epoch: int) -> None:
+        placed = prepare(df, epoch).persist()
+        firsts = feed.first_arrivals(read_table(df.sparkSession, tables_dir, FEED_FILES))
+        kept = first_arrival_lines(keep_waiting(placed, out_dir, epoch), firsts)
+        classified = feed.classify(kept).persist()
+        _store_rejects(classified, out_dir, epoch)
+        matches = feed.valid_matches(classified).select("file_id", "line_no", *MATCH_COLUMNS)
+        overwrite_partitions(matches.withColumn("epoch", F.lit(epoch)), f"{out_dir}/matches", ["epoch"])
+        totals = line_totals(classified, []).where(F.col("section") != LINES)
+        overwrite_partitions(totals.withColumn("epoch", F.lit(epoch)), f"{out_dir}/totals", ["section", "epoch"])
+        classified.unpersist()
+        placed.unpersist()
+    return _start(lines, handle, checkpoint, trigger)
+
+
+def read_warehouse_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All-time goals, tournaments and hosts: ``section``, ``name``, ``country`` and ``measure``."""
+    added = _read(spark, f"{out_dir}/totals", "section STRING, name STRING, country STRING, measure BIGINT, epoch BIGINT")
+    return added.groupBy("section", "name", "country").agg(F.sum("measure").alias("measure"))
 
 
 def read_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
     """The quarantined lines: file, line number, text, path and arrival batch."""
-    return _read(spark, f"{out_dir}/rejects", "file_id BIGINT, line_no INT, value STRING, path STRING, "
-                                              "batch_start TIMESTAMP_NTZ, epoch BIGINT").drop("epoch")
+    return _read(spark, f"{out_dir}/rejects", REJECTS_SCHEMA).drop("epoch")
 
 
 def read_results(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """A stored per-batch table (goals, tournaments, hosts or batch_log)."""
-    return _read(spark, f"{out_dir}/{name}", RESULT_SCHEMAS[name]).drop("batch")
+    """A per-batch table (goals, tournaments, hosts or batch_log): each batch as its last micro-batch left it."""
+    log = _read(spark, f"{out_dir}/batch_log", RESULT_SCHEMAS["batch_log"])
+    last = log.groupBy(*BATCH_KEYS).agg(F.max("epoch").alias("epoch"))
+    stored = _read(spark, f"{out_dir}/{name}", RESULT_SCHEMAS[name])
+    return stored.join(last, [*BATCH_KEYS, "epoch"], "left_semi").drop("epoch")
 
 
 def team_appearances(matches: DataFrame) -> DataFrame:
@@ -181,39 +301,37 @@ def team_appearances(matches: DataFrame) -> DataFrame:
         F.struct(F.col("away_team").alias("team"), F.col("away_score").alias("goals")))))
 
 
-def start_running_totals(matches: DataFrame, out_path: str, checkpoint: str,
-                         trigger: dict | None = None) -> StreamingQuery:
-    """Keep all-time goals and matches per team across batches and restarts.
+def _start_changes(state: DataFrame, out_path: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Store the keys that each micro-batch changed, with their new values, in a partition of its own.
 
-    A stateful streaming aggregation holds one row per team; after each
-    micro-batch the complete totals (one row per team) replace the stored table.
+    Nothing is replaced, so readers always find a whole table (``read_current``),
+    and a trigger writes no more than what changed.
     """
+    def store(df: DataFrame, epoch: int) -> None:
+        overwrite_partitions(df.withColumn("epoch", F.lit(epoch)), out_path, ["epoch"])
+    return _start(state, store, checkpoint, trigger, "update")
+
+
+def read_current(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The latest values of every key; the first column of ``schema`` is the key."""
+    changes = _read(spark, path, f"{schema}, epoch BIGINT")
+    key, *values = changes.drop("epoch").columns
+    return changes.groupBy(key).agg(F.max_by(F.struct(*values), "epoch").alias("_now")).select(key, "_now.*")
+
+
+def start_running_totals(matches: DataFrame, out_path: str, checkpoint: str,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Keep all-time goals and matches per team across batches and restarts, with one row of state per team."""
     totals = team_appearances(matches).groupBy("team").agg(
         F.coalesce(F.sum("goals"), F.lit(0)).cast("bigint").alias("goals"),
         F.count(F.lit(1)).alias("matches"))
-
-    def store(df: DataFrame, _epoch: int) -> None:
-        df.write.mode("overwrite").parquet(out_path)
-    writer = (totals.writeStream.outputMode("complete").foreachBatch(store)
-              .option("checkpointLocation", checkpoint))
-    return writer.trigger(**(trigger or {"processingTime": f"{BATCH_SECONDS} seconds"})).start()
+    return _start_changes(totals, out_path, checkpoint, trigger)
 
 
 def start_first_arrivals(files: DataFrame, out_path: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
-    """Remember each file name's first arrival (earliest time, then smallest id) across restarts.
-
-    A stateful streaming aggregation keyed by file name holds the first
-    arrival and the arrival count; after each micro-batch the complete table
-    (one row per distinct name) replaces the stored one.
-    """
-    firsts = feed.first_arrivals(files)
-
-    def store(df: DataFrame, _epoch: int) -> None:
-        df.write.mode("overwrite").parquet(out_path)
-    writer = (firsts.writeStream.outputMode("complete").foreachBatch(store)
-              .option("checkpointLocation", checkpoint))
-    return writer.trigger(**(trigger or {"processingTime": f"{BATCH_SECONDS} seconds"})).start()
+    """Remember each file name's first arrival (earliest time, then smallest id) across restarts."""
+    return _start_changes(feed.first_arrivals(files), out_path, checkpoint, trigger)
 
 
 def first_arrival_lines(lines: DataFrame, firsts: DataFrame) -> DataFrame:
