@@ -171,6 +171,19 @@ def test_rules_reject_text_unlike_its_language(spark):
     assert {r.doc_id for r in judged.where("NOT kept").collect()} == {50, 51}
 
 
+def test_rules_compare_texts_of_unknown_and_unlisted_languages(spark):
+    rng = random.Random(3)
+    good = [" ".join(sentence(rng, 10) for _ in range(15)) for _ in range(20)]
+    # Made up for the test: letters of another script, and words with symbols attached.
+    caseless = good[0].lower().translate({c: 0x5D0 + c - 97 for c in range(97, 123)})
+    junk = re.sub(r"(\w+)", r"\1$$$", good[0])
+    rows = [(i, t, ("en", "xx")[i % 2]) for i, t in enumerate(good)]
+    rows += [(30, good[2], None), (31, good[3], "rare"), (32, caseless, None), (33, caseless, "rare")]
+    rows += [(50, junk, None), (51, junk, "xx"), (52, junk, "rare"), (53, good[1].upper(), None)]
+    judged = quality_rules.apply_quality_rules(spark.createDataFrame(rows, "doc_id INT, text STRING, lang STRING"))
+    assert {r.doc_id for r in judged.where("NOT kept").collect()} == {50, 51, 52, 53}
+
+
 def test_fingerprints_of_edited_texts(docs, odd_texts):
     rows = merkle.edited_fingerprints(docs).collect()
     named = sorted(((i, t or "") for i, t in odd_texts if i is not None), reverse=True)

@@ -5,13 +5,13 @@ and upper-case letters, other letters, digits, sentence marks, symbols) and how
 often the commonest words of its language occur. Each is compared with the median
 histogram of all documents of the same language by the Jensen-Shannon distance
 (0: equal, 1: nothing in common). A document that is far from its reference is
-rejected. Everything is computed with built-in column functions.
+rejected. One whose language is unknown or rare is compared with the references
+of all languages, and the nearest one counts. Everything is computed with
+built-in column functions.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +30,8 @@ MAX_REPEATED_PERCENT = 50
 MIN_WORDS_FOR_SHARES = 100
 MAX_CHAR_DISTANCE = 0.2
 MAX_WORD_DISTANCE = 0.3
+# The median of fewer documents says little about a language.
+MIN_DOCUMENTS = 5
 WINDOW = 3
 
 _BLANKS = " \t\n\x0b\x0c\r"
@@ -67,7 +69,8 @@ def _bind(value: Column, use) -> Column:
 def text_measures(docs: DataFrame) -> DataFrame:
     """Counts of each text: words, repetition, character classes and common words of ``lang``.
 
-    Keeps doc_id and lang. A NULL text has no words.
+    Keeps doc_id and lang. A NULL text has no words. ``word_shares`` has one entry
+    per language of ``COMMON_WORDS``: NULL for all but ``lang``, or none NULL if ``lang`` is.
     """
     text = F.coalesce("text", F.lit(""))
     trimmed = F.btrim(text, F.lit(_BLANKS))
@@ -77,8 +80,6 @@ def text_measures(docs: DataFrame) -> DataFrame:
     step = step.select(
         "doc_id", "lang", F.filter("lines", lambda x: x.rlike("[^ \\t-\\r]")).alias("lines"), "words",
         F.array_join("words", "").alias("solid"), F.transform("words", lambda x: F.xxhash64(x)).alias("hashes"))
-    listed = reduce(lambda c, lang: c.when(F.col("lang") == lang, F.array(*map(F.lit, COMMON_WORDS[lang]))),
-                    COMMON_WORDS, F.when(F.lit(False), F.array().cast("array<string>")))
     every = sorted({w for ws in COMMON_WORDS.values() for w in ws})
     found = F.filter("words", lambda x: F.lower(x).isin(every))
     n_chars = F.length("solid")
@@ -88,11 +89,16 @@ def text_measures(docs: DataFrame) -> DataFrame:
         _removed("solid", "#*$%&|<>").cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         _repeated_window_words("hashes").cast("long").alias("n_repeat_words"),
-        F.array(*classes).alias("classes"), listed.alias("listed"), found.alias("found"))
-    counts = F.transform("listed", lambda w: F.size(F.filter("found", lambda x: F.lower(x) == w)))
+        F.array(*classes).alias("classes"), found.alias("found"))
+
+    def common(lang: str) -> Column:
+        counts = F.transform(F.array(*map(F.lit, COMMON_WORDS[lang])),
+                             lambda w: F.size(F.filter("found", lambda x: F.lower(x) == w)))
+        return F.when(F.col("lang").isNull() | (F.col("lang") == lang), _shares(counts, "n_words"))
+
     return measured.select(
         "doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        _shares("classes", "word_chars").alias("char_shares"), _shares(counts, "n_words").alias("word_shares"))
+        _shares("classes", "word_chars").alias("char_shares"), F.array(*map(common, COMMON_WORDS)).alias("word_shares"))
 
 
 def _shares(counts: str | Column, total: str) -> Column:
@@ -104,46 +110,79 @@ def _shares(counts: str | Column, total: str) -> Column:
 
 
 def language_references(measures: DataFrame) -> DataFrame:
-    """Median character-class and common-word shares over all documents of each known language.
+    """Median character-class and common-word shares over all documents of each language.
 
     Medians, unlike means, are not drawn towards junk as long as it is the smaller part.
+    ``word_list`` is the place of the language in ``COMMON_WORDS``; languages without a
+    list have neither that nor a ``word_reference``.
     """
-    parts = len(_CHAR_CLASSES) + 1, max(map(len, COMMON_WORDS.values())) + 1
-
-    def median(col: str, n: int) -> Column:
+    def median(col: Column, n: int) -> Column:
         return F.array(*[F.coalesce(F.percentile_approx(F.get(col, F.lit(i)), 0.5), F.lit(0.0)) for i in range(n)])
 
-    known = measures.where((F.col("n_words") >= MIN_WORDS) & F.col("lang").isin(*COMMON_WORDS))
-    return known.groupBy("lang").agg(median("char_shares", parts[0]).alias("char_reference"),
-                                     median("word_shares", parts[1]).alias("word_reference"))
-
-
-def jensen_shannon(p: str, q: str) -> Column:
-    """Jensen-Shannon distance (base 2) of two arrays of shares."""
+    place = F.array_position(F.array(*map(F.lit, COMMON_WORDS)), F.col("lang")).cast("int")
+    word_list = F.when(place > 0, place - 1)
+    known = measures.where((F.col("n_words") >= MIN_WORDS) & F.col("lang").isNotNull()).select(
+        "lang", "char_shares", F.get("word_shares", word_list).alias("word_shares"))
+    medians = known.groupBy("lang").agg(
+        F.count("*").alias("n"), median(F.col("char_shares"), len(_CHAR_CLASSES) + 1).alias("char_reference"),
+        median(F.col("word_shares"), max(map(len, COMMON_WORDS.values())) + 1).alias("word_reference"))
+    return medians.where(F.col("n") >= MIN_DOCUMENTS).select(
+        "lang", "char_reference", word_list.alias("word_list"),
+        F.when(word_list.isNotNull(), F.col("word_reference")).alias("word_reference"))
+
+
+def _without_case(reference: Column) -> Column:
+    """The same mix of letters, digits and marks in a script that has no upper and lower case."""
+    chars = reference["char_reference"]
+    letters = F.get(chars, F.lit(0)) + F.get(chars, F.lit(1)) + F.get(chars, F.lit(2))
+    none = F.lit(0.0)
+    return F.struct(
+        F.concat(F.array(none, none, letters), F.slice(chars, 4, len(_CHAR_CLASSES) - 2)).alias("char_reference"),
+        F.lit(None).cast("int").alias("word_list"), F.lit(None).cast("array<double>").alias("word_reference"))
+
+
+def jensen_shannon(p: str | Column, q: str | Column) -> Column:
+    """Jensen-Shannon distance (base 2) of two arrays of shares; NULL if one is."""
     def part(x: Column, y: Column) -> Column:
         return F.when(x > 0, x * F.log2(2 * x / (x + y))).otherwise(0.0)
 
     terms = F.zip_with(p, q, lambda x, y: part(x, y) + part(y, x))
-    return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(terms, F.lit(0.0), lambda a, b: a + b) / 2))
+    distance = F.sqrt(F.greatest(F.lit(0.0), F.aggregate(terms, F.lit(0.0), lambda a, b: a + b) / 2))
+    return F.when(F.isnotnull(p) & F.isnotnull(q), distance)
 
 
 def judge(measures: DataFrame) -> DataFrame:
     """Add ``base_failed``, ``char_distance``, ``word_distance`` and ``kept``.
 
-    A document whose language is NULL or has no word list has no reference and
-    is judged by the repetition limits alone.
+    A document whose language is NULL, or has fewer than ``MIN_DOCUMENTS``
+    documents, is judged by the nearest of all references, also as they would be
+    in a script without case. Common words count where the language has a list.
     """
-    # One row per language with a word list, so this side is small at any scale.
-    references = F.broadcast(language_references(measures))
-    rated = measures.join(references, "lang", "left").withColumns({
-        "char_distance": jensen_shannon("char_shares", "char_reference"),
-        "word_distance": jensen_shannon("word_shares", "word_reference"),
-        "base_failed": (F.col("n_words") < MIN_WORDS)
-        | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))})
-    far = (F.coalesce(F.col("char_distance") > MAX_CHAR_DISTANCE, F.lit(False))
-           | ((F.col("n_words") >= MIN_WORDS_FOR_SHARES)
-              & F.coalesce(F.col("word_distance") > MAX_WORD_DISTANCE, F.lit(False))))
-    return rated.withColumn("kept", ~F.col("base_failed") & ~far).drop("char_reference", "word_reference")
+    reference = F.struct("char_reference", "word_list", "word_reference")
+    # One row with an entry per language, so this side is small at any scale.
+    references = language_references(measures).agg(
+        F.map_from_entries(F.collect_list(F.struct("lang", reference))).alias("by_lang"))
+    references = references.select("by_lang", F.map_values("by_lang").alias("every")).select(
+        "by_lang", F.concat("every", F.transform("every", _without_case)).alias("every"))
+
+    def distances(r: Column) -> Column:
+        chars = jensen_shannon("char_shares", r["char_reference"])
+        words = jensen_shannon(F.get("word_shares", r["word_list"]), r["word_reference"])
+        return _bind(F.struct(chars.alias("chars"), words.alias("words")), lambda d: F.struct(
+            # Above 1, a limit is exceeded.
+            F.greatest(d["chars"] / MAX_CHAR_DISTANCE, F.when(
+                F.col("n_words") >= MIN_WORDS_FOR_SHARES, d["words"] / MAX_WORD_DISTANCE)).alias("excess"),
+            d["chars"].alias("chars"), d["words"].alias("words")))
+
+    own = F.try_element_at("by_lang", F.col("lang"))
+    compared = F.when(own.isNotNull(), F.array(own)).otherwise(F.col("every"))
+    rated = measures.crossJoin(F.broadcast(references)).withColumn(
+        "nearest", F.array_min(F.transform(compared, distances))).withColumns({
+            "char_distance": F.col("nearest.chars"), "word_distance": F.col("nearest.words"),
+            "base_failed": (F.col("n_words") < MIN_WORDS)
+            | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))})
+    far = F.coalesce(F.col("nearest.excess") > 1, F.lit(False))
+    return rated.withColumn("kept", ~F.col("base_failed") & ~far).drop("by_lang", "every", "nearest")
 
 
 def apply_quality_rules(docs: DataFrame) -> DataFrame:
