@@ -299,6 +299,16 @@ def test_classifiers_on_held_out_documents(spark, mid_dir):
     assert found.where("held_out AND lang IS NOT NULL").selectExpr("avg(int(lang_pred = lang))").first()[0] > 0.97
 
 
+def test_rare_languages_are_learned(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(language_id, "SAMPLE_SIZE", 60)
+    rng = random.Random(4)
+    # Made up for the test: a rare language that writes the same words backwards.
+    rows = [(i, sentence(rng, 30)[::-1 if i % 250 == 7 else 1], "rare" if i % 250 == 7 else "en") for i in range(3000)]
+    spark.createDataFrame(rows, "doc_id LONG, text STRING, lang STRING").write.parquet(f"{scratch_dir}/documents.parquet")
+    found = language_id.document_languages(spark, scratch_dir).collect()
+    assert {r.doc_id for r in found if r.lang_pred == "rare"} == {i for i, _, lang in rows if lang == "rare"}
+
+
 def test_classifiers_score_odd_texts(docs, odd_texts):
     sample = docs.selectExpr("doc_id", "text", "int(coalesce(doc_id, 0) % 2) AS label", "lang")
     scored = quality_classifier.score_quality(docs, quality_classifier.train(sample, epochs=1))

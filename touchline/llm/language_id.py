@@ -4,7 +4,7 @@ Features are the runs of one to three bytes of the lower-cased text, hashed
 into buckets and weighted by term frequency times inverse document frequency;
 a text's weights are scaled to a sum of one. Document frequencies are counted
 over all training documents. The weights are trained on a bounded sample
-(``sample_size``) with the follow-the-regularised-leader update and
+(``SAMPLE_SIZE``), shared out evenly among the languages, with the follow-the-regularised-leader update and
 elastic-net penalties, which leave most of them at exactly zero. One
 temperature, fitted on sampled documents kept out of training, then scales the
 scores so that they can be read as probabilities.
@@ -129,7 +129,11 @@ def train(sample: DataFrame, idf: np.ndarray, epochs: int = 3, alpha: float = 2.
         x = np.frombuffer(r.counts, "<u4") * idf[found]
         docs.append((found, x / max(x.sum(), 1e-12), languages.index(r.lang)))
     order = np.random.default_rng(seed).permutation(len(docs))
-    held, learned = order[: len(docs) // 5], order[len(docs) // 5:]
+    # One document of each language comes last, so that every language is learned.
+    _, first = np.unique([docs[i][2] for i in order], return_index=True)
+    order = np.append(np.delete(order, first), order[first])
+    n_held = min(len(docs) // 5, len(docs) - len(first))
+    held, learned = order[:n_held], order[n_held:]
     z, n = np.zeros((ng.BUCKETS, k)), np.zeros((ng.BUCKETS, k))
     bias = np.zeros(k)
 
@@ -194,14 +198,42 @@ def predict_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_i
     return source.mapInArrow(predict, f"doc_id {id_type}, lang_pred string, score double")
 
 
+def _share(sizes: list[int], total: int) -> int:
+    """The most documents that each language may send, so that all together send ``total`` at most, but each one."""
+    for k, size in enumerate(sorted(sizes)):
+        share = total // (len(sizes) - k)
+        if size > share:
+            return max(1, share)
+        total -= size
+    return max(sizes, default=0)
+
+
+def sample_of_languages(known: DataFrame) -> DataFrame:
+    """At most ``SAMPLE_SIZE`` rows of ``known`` (doc_id, text, lang), some of every language.
+
+    Each language sends the documents with the least id hashes, up to an even
+    share; what rare languages leave of theirs goes to the others.
+    """
+    named = known.where(F.col("doc_id").isNotNull()).select("lang", "doc_id", F.xxhash64("doc_id").alias("hash"))
+    sizes = {r.lang: r.n for r in named.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    share = _share(list(sizes.values()), SAMPLE_SIZE)
+    # Hashes are spread evenly, so a bound somewhat above the share leaves few candidates to collect.
+    wanted = share + 10 * int(share ** 0.5) + 50
+    bounds = [(lang, min((1 << 63) - 1, (wanted << 64) // n - (1 << 63))) for lang, n in sizes.items()]
+    bounds = known.sparkSession.createDataFrame(bounds, "lang string, bound long")
+    found: dict[str, list] = {lang: [] for lang in sizes}
+    for r in named.join(F.broadcast(bounds), "lang").where("hash <= bound").collect():
+        found[r.lang].append((r.hash, r.doc_id))
+    chosen = [(doc_id,) for of_lang in found.values() for _, doc_id in sorted(of_lang)[:share]]
+    ids = known.sparkSession.createDataFrame(chosen, known.select("doc_id").schema)
+    return known.select("doc_id", "text", "lang").join(F.broadcast(ids), "doc_id", "left_semi")
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document, learned from three of four folds of the stored ``lang``."""
     docs = documents(spark, tables_dir)
     held_out = F.coalesce(fold("doc_id", 4) == 2, F.lit(False))
     known = docs.where(~held_out & F.col("lang").isNotNull())
     idf = inverse_document_frequencies(known)
-    chosen = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_SIZE)
-    # At most SAMPLE_SIZE ids, so this side is small at any scale.
-    sample = known.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id", "left_semi")
-    found = predict_language(docs, train(sample, idf))
+    found = predict_language(docs, train(sample_of_languages(known), idf))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
