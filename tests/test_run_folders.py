@@ -1,4 +1,4 @@
-"""Results depend on the given tables alone, and earlier results stay readable."""
+"""What is stored: a folder per run, or lasting results that a rerun replaces, and tables by name."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ import duckdb
 import pytest
 
 from touchline.functions.csvline import record_fields
-from touchline.plans import exports, feed, streams, warehouse
+from touchline.plans import exports, feed, history, streams, warehouse
+from touchline.sinks.tables import replace_batches
 
 
 @pytest.fixture()
@@ -44,16 +45,83 @@ def test_rejects_and_stream_follow_replaced_lines(spark, tables):
     assert feed.feed_rejects(spark, folder).count() == few
 
 
-def test_earlier_result_stays_readable(spark, mid_dir, scratch_dir):
-    first = warehouse.load_goal_results(spark, mid_dir, out_dir=scratch_dir)
-    second = warehouse.load_goal_results(spark, mid_dir, out_dir=scratch_dir)
+def test_earlier_result_stays_readable(spark, mid_dir):
+    first = warehouse.load_goal_results(spark, mid_dir)
+    second = warehouse.load_goal_results(spark, mid_dir)
     assert first.count() == second.count() > 0
 
 
+STORING = [
+    (exports.export_goal_lines, "text"), (exports.export_tournament_lines, "text"), (exports.export_host_lines, "text"),
+    (exports.batch_backfill_job, "parquet"), (feed.file_goal_report, "parquet"), (warehouse.goal_cells, "parquet"),
+    (warehouse.load_goal_results, "parquet"), (warehouse.load_tournament_results, "parquet"),
+    (warehouse.load_host_results, "parquet"),
+    (history.match_summary_cube, "parquet"),
+]
+
+
+@pytest.mark.parametrize("job,fmt", STORING, ids=[job.__name__ for job, _ in STORING])
+def test_rerun_replaces_what_is_stored(spark, mid_dir, scratch_dir, job, fmt):
+    def stored() -> int:
+        return spark.read.format(fmt).load(out).count()
+
+    out = os.path.join(scratch_dir, "out")
+    first = sorted(map(str, job(spark, mid_dir, out_dir=out).collect()))
+    rows = stored()
+    again = sorted(map(str, job(spark, mid_dir, out_dir=out).collect()))
+    assert again == first
+    assert stored() == rows > 0
+
+
+def test_rerun_replaces_its_own_loads_only(spark, tables, scratch_dir):
+    folder, put = tables
+    out = os.path.join(scratch_dir, "out")
+    put("match_results", "SELECT * FROM t WHERE chunk_id % 2 = 0")
+    even = exports.export_goal_lines(spark, folder, out_dir=out)
+    even_rows = {tuple(r) for r in even.collect()}
+    put("match_results", "SELECT * FROM t WHERE chunk_id % 2 = 1")
+    both = {tuple(r) for r in exports.export_goal_lines(spark, folder, out_dir=out).collect()}
+    assert {r for r in both if r[0] % 2 == 0} == even_rows != both
+    # The odd loads come again, now without goals.
+    put("match_results", "SELECT * REPLACE (0 AS home_score, 0 AS away_score) FROM t WHERE chunk_id % 2 = 1")
+    assert {tuple(r) for r in exports.export_goal_lines(spark, folder, out_dir=out).collect()} == even_rows
+
+
+def test_rejects_of_a_mended_file_disappear(spark, tables, scratch_dir):
+    folder, put = tables
+    out = os.path.join(scratch_dir, "out")
+    # A made-up broken line in one of the files.
+    put("result_lines", "SELECT * FROM t UNION ALL SELECT min(file_name), 99999, 'broken' FROM t")
+    for _ in range(2):
+        assert [r.value for r in warehouse.result_line_rejects(spark, folder, out_dir=out).collect()] == ["broken"]
+    put("result_lines")
+    assert warehouse.result_line_rejects(spark, folder, out_dir=out).isEmpty()
+
+
+def test_files_with_odd_names_are_replaced(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "out")
+    names = ["a b/goals.txt", "c%2F:d=é.txt", None]
+    first = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "v INT, file STRING")
+    replace_batches(first, out, ["file"])
+    replace_batches(first.where("v = 3"), out, ["file"], first.where("v <> 1").select("file"))
+    assert [tuple(r) for r in spark.read.schema("v INT, file STRING").parquet(out).collect()] == [(1, names[1])]
+
+
+def test_results_can_be_queried_by_name(spark, small_dir, mid_dir, scratch_dir):
+    jobs = {"goal_results": warehouse.load_goal_results, "tournament_results": warehouse.load_tournament_results,
+            "host_results": warehouse.load_host_results, "match_summary": history.match_summary_cube}
+    for tables_dir in (small_dir, mid_dir, mid_dir):
+        for name, job in jobs.items():
+            rows = job(spark, tables_dir, out_dir=os.path.join(scratch_dir, name))
+            named = spark.table(f"touchline.{name}").select(rows.columns)
+            assert named.exceptAll(rows).isEmpty() and rows.exceptAll(named).isEmpty() and not rows.isEmpty()
+    exports.batch_backfill_job(spark, small_dir)
+    assert spark.sql("SELECT count(*) FROM touchline.load_results WHERE kept AND section = 'goals'").first()[0] > 0
+
+
 def test_lines_that_do_not_load_are_set_aside(spark, mid_dir, scratch_dir):
     loaded = warehouse.load_goal_results(spark, mid_dir, out_dir=scratch_dir).count()
-    [run] = os.listdir(scratch_dir)
-    stored = spark.read.parquet(os.path.join(scratch_dir, run))
+    stored = spark.read.parquet(scratch_dir)
     total = warehouse.result_lines(spark, mid_dir).where("file_name LIKE '%goals.txt'").count()
     assert stored.where("loaded = 'true'").count() == loaded
     assert stored.where("loaded = 'false' AND value IS NOT NULL").count() == total - loaded
@@ -61,9 +129,8 @@ def test_lines_that_do_not_load_are_set_aside(spark, mid_dir, scratch_dir):
 
 def test_backfill_keeps_results_beside_totals(spark, mid_dir, scratch_dir):
     kept = exports.batch_backfill_job(spark, mid_dir, out_dir=scratch_dir).count()
-    [run] = os.listdir(scratch_dir)
-    assert spark.read.parquet(os.path.join(scratch_dir, run, "kept")).count() == kept
-    assert spark.read.parquet(os.path.join(scratch_dir, run, "totals")).count() > kept
+    stored = spark.read.parquet(scratch_dir)
+    assert stored.where("kept").count() == kept < stored.count()
 
 
 def test_padded_bad_lines_fail_fast(spark):

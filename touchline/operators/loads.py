@@ -184,9 +184,9 @@ def section_totals(m: DataFrame, keys: Sequence[str] = LOAD_KEYS, date_col: str
     return stamp_period(entry_totals(entries, keys, date_col), keys)
 
 
-def kept_sections(sections: DataFrame, threshold: int = DEFAULT_ABOVE) -> DataFrame:
-    """The results the per-batch job keeps: goals and hosts above the threshold, all tournaments."""
-    return sections.where((F.col("section") == "tournaments") | (F.col("measure") > F.lit(threshold)))
+def is_kept(threshold: int = DEFAULT_ABOVE) -> Column:
+    """Whether a section's total is a result of the per-batch job: goals and hosts above the threshold, all tournaments."""
+    return (F.col("section") == "tournaments") | (F.col("measure") > F.lit(threshold))
 
 
 def top_hosts(m: DataFrame, keys: Sequence[str] = LOAD_KEYS, n: int = 10, threshold: int = DEFAULT_ABOVE) -> DataFrame:

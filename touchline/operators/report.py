@@ -54,7 +54,7 @@ def report_lines(m: DataFrame, keys: Sequence[str] = L.LOAD_KEYS, threshold: int
     section also emits the section's banner and format lines, and the
     first-ranked tournament (every batch has one) also emits the period lines.
     """
-    kept = L.kept_sections(L.section_totals(m, keys), threshold)
+    kept = L.section_totals(m, keys).where(L.is_kept(threshold))
     ranked = L.rank_within(kept, [*keys, "section"], "measure", ["name", "country"])
     measure, name, country = _text(F.col("measure")), _text(F.col("name")), _text(F.col("country"))
     number = _by_section(F.lit(1), F.lit(2), F.lit(3))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from touchline.operators import loads as L
 from touchline.operators.report import report_lines
 from touchline.sinks.exports import host_line, load_folder, measure_line, write_lines
-from touchline.sinks.tables import run_dir, overwrite_partitions, read_parquet
+from touchline.sinks.tables import declare_table, read_parquet, replace_batches, state_dir
 from touchline.sources.tables import match_results
 
 _T = "' ' || chr(9)"
@@ -70,10 +70,10 @@ SELECT chunk_id, loaded_at,
 FROM hosts WHERE matches > 50"""
 
 
-def _export(spark: SparkSession, lines: DataFrame, job: str, out_dir: str | None) -> DataFrame:
-    """Write the lines one folder per load and return them as written, read back."""
-    path = run_dir(spark, job, out_dir)
-    write_lines(lines, L.LOAD_KEYS, path)
+def _export(spark: SparkSession, lines: DataFrame, m: DataFrame, job: str, out_dir: str | None) -> DataFrame:
+    """Write the lines of the loads in ``m``, one folder per load, and return all stored lines, read back."""
+    path = state_dir(spark, job, out_dir)
+    write_lines(lines, m, L.LOAD_KEYS, path)
     stored = spark.read.schema("value STRING, batch STRING").text(path)
     parts = F.split("batch", "_")
     return stored.select(
@@ -84,23 +84,23 @@ def _export(spark: SparkSession, lines: DataFrame, job: str, out_dir: str | None
 
 def export_goal_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per load, the text lines of teams above 50 goals, written one folder per load."""
-    board = L.goal_leaderboard(match_results(spark, tables_dir))
-    lines = board.select(*L.LOAD_KEYS, measure_line("goals", "team").alias("line"))
-    return _export(spark, lines, "goal_lines", out_dir)
+    m = match_results(spark, tables_dir)
+    lines = L.goal_leaderboard(m).select(*L.LOAD_KEYS, measure_line("goals", "team").alias("line"))
+    return _export(spark, lines, m, "goal_lines", out_dir)
 
 
 def export_tournament_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per load, one text line per tournament with its match count."""
-    board = L.tournament_leaderboard(match_results(spark, tables_dir))
-    lines = board.select(*L.LOAD_KEYS, measure_line("matches", "tournament").alias("line"))
-    return _export(spark, lines, "tournament_lines", out_dir)
+    m = match_results(spark, tables_dir)
+    lines = L.tournament_leaderboard(m).select(*L.LOAD_KEYS, measure_line("matches", "tournament").alias("line"))
+    return _export(spark, lines, m, "tournament_lines", out_dir)
 
 
 def export_host_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per load, the venues above 50 matches as bracketed text lines."""
-    hosts = L.host_report(match_results(spark, tables_dir))
-    lines = hosts.select(*L.LOAD_KEYS, host_line().alias("line"))
-    return _export(spark, lines, "host_lines", out_dir)
+    m = match_results(spark, tables_dir)
+    lines = L.host_report(m).select(*L.LOAD_KEYS, host_line().alias("line"))
+    return _export(spark, lines, m, "host_lines", out_dir)
 
 
 def _c(x: str) -> str:
@@ -152,31 +152,28 @@ SELECT chunk_id, loaded_at, 'tournaments', tournament, NULL, matches, from_date,
 UNION ALL
 SELECT chunk_id, loaded_at, 'hosts', city, country, matches, from_date, to_date FROM hosts WHERE matches > 50"""
 
+RESULT_COLUMNS = (*L.LOAD_KEYS, "section", "name", "country", "measure", "from_date", "to_date")
 SECTION_TABLE_SCHEMA = ("chunk_id BIGINT, loaded_at TIMESTAMP_NTZ, name STRING, country STRING, measure BIGINT, "
-                        "from_date DATE, to_date DATE, section STRING, load STRING")
+                        "from_date DATE, to_date DATE, kept BOOLEAN, section STRING, load STRING")
 
 
-def backfill(spark: SparkSession, m: DataFrame, base: str, threshold: int = L.DEFAULT_ABOVE) -> DataFrame:
-    """Run the three per-load analyses over ``m`` and store them under ``base``.
+def backfill(spark: SparkSession, m: DataFrame, path: str, threshold: int = L.DEFAULT_ABOVE) -> DataFrame:
+    """Run the three per-load analyses over ``m``, store them at ``path`` and return the kept results.
 
-    One scan and one aggregation produce all three analyses; their
-    unthresholded totals are written in one job as the tables
-    ``totals/section=goals``, ``section=tournaments`` and ``section=hosts``,
-    each partitioned by load. The kept results (goals and hosts above the
-    threshold, all tournaments) are derived from those tables and stored
-    beside them as ``kept``, one folder per section.
+    One scan and one aggregation produce all three analyses, stored as
+    ``section=goals``, ``section=tournaments`` and ``section=hosts``, each
+    partitioned by load. Every total is stored; ``kept`` marks the results
+    (goals and hosts above the threshold, all tournaments). The table is
+    declared as ``touchline.load_results``.
     """
-    totals = L.section_totals(m).withColumn("load", load_folder(L.LOAD_KEYS))
-    path = f"{base}/totals"
-    overwrite_partitions(totals, path, ["section", "load"])
-    stored = read_parquet(spark, path, SECTION_TABLE_SCHEMA)
-    columns = [*L.LOAD_KEYS, "section", "name", "country", "measure", "from_date", "to_date"]
-    L.kept_sections(stored, threshold).select(*columns).write.partitionBy("section").parquet(f"{base}/kept")
-    return read_parquet(spark, f"{base}/kept", SECTION_TABLE_SCHEMA).select(*columns)
+    load = load_folder(L.LOAD_KEYS).alias("load")
+    totals = L.section_totals(m).withColumns({"kept": L.is_kept(threshold), "load": load})
+    columns = [c.split()[0] for c in SECTION_TABLE_SCHEMA.split(", ")]
+    replace_batches(totals.select(*columns), path, ["section", "load"], m.select(load).distinct())
+    declare_table(spark, "load_results", path, SECTION_TABLE_SCHEMA, ["section", "load"])
+    return read_parquet(spark, path, SECTION_TABLE_SCHEMA).where("kept").select(*RESULT_COLUMNS)
 
 
 def batch_backfill_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The three per-batch analyses over the whole loaded history, one batch per load, stored."""
-    base = run_dir(spark, "backfill", out_dir)
-    return backfill(spark, match_results(spark, tables_dir), base)
-
+    return backfill(spark, match_results(spark, tables_dir), state_dir(spark, "backfill", out_dir))

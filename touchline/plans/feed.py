@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.operators import feed, loads as L
 from touchline.operators.legacy import legacy_host_totals, legacy_team_totals, legacy_tournament_totals
 from touchline.operators.feed import BATCH_SECONDS
-from touchline.sinks.tables import run_dir, overwrite_partitions, read_parquet
+from touchline.sinks.tables import read_parquet, replace_batches, run_dir, state_dir
 from touchline.sinks.topic import publish, topic_records_of
 from touchline.sources.tables import feed_files, feed_lines
 
@@ -196,11 +196,6 @@ SELECT file_name, arg_min(file_id, (arrived_at, file_id)) AS first_file_id, min(
 FROM feed_files GROUP BY file_name"""
 
 
-def stream_first_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each file name's first arrival and how many times the feeders delivered it."""
-    return feed.first_arrivals(feed_files(spark, tables_dir))
-
-
 POSITIONAL_BATCH_PERIOD_SQL = "WITH" + CLASSIFIED_CTE + """
 SELECT a.batch_start, arg_min(v.match_date, (a.arrived_at, v.file_id, v.line_no)) AS first_date,
        arg_max(v.match_date, (a.arrived_at, v.file_id, v.line_no)) AS last_date
@@ -242,12 +237,12 @@ FROM tot t JOIN per p USING (file_id) WHERE t.goals > 50"""
 def file_goal_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Teams above 50 goals per arrived file, so results do not depend on arrival timing.
 
-    Results are written partitioned by file.
+    Results are written partitioned by file; a file that is read again replaces its own.
     """
     valid = feed.valid_matches(_classified(spark, tables_dir))
     report = L.goal_leaderboard(valid, ("file_id",))
-    path = run_dir(spark, "file_goal_report", out_dir)
-    overwrite_partitions(report, path, ["file_id"])
+    path = state_dir(spark, "file_goal_report", out_dir)
+    replace_batches(report, path, ["file_id"], feed_files(spark, tables_dir).select("file_id"))
     stored = read_parquet(spark, path, "from_date DATE, to_date DATE, team STRING, goals BIGINT, "
                                        "position INT, file_id BIGINT")
     return stored.select("file_id", "from_date", "to_date", "team", "goals", "position")

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from touchline.operators import approx, filters, history as H, quality
 from touchline.operators.loads import LOAD_KEYS
 from touchline.operators.ordered import global_rank
-from touchline.sinks.tables import run_dir, state_dir, latest_version_path, read_parquet, write_next_version
+from touchline.sinks.tables import (
+    declare_table, latest_version_path, read_parquet, replace_batches, state_dir, write_next_version)
 from touchline.sources.tables import SCHEMAS, MATCH_RESULTS, match_results
 
 _T = "' ' || chr(9)"
@@ -427,10 +428,19 @@ SELECT year, tournament, country, count(*) AS matches, count(h + a) AS scored_ma
 FROM c GROUP BY CUBE (year, tournament, country)"""
 
 
+MATCH_SUMMARY_SCHEMA = ("tournament STRING, country STRING, matches BIGINT, scored_matches BIGINT, goals BIGINT, "
+                        "home_wins BIGINT, draws BIGINT, away_wins BIGINT, year INT")
+
+
 def match_summary_cube(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Match figures by year, tournament and host country with all subtotals, stored for dashboards."""
+    """Match figures by year, tournament and host country with all subtotals.
+
+    They are stored for dashboards as the table ``touchline.match_summary``.
+    """
     current = _current(spark, tables_dir, ["match_date", "tournament", "country", "home_score", "away_score"])
-    cube = H.summary_cube(current)
-    path = run_dir(spark, "match_summary_cube", out_dir)
-    cube.write.parquet(path)
-    return read_parquet(spark, path, cube.schema)
+    path = state_dir(spark, "match_summary", out_dir)
+    # Partitioned by year, with the totals over all years in a partition of their own.
+    replace_batches(H.summary_cube(current).repartition("year"), path, ["year"])
+    declare_table(spark, "match_summary", path, MATCH_SUMMARY_SCHEMA, ["year"])
+    return read_parquet(spark, path, MATCH_SUMMARY_SCHEMA).select(
+        *H.CUBE_KEYS, "matches", "scored_matches", "goals", "home_wins", "draws", "away_wins")

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from touchline.operators import approx, cells as C, filters, results as R, topic as T
 from touchline.operators.history import top_k
 from touchline.operators.loads import LOAD_KEYS, goal_leaderboard
-from touchline.sinks.tables import latest_version_path, read_parquet, run_dir, state_dir, write_next_version
+from touchline.sinks.exports import load_folder
+from touchline.sinks.tables import (
+    declare_table, latest_version_path, read_parquet, replace_batches, state_dir, write_next_version)
 from touchline.sources.tables import SCHEMAS, SCORE_CELLS, match_results, result_lines, score_cells, topic_records
 
 # ---------------------------------------------------------------------------
@@ -79,19 +81,18 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result_lines(spark, tables_dir)
 
 
-def _store(spark: SparkSession, df: DataFrame, job: str, out_dir: str | None, schema: str) -> DataFrame:
-    path = run_dir(spark, job, out_dir)
-    df.write.parquet(path)
-    return read_parquet(spark, path, schema)
+def _load(spark: SparkSession, typed: DataFrame, table: str, out_dir: str | None, columns: str) -> DataFrame:
+    """Store good lines under ``loaded=true``, declared as ``touchline.<table>``, and bad ones under ``loaded=false``.
 
-
-def _load(spark: SparkSession, typed: DataFrame, job: str, out_dir: str | None, columns: str) -> DataFrame:
-    """Store good lines under ``loaded=true`` and set bad ones aside, as text, under ``loaded=false``."""
-    path = run_dir(spark, job, out_dir)
+    Both are partitioned by file, so a file that is loaded again replaces its rows.
+    """
+    path = state_dir(spark, table, out_dir)
     names = [c.split()[0] for c in columns.split(", ")]
-    typed.select("file_name", "line_no", "value", *names, F.col("_valid").alias("loaded")).write.partitionBy(
-        "loaded").parquet(path)
-    stored = read_parquet(spark, path, f"file_name STRING, line_no INT, value STRING, {columns}, loaded BOOLEAN")
+    rows = typed.select("line_no", "value", *names, F.col("_valid").alias("loaded"), "file_name")
+    replace_batches(rows, path, ["loaded", "file_name"], typed.select("file_name").distinct())
+    schema = f"line_no INT, value STRING, {columns}, file_name STRING"
+    declare_table(spark, table, f"{path}/loaded=true", schema, ["file_name"])
+    stored = read_parquet(spark, path, f"{schema}, loaded BOOLEAN")
     return stored.where("loaded").select("file_name", "line_no", *names)
 
 
@@ -137,9 +138,10 @@ UNION ALL SELECT file_name, line_no, value FROM k WHERE kind NOT IN ('goals.txt'
 
 def result_line_rejects(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Saved result lines that load into none of the goals, tournaments or hosts tables."""
-    rows = R.rejects(_lines(spark, tables_dir))
-    return _store(spark, rows, "result_rejects", out_dir,
-                  "file_name STRING, line_no INT, value STRING")
+    lines = _lines(spark, tables_dir)
+    path = state_dir(spark, "result_rejects", out_dir)
+    replace_batches(R.rejects(lines), path, ["file_name"], lines.select("file_name").distinct())
+    return read_parquet(spark, path, "line_no INT, value STRING, file_name STRING").select("file_name", "line_no", "value")
 
 
 RESULTS_OVERLAPPING_DATES_SQL = "WITH" + RESULT_LINES_CTE + """
@@ -294,12 +296,16 @@ FROM new_cells GROUP BY row_key, family, qualifier"""
 def goal_cells(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each load's goal totals above 50 as four cells per period and team; the latest load wins.
 
-    The cells are written to a folder standing in for the wide-column store; a
-    replay writes the same cells again.
+    The cells are stored by load in a table standing in for the wide-column
+    store; a load that is replayed replaces its own cells.
     """
-    board = goal_leaderboard(match_results(spark, tables_dir), LOAD_KEYS)
-    cells = C.latest_goal_cells(C.goal_total_cells(board))
-    return _store(spark, cells, "goal_cells", out_dir, SCHEMAS[SCORE_CELLS])
+    m = match_results(spark, tables_dir)
+    load = load_folder(LOAD_KEYS).alias("load")
+    path = state_dir(spark, "goal_cells", out_dir)
+    cells = C.goal_total_cells(goal_leaderboard(m, LOAD_KEYS))
+    replace_batches(cells.withColumn("load", load), path, ["load"], m.select(load).distinct())
+    return C.latest_goal_cells(read_parquet(
+        spark, path, f"chunk_id BIGINT, loaded_at TIMESTAMP_NTZ, {SCHEMAS[SCORE_CELLS]}, load STRING"))
 
 
 GOAL_CELLS_UPSERT_SQL = "WITH" + _NEW_CELLS + """,

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.sinks.tables import overwrite_partitions
+from touchline.sinks.tables import replace_batches
 
 
 def quoted(c: Column | str) -> Column:
@@ -52,7 +52,11 @@ def load_folder(keys: Sequence[str]) -> Column:
     return F.concat_ws("_", *parts)
 
 
-def write_lines(lines: DataFrame, keys: Sequence[str], path: str) -> None:
-    """Write ``line`` as headerless UTF-8 text, one folder per batch; a rewrite replaces the folder."""
-    out = lines.select("line", load_folder(keys).alias("batch"))
-    overwrite_partitions(out, path, ["batch"], fmt="text")
+def write_lines(lines: DataFrame, at_hand: DataFrame, keys: Sequence[str], path: str) -> None:
+    """Write ``line`` as headerless UTF-8 text, one folder per batch.
+
+    A rewrite replaces the folders of the batches ``at_hand``; those without any
+    line left become empty.
+    """
+    batch = load_folder(keys).alias("batch")
+    replace_batches(lines.select("line", batch), path, ["batch"], at_hand.select(batch).distinct(), fmt="text")

@@ -1,19 +1,25 @@
 """Replay-safe table writes under the session's shared work folder.
 
-Jobs that store results write below ``spark.checkpoint.dir`` (the shared
-folder a cluster names for checkpoints), or below a folder the caller passes.
-A batch job writes every run into a folder of its own, so its result depends on
-its input alone and earlier results stay readable. Jobs that carry state from
-run to run (streams, merged tables) keep it in the folder the caller passes;
-merged tables are written as numbered versions. No earlier file is deleted.
+Jobs write below ``spark.checkpoint.dir`` (the shared folder a cluster names for
+checkpoints), in a new folder per run, unless the caller passes a folder. A
+folder that is passed holds the job's lasting results: a rerun replaces what it
+computes anew, batch by batch, and leaves other batches alone. Merged tables are
+written as numbered versions. Result tables can also be queried by name, as
+``touchline.<table>``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+DATABASE = "touchline"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -31,15 +37,20 @@ def _run_name() -> str:
 
 
 def run_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """A new folder for one run of a batch job, below ``out_dir`` if given."""
+    """A new folder for one run of a job whose output adds up, below ``out_dir`` if given."""
     return f"{(out_dir or f'{work_root(spark)}/touchline/{job}').rstrip('/')}/{_run_name()}"
 
 
 def state_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """The folder of a job with state: ``out_dir`` to go on from earlier runs, else a new one."""
+    """The folder of a job's lasting results or state: ``out_dir``, or a new one for this run alone."""
     return out_dir.rstrip("/") if out_dir else run_dir(spark, job)
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet",
                          **options: str) -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds."""
@@ -51,10 +62,65 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], fm
        .save(path))
 
 
+def _same(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    """Equal in all ``keys``, where NULL equals NULL."""
+    return reduce(and_, [left[k].eqNullSafe(right[k]) for k in keys])
+
+
+def replace_batches(df: DataFrame, path: str, keys: list[str], at_hand: DataFrame | None = None,
+                    fmt: str = "parquet", **options: str) -> None:
+    """Store ``df`` partitioned by ``keys`` as the new result of the batches ``at_hand``.
+
+    ``at_hand`` has one or more of the ``keys``; by default all stored batches
+    count. Partitions that ``df`` holds are replaced. Stored partitions of batches
+    at hand that have no rows any more are overwritten with none. Other
+    partitions stay as they are.
+    """
+    spark = df.sparkSession
+    hpath, fs = _hadoop_path(spark, path)
+    if not fs.exists(hpath):
+        overwrite_partitions(df, path, keys, fmt, **options)
+        return
+    df = df.persist()
+    try:
+        overwrite_partitions(df, path, keys, fmt, **options)
+        stored = spark.read.format(fmt).schema(df.schema).load(path).select(
+            *keys, F.col("_metadata.file_path").alias("_file")).groupBy(*keys).agg(F.min("_file").alias("_file"))
+        present = df.select(*keys).distinct()
+        gone = stored.join(present, _same(stored, present, keys), "left_anti")
+        if at_hand is not None:
+            gone = gone.join(at_hand, _same(gone, at_hand, at_hand.columns), "left_semi")
+        nothing = spark.createDataFrame([], df.drop(*keys).schema)
+        for row in gone.toLocalIterator():
+            # File paths are given as encoded URIs.
+            file = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(spark.sparkContext._jvm.java.net.URI(row["_file"]))
+            nothing.write.mode("overwrite").format(fmt).options(**options).save(file.getParent().toString())
+    finally:
+        df.unpersist()
+
+
+def declare_table(spark: SparkSession, name: str, path: str, schema: str, partitioned_by: Sequence[str]) -> None:
+    """Make the Parquet files at ``path`` the table ``touchline.<name>``, in place of an earlier run's.
+
+    Only the catalogue's entry is replaced; the earlier files stay.
+    """
+    table = f"{DATABASE}.{name}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {DATABASE}")
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} is not a table of stored results")
+        spark.sql(f"DROP TABLE {table}")
+    hpath, fs = _hadoop_path(spark, path)
+    fs.mkdirs(hpath)
+    location = path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {table} ({schema}) USING parquet PARTITIONED BY ({', '.join(partitioned_by)}) "
+              f"LOCATION '{location}'")
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+
+
 def _versions(spark: SparkSession, table_dir: str) -> list[int]:
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _hadoop_path(spark, table_dir)
     if not fs.exists(hpath):
         return []
     found = []
@@ -88,9 +154,11 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 __all__ = [
+    "declare_table",
     "latest_version_path",
     "overwrite_partitions",
     "read_parquet",
+    "replace_batches",
     "run_dir",
     "state_dir",
     "work_root",
