@@ -159,6 +159,6 @@ def test_first_arrivals_stream_equals_direct(spark, request, scratch_dir, which)
     assert_same(got, FP.STREAM_FIRST_ARRIVALS_SQL, tables_dir)
     from touchline.streaming import feed_stream as S
     from touchline.sources.tables import feed_lines
-    kept = S.first_arrival_lines(feed_lines(spark, tables_dir), got)
+    kept = S.first_arrival_lines(feed_lines(spark, tables_dir), got.select(got.first_file_id.alias("file_id")))
     assert_same(kept, """SELECT l.* FROM feed_lines l WHERE file_id IN (
         SELECT arg_min(file_id, (arrived_at, file_id)) FROM feed_files GROUP BY file_name)""", tables_dir)

@@ -16,6 +16,8 @@ trigger of 20 seconds groups them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,17 +53,18 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("status") == REJECTED)
 
 
-def with_arrival(lines: DataFrame, files: DataFrame, how: str = "inner") -> DataFrame:
+def with_arrival(lines: DataFrame, files: DataFrame, how: str = "inner", carry: Sequence[str] = ()) -> DataFrame:
     """Attach ``arrived_at``, ``path`` and the 20-second ``batch_start`` of each line's file.
 
-    With ``how="left"``, lines whose file has no row stay, with NULLs.
+    With ``how="left"``, lines whose file has no row stay, with NULLs. ``carry``
+    names further columns of ``files`` to attach.
 
     ``files`` has one row per arrival, far fewer than lines; Spark broadcasts
     it when its measured size is under the broadcast threshold and shuffles
     both sides otherwise.
     """
     arrivals = files.select(
-        "file_id", "arrived_at",
+        "file_id", "arrived_at", *carry,
         F.concat("directory", "file_name").alias("path"),
         interval_start("arrived_at", BATCH_SECONDS).alias("batch_start"),
     )

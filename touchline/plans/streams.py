@@ -31,9 +31,9 @@ def run_match_stream(spark: SparkSession, tables_dir: str, out_dir: str | None =
     ``out_dir`` keeps all of them up to date.
     """
     base = state_dir(spark, "match_stream", out_dir)
-    lines = S.table_stream(spark, tables_dir, FEED_LINES, max_files)
-    query = S.start_match_stream(lines, S.arrivals_of_lines(tables_dir, base), base, f"{base}/_checkpoint",
-                                 AVAILABLE_NOW, only=None if out_dir else only)
+    rows = S.feed_stream(spark, tables_dir, max_files)
+    query = S.start_match_stream(rows, S.arrivals_of_lines(base), base, f"{base}/_checkpoint", AVAILABLE_NOW,
+                                 only=None if out_dir else only)
     query.awaitTermination()
     return base
 
@@ -45,12 +45,9 @@ def arrived_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     beside the stored lines makes a later run add only what arrived since.
     """
     base = state_dir(spark, "arrived_lines", out_dir)
-    lines = S.table_stream(spark, tables_dir, FEED_LINES)
-    query = S.start_arrived_lines(lines, S.arrivals_of_lines(tables_dir, base), base, f"{base}/_checkpoint",
-                                  AVAILABLE_NOW)
-    query.awaitTermination()
-    stored = spark.read.schema("file_id BIGINT, path STRING, arrived_at TIMESTAMP_NTZ, line_no INT, value STRING")
-    return stored.parquet(f"{base}/lines").drop("epoch")
+    rows = S.feed_stream(spark, tables_dir)
+    S.start_arrived_lines(rows, S.arrivals_of_lines(base), base, f"{base}/_checkpoint", AVAILABLE_NOW).awaitTermination()
+    return S.lines_table(base).read(spark)
 
 
 FEED_TO_WAREHOUSE_JOB_SQL = "WITH" + CLASSIFIED_CTE + """,
@@ -66,8 +63,8 @@ UNION ALL SELECT 'hosts', city, country, count(*) FROM once GROUP BY city, count
 def feed_to_warehouse_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """All-time goals, tournaments and hosts from the feed, each file taken once although it may be copied again."""
     base = state_dir(spark, "feed_to_warehouse", out_dir)
-    lines = S.table_stream(spark, tables_dir, FEED_LINES)
-    S.start_warehouse_stream(lines, tables_dir, base, f"{base}/_checkpoint", AVAILABLE_NOW).awaitTermination()
+    rows = S.feed_stream(spark, tables_dir)
+    S.start_warehouse_stream(rows, base, f"{base}/_checkpoint", AVAILABLE_NOW).awaitTermination()
     return S.read_warehouse_totals(spark, base)
 
 
@@ -143,7 +140,7 @@ def run_running_totals(spark: SparkSession, matches: DataFrame, job: str, tables
     base = state_dir(spark, job, out_dir)
     query = S.start_running_totals(matches, f"{base}/totals", f"{base}/_checkpoint", AVAILABLE_NOW)
     query.awaitTermination()
-    return S.read_current(spark, f"{base}/totals", "team STRING, goals BIGINT, matches BIGINT")
+    return S.read_current(spark, S.running_totals_table(f"{base}/totals"))
 
 
 def stream_running_team_goals(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -177,5 +174,4 @@ def stream_first_arrivals(spark: SparkSession, tables_dir: str, out_dir: str | N
     files = S.table_stream(spark, tables_dir, FEED_FILES)
     query = S.start_first_arrivals(files, f"{base}/firsts", f"{base}/_checkpoint", AVAILABLE_NOW)
     query.awaitTermination()
-    return S.read_current(spark, f"{base}/firsts", "file_name STRING, first_file_id BIGINT, "
-                                                   "first_arrived_at TIMESTAMP_NTZ, arrivals BIGINT")
+    return S.read_current(spark, S.first_arrivals_table(f"{base}/firsts"))

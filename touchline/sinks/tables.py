@@ -51,6 +51,17 @@ def _hadoop_path(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has finished; Spark then leaves a marker there."""
+    hpath, fs = _hadoop_path(spark, f"{path}/_SUCCESS")
+    return fs.exists(hpath)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _hadoop_path(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet",
                          **options: str) -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds."""
@@ -155,6 +166,8 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 __all__ = [
     "declare_table",
+    "is_complete",
+    "is_folder",
     "latest_version_path",
     "overwrite_partitions",
     "read_parquet",
