@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.csvline import MATCH_COLUMNS, with_match_columns
-from touchline.functions.text import clean_line, interval_start, is_header, micros_between
+from touchline.functions.text import clean_line, interval_start, is_header, micros_between, trim_ws
 from touchline.operators.ordered import max_before, previous_row
 
 HEADER, VALID, REJECTED = "header", "valid", "rejected"
@@ -129,6 +129,23 @@ def first_arrivals(files: DataFrame) -> DataFrame:
                 F.col("_first.arrived_at").alias("first_arrived_at"), "arrivals")
 
 
+def missing_matches(files: DataFrame, messages: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Matches (day and teams) of valid lines in ``files`` or ``messages`` that are not in ``loaded``.
+
+    Adds how often each source had the match, and ``line``, a complete record of it.
+    """
+    key = MATCH_COLUMNS[:3]
+    both = files.withColumn("_topic", F.lit(0)).unionByName(messages.withColumn("_topic", F.lit(1)))
+    neutral = F.upper(F.col("neutral").cast("string"))
+    record = F.struct(*[neutral.alias(c) if c == "neutral" else F.col(c) for c in MATCH_COLUMNS])
+    line = F.to_csv(record, {"dateFormat": "yyyy-MM-dd", "escape": '"', "emptyValue": ""})
+    found = both.where("home_team IS NOT NULL AND away_team IS NOT NULL").groupBy(*key).agg(
+        F.count_if(F.col("_topic") == 0).alias("feed_count"), F.count_if(F.col("_topic") == 1).alias("topic_count"),
+        F.max(line).alias("line"))
+    known = loaded.select("match_date", trim_ws("home_team").alias("home_team"), trim_ws("away_team").alias("away_team"))
+    return found.join(known, key, "left_anti")
+
+
 def positional_periods(valid_with_arrival: DataFrame) -> DataFrame:
     """Per batch: dates of its first and last valid line in file order (arrival, file, line)."""
     order = F.struct("arrived_at", "file_id", "line_no")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.text import trim_ws
-from touchline.operators.ordered import global_rank
+from touchline.operators.ordered import global_rank, max_before
 
 POSITION = ("chunk_id", "line_no")
 
@@ -214,12 +214,12 @@ def head_to_head(current: DataFrame) -> DataFrame:
     )
 
 
-def team_form(m: DataFrame, last: int = 10, block_rows: int = 10_000) -> DataFrame:
-    """Per match and side: the team's results over its last ``last`` dated, scored matches.
+def _sides_in_order(m: DataFrame, reach: int, block_rows: int) -> DataFrame:
+    """Both sides of each dated, scored match in order per team, in blocks for windows that reach ``reach`` rows back.
 
     A team may hold a large share of all matches, so no window spans a whole
     team: rows are numbered in order and cut into blocks, and each block also
-    gets the last rows of the one before, which its first windows reach into.
+    gets the last rows of the one before. Those have another ``own_block``.
     """
     sides = m.where("match_date IS NOT NULL AND home_score IS NOT NULL AND away_score IS NOT NULL").select(
         *POSITION, "match_date", F.inline(F.array(
@@ -229,9 +229,14 @@ def team_form(m: DataFrame, last: int = 10, block_rows: int = 10_000) -> DataFra
                      F.col("home_score").alias("opp")))))
     ranked = global_rank(sides, ["team", "match_date", *POSITION, "away"])
     block = F.floor(F.col("rank") / block_rows)
-    reached = F.pmod("rank", F.lit(block_rows)) > block_rows - last
-    shared = ranked.withColumn("own_block", block).withColumn("block", F.explode(
+    reached = F.pmod("rank", F.lit(block_rows)) >= block_rows - reach
+    return ranked.withColumn("own_block", block).withColumn("block", F.explode(
         F.when(reached, F.array(block, block + 1)).otherwise(F.array(block))))
+
+
+def team_form(m: DataFrame, last: int = 10, block_rows: int = 10_000) -> DataFrame:
+    """Per match and side: the team's results over its last ``last`` dated, scored matches."""
+    shared = _sides_in_order(m, last - 1, block_rows)
     window = Window.partitionBy("block", "team").orderBy("rank").rowsBetween(1 - last, 0)
 
     def total(value: Column) -> Column:
@@ -246,6 +251,43 @@ def team_form(m: DataFrame, last: int = 10, block_rows: int = 10_000) -> DataFra
     ).where("block = own_block").drop("block", "own_block")
 
 
+def upsets(m: DataFrame, last: int = 10, block_rows: int = 10_000) -> DataFrame:
+    """Matches won by the side with the weaker form: (wins - losses) / matches over the ``last`` matches before."""
+    two_teams = m.where(trim_ws("home_team") != trim_ws("away_team"))
+    before = Window.partitionBy("block", "team").orderBy("rank").rowsBetween(-last, -1)
+    form = F.try_divide(F.sum(F.sign(F.col("own") - F.col("opp"))).over(before), F.count(F.lit(1)).over(before))
+    sides = _sides_in_order(two_teams, last, block_rows).select(
+        *POSITION, "match_date", "own", F.struct("team", F.col("own").alias("goals"), form.alias("form")).alias("side"),
+        "block", "own_block").where("block = own_block")
+    games = sides.groupBy(*POSITION, "match_date").agg(F.max_by("side", "own").alias("w"), F.min_by("side", "own").alias("l"))
+    return games.where("w.goals > l.goals AND w.form < l.form").select(
+        *POSITION, "match_date", F.col("w.team").alias("winner"), F.col("l.team").alias("loser"),
+        F.col("w.goals").alias("winner_goals"), F.col("l.goals").alias("loser_goals"),
+        F.col("w.form").alias("winner_form"), F.col("l.form").alias("loser_form"))
+
+
+def unbeaten_runs(m: DataFrame) -> DataFrame:
+    """Each team's longest run of dated, scored matches without a defeat; the earliest of equally long ones.
+
+    A run is named by the rank of the defeat before it, which a distributed
+    running maximum finds, so neither a busy team nor a long run fills one task.
+    """
+    two_teams = m.where(trim_ws("home_team") != trim_ws("away_team"))
+    sides = _sides_in_order(two_teams, 0, 1_000_000_000).select("team", "match_date", "rank", "own", "opp")
+    lost = F.col("own") < F.col("opp")
+    marked = max_before(sides.withColumn("defeat", F.when(lost, F.col("rank"))), ["team"], "rank", "defeat", "earlier")
+    unbeaten = marked.withColumns({"run": F.coalesce("defeat", "earlier", F.lit(0)), "held": ~lost})
+    runs = unbeaten.groupBy("team", "run").agg(
+        F.count_if("held").alias("matches"), F.count_if(F.col("own") > F.col("opp")).alias("wins"),
+        F.min(F.when(F.col("held"), F.col("match_date"))).alias("first_date"),
+        F.max(F.when(F.col("held"), F.col("match_date"))).alias("last_date"),
+        F.max(F.when(F.col("held"), F.col("rank"))).alias("last_held"), F.max("rank").alias("last_rank"))
+    best = F.max_by(F.struct("matches", "wins", "first_date", "last_date", "last_held"), F.struct("matches", -F.col("run")))
+    return runs.groupBy("team").agg(best.alias("r"), F.max("last_rank").alias("last_rank")).select(
+        "team", "r.matches", "r.wins", "r.first_date", "r.last_date",
+        F.coalesce(F.col("r.last_held") == F.col("last_rank"), F.lit(False)).alias("ongoing"))
+
+
 def host_advantage(m: DataFrame) -> DataFrame:
     """Per decade: matches, home wins and their share, at home venues and at neutral ones."""
     won = F.col("home_score") > F.col("away_score")

@@ -22,7 +22,7 @@ from touchline.sinks.tables import (
 from touchline.sources.tables import SCHEMAS, MATCH_RESULTS, match_results
 
 _T = "' ' || chr(9)"
-_CURRENT = f"""
+CURRENT_CTE = f"""
 current AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY chunk_id, line_no ORDER BY loaded_at DESC) AS rn
@@ -45,7 +45,7 @@ def _current(spark: SparkSession, tables_dir: str, columns: Sequence[str]) -> Da
     return H.latest_rows(match_results(spark, tables_dir), columns)
 
 
-ALL_TIME_TOP_SCORERS_SQL = "WITH" + _CURRENT + """,
+ALL_TIME_TOP_SCORERS_SQL = "WITH" + CURRENT_CTE + """,
 totals AS (SELECT team, CAST(coalesce(sum(own), 0) AS BIGINT) AS goals FROM cur_sides GROUP BY team)
 SELECT CAST(row_number() OVER (ORDER BY goals DESC, team) AS INT) AS position, team, goals
 FROM totals ORDER BY goals DESC, team LIMIT 10"""
@@ -58,7 +58,7 @@ def all_time_top_scorers(spark: SparkSession, tables_dir: str, k: int = 10) -> D
     return H.top_k(totals, k, [F.col("goals").desc(), F.col("team").asc()], ["team", "goals"])
 
 
-TOP_HOST_CITIES_SQL = "WITH" + _CURRENT + """,
+TOP_HOST_CITIES_SQL = "WITH" + CURRENT_CTE + """,
 totals AS (SELECT city, country, CAST(count(*) AS BIGINT) AS matches FROM cur WHERE city IS NOT NULL GROUP BY city, country)
 SELECT CAST(row_number() OVER (ORDER BY matches DESC, city, country) AS INT) AS position, city, country, matches
 FROM totals ORDER BY matches DESC, city, country LIMIT 10"""
@@ -71,7 +71,7 @@ def top_host_cities(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFr
     return H.top_k(totals, k, order, ["city", "country", "matches"])
 
 
-TOP_HOST_COUNTRIES_SQL = "WITH" + _CURRENT + """,
+TOP_HOST_COUNTRIES_SQL = "WITH" + CURRENT_CTE + """,
 totals AS (SELECT country, CAST(count(*) AS BIGINT) AS matches FROM cur GROUP BY country)
 SELECT CAST(row_number() OVER (ORDER BY matches DESC, country) AS INT) AS position, country, matches
 FROM totals ORDER BY matches DESC, country LIMIT 10"""
@@ -83,7 +83,7 @@ def top_host_countries(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
     return H.top_k(totals, k, [F.col("matches").desc(), F.col("country").asc()], ["country", "matches"])
 
 
-TOURNAMENT_SHARE_BY_DECADE_SQL = "WITH" + _CURRENT + """,
+TOURNAMENT_SHARE_BY_DECADE_SQL = "WITH" + CURRENT_CTE + """,
 counts AS (
   SELECT CAST(floor(year(match_date) / 10) * 10 AS INT) AS decade, tournament, CAST(count(*) AS BIGINT) AS matches
   FROM cur WHERE match_date IS NOT NULL GROUP BY ALL
@@ -96,7 +96,7 @@ def tournament_share_by_decade(spark: SparkSession, tables_dir: str) -> DataFram
     return H.tournament_share_by_decade(_current(spark, tables_dir, ["match_date", "tournament"]))
 
 
-HOST_COUNTRY_NAMES_SQL = "WITH" + _CURRENT + """,
+HOST_COUNTRY_NAMES_SQL = "WITH" + CURRENT_CTE + """,
 venues AS (
   SELECT city, country, CAST(count(*) AS BIGINT) AS matches, min(match_date) AS first_date, max(match_date) AS last_date
   FROM cur WHERE city IS NOT NULL GROUP BY city, country
@@ -111,7 +111,7 @@ def host_country_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.host_country_names(current).select("city", "country", "matches", "first_date", "last_date")
 
 
-TEAM_GOALS_BY_DECADE_SQL = "WITH" + _CURRENT + """
+TEAM_GOALS_BY_DECADE_SQL = "WITH" + CURRENT_CTE + """
 SELECT team, CAST(floor(year(match_date) / 10) * 10 AS INT) AS decade, CAST(count(*) AS BIGINT) AS matches,
        CAST(coalesce(sum(own), 0) AS BIGINT) AS scored, CAST(coalesce(sum(opp), 0) AS BIGINT) AS conceded
 FROM cur_sides WHERE match_date IS NOT NULL GROUP BY ALL"""
@@ -123,7 +123,7 @@ def team_goals_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.team_goals_by_decade(current).select("team", "decade", "matches", "scored", "conceded")
 
 
-GOALS_PER_MATCH_BY_TOURNAMENT_SQL = "WITH" + _CURRENT + """
+GOALS_PER_MATCH_BY_TOURNAMENT_SQL = "WITH" + CURRENT_CTE + """
 SELECT tournament, CAST(count(*) AS BIGINT) AS matches,
        CAST(count(*) FILTER (WHERE home_score IS NOT NULL AND away_score IS NOT NULL) AS BIGINT) AS scored_matches,
        CAST(coalesce(sum(home_score + away_score), 0) AS BIGINT) AS total_goals,
@@ -138,7 +138,7 @@ def goals_per_match_by_tournament(spark: SparkSession, tables_dir: str) -> DataF
     return H.goals_per_match_by_tournament(current)
 
 
-NEUTRAL_SHARE_BY_DECADE_SQL = "WITH" + _CURRENT + """,
+NEUTRAL_SHARE_BY_DECADE_SQL = "WITH" + CURRENT_CTE + """,
 d AS (
   SELECT CAST(floor(year(match_date) / 10) * 10 AS INT) AS decade, CAST(count(*) AS BIGINT) AS matches,
          CAST(count(*) FILTER (WHERE neutral) AS BIGINT) AS neutral_matches,
@@ -154,7 +154,7 @@ def neutral_share_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.neutral_share_by_decade(_current(spark, tables_dir, ["match_date", "neutral"]))
 
 
-TEAM_RECORDS_SQL = "WITH" + _CURRENT + """
+TEAM_RECORDS_SQL = "WITH" + CURRENT_CTE + """
 SELECT team, CAST(count(*) AS BIGINT) AS played,
        CAST(count(*) FILTER (WHERE own > opp) AS BIGINT) AS wins,
        CAST(count(*) FILTER (WHERE own = opp) AS BIGINT) AS draws,
@@ -169,7 +169,7 @@ def team_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.team_records(current)
 
 
-TOURNAMENT_SPAN_SQL = "WITH" + _CURRENT + """
+TOURNAMENT_SPAN_SQL = "WITH" + CURRENT_CTE + """
 SELECT tournament, CAST(count(*) AS BIGINT) AS matches, min(match_date) AS first_date,
        max(match_date) AS last_date, CAST(count(DISTINCT year(match_date)) AS BIGINT) AS years
 FROM cur GROUP BY tournament"""
@@ -365,7 +365,7 @@ def split_history(spark: SparkSession, tables_dir: str, rows_per_file: int = 100
 
 
 
-HEAD_TO_HEAD_RECORDS_SQL = "WITH" + _CURRENT + """,
+HEAD_TO_HEAD_RECORDS_SQL = "WITH" + CURRENT_CTE + """,
 o AS (
   SELECT CASE WHEN home_team <= away_team THEN home_team ELSE away_team END AS team_a,
          CASE WHEN home_team <= away_team THEN away_team ELSE home_team END AS team_b,
@@ -387,7 +387,7 @@ def head_to_head_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.head_to_head(current)
 
 
-TEAM_FORM_SQL = "WITH" + _CURRENT + """,
+TEAM_FORM_SQL = "WITH" + CURRENT_CTE + """,
 s AS (
   SELECT chunk_id, line_no, 0 AS away, 'home' AS side, home_team AS team, match_date, home_score AS own, away_score AS opp FROM cur
   UNION ALL SELECT chunk_id, line_no, 1, 'away', away_team, match_date, away_score, home_score FROM cur
@@ -405,7 +405,7 @@ def team_form(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.team_form(_current(spark, tables_dir, ["match_date", "home_team", "away_team", "home_score", "away_score"]))
 
 
-HOST_ADVANTAGE_BY_DECADE_SQL = "WITH" + _CURRENT + """,
+HOST_ADVANTAGE_BY_DECADE_SQL = "WITH" + CURRENT_CTE + """,
 c AS (SELECT CAST(year(match_date) // 10 * 10 AS INT) AS decade, neutral, home_score > away_score AS won FROM cur
       WHERE match_date IS NOT NULL AND home_score IS NOT NULL AND away_score IS NOT NULL AND neutral IS NOT NULL),
 n AS (SELECT decade, count(*) FILTER (WHERE NOT neutral) AS hm, count(*) FILTER (WHERE NOT neutral AND won) AS hw,
@@ -419,7 +419,7 @@ def host_advantage_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.host_advantage(_current(spark, tables_dir, ["match_date", "home_score", "away_score", "neutral"]))
 
 
-MATCH_SUMMARY_CUBE_SQL = "WITH" + _CURRENT + """,
+MATCH_SUMMARY_CUBE_SQL = "WITH" + CURRENT_CTE + """,
 c AS (SELECT CAST(year(match_date) AS INT) AS year, tournament, country, home_score AS h, away_score AS a
       FROM cur WHERE match_date IS NOT NULL)
 SELECT year, tournament, country, count(*) AS matches, count(h + a) AS scored_matches,

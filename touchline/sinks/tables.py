@@ -46,6 +46,13 @@ def state_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
     return out_dir.rstrip("/") if out_dir else run_dir(spark, job)
 
 
+def written(df: DataFrame, what: str) -> DataFrame:
+    """Write ``df`` once to a new folder and read it back, which cuts its lineage and tells Spark its size."""
+    path = run_dir(df.sparkSession, what)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -176,4 +183,5 @@ __all__ = [
     "state_dir",
     "work_root",
     "write_next_version",
+    "written",
 ]
