@@ -124,6 +124,47 @@ def test_archives_round_trip(spark, scratch_dir):
     assert got == expected
 
 
+def test_ordinary_archives_are_read(spark, scratch_dir):
+    """Made-up records as other tools write them: without digests, without an HTTP message, a revisit without a length."""
+    def record(kind: str, block: bytes, *fields: str) -> bytes:
+        head = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{kind}>", f"Content-Length: {len(block)}", *fields]
+        return warc._gzip("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
+
+    http = "Content-Type: application/http; msgtype=response"
+    content = record("warcinfo", b"software: none\r\n", "Content-Type: application/warc-fields") + record(
+        "response", b"HTTP/1.1 200 OK\r\n\r\nbody", http) + record("revisit", b"HTTP/1.1 200 OK\r\n\r\n", http) + record(
+        "response", b"HTTP/1.1 200 OK\r\n\r\nbody", http, "WARC-Payload-Digest: md5:0")
+    path = os.path.join(scratch_dir, "a.warc.gz")
+    with open(path, "wb") as fh:
+        fh.write(content)
+    got = [(r.record_type, r.payload_bytes, r.payload_digest, r.payload) for r in warc.read_archives(spark, path).collect()]
+    digest = base64.b32encode(hashlib.sha1(b"body").digest()).decode()
+    assert got[1:] == [("response", 4, digest, b"body"), ("revisit", None, None, None), ("response", 4, "md5:0", b"body")]
+    assert got[0][:2] == ("warcinfo", 16)
+
+
+def test_archives_end_at_their_size(spark, scratch_dir):
+    rng = random.Random(2)
+    pages = [(i, "u", "".join(chr(rng.randrange(32, 1000)) for _ in range(40_000 if i == 5 else 3000))) for i in range(40)]
+    path = os.path.join(scratch_dir, "w")
+    warc.write_archives(spark.createDataFrame(pages, "page_id INT, url STRING, html STRING").coalesce(1), path,
+                        archive_bytes=20_000)
+    sizes = sorted(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path) if f.startswith("part"))
+    assert len(sizes) > 8 and sizes[-2] < 30_000
+    assert {r.record_id: r.payload.decode() for r in warc.read_archives(spark, path).collect()} == {
+        f"urn:page:{i}": text for i, _, text in pages}
+
+
+def test_remembered_words_keep_to_their_limit(monkeypatch):
+    monkeypatch.setattr(packing, "_REMEMBERED_BYTES", 50_000)
+    words = packing._WordIds(tokenizers.tokenizer_file(packing.VOCABULARY))
+    rng = random.Random(3)
+    for _ in range(300):
+        text = " ".join("".join(chr(rng.randrange(0x4E00, 0x9FFF)) for _ in range(rng.choice([3, 2000]))) for _ in range(3))
+        assert words.of_text(text) == words.encode(text)
+        assert words.held <= 50_000 and max(map(len, words), default=0) <= packing._LONGEST_WORD
+
+
 def test_damaged_records_are_refused():
     whole = warc.record_bytes(1, "u", b"payload", None, "2020-01-01T00:00:00Z")
     [data] = warc.members(whole)
@@ -246,6 +287,28 @@ def test_repeated_passages_go(docs, odd_texts):
         bytes(r.kept).decode()
 
 
+def test_string_in_very_many_surroundings(spark):
+    """A made-up menu line in thousands of texts: its anchors are given up, and shards stay small."""
+    rng = random.Random(4)
+    menu = "Home | News | Results | Contact | About us"
+    letters = "abcdefghijklmnopqrstuvwxyz "
+    noise = ["".join(rng.choices(letters, k=rng.randint(70, 160))) for _ in range(400)]
+    texts = [rng.choice(noise) + menu * rng.choice([1, 1, 1, 4]) + "".join(rng.choices(letters, k=90)) for _ in range(1200)]
+    seen, expected = set(), {}
+    for i, text in enumerate(texts):
+        gone = bytearray(len(text))
+        for k in range(len(text) - 99):
+            if text[k:k + 100] in seen:
+                gone[k:k + 100] = b"\1" * 100
+            seen.add(text[k:k + 100])
+        expected[i] = "".join(c for c, g in zip(text, gone) if not g)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING").repartition(4)
+    cut = suffix_dedup.remove_repeats(docs, crowd=60, shard_bytes=20_000)
+    assert {r.doc_id: bytes(r.kept).decode() for r in cut.collect()} == expected
+    source = docs.selectExpr("doc_id", "text", "struct(1 AS none) AS rest")
+    assert suffix_dedup._judged_blocks(source, 8, 60)[1].selectExpr("sum(crowded)").first()[0] < 300
+
+
 def direct_simhash(text: str | None) -> int:
     words = (text or "").encode().lower().split()
     size = min(3, len(words))
@@ -261,7 +324,11 @@ def test_simhash_groups(docs, odd_texts):
     assert kept.where("doc_id IS NOT NULL").count() == len({r.component_id for r in rows if r.doc_id is not None})
 
 
-def test_index_joins_all_near_fingerprints_also_in_split_nodes(spark):
+@pytest.mark.parametrize("fingerprints,copies", [(200, 4), (1 << 30, 10), (1 << 40, 20)])
+def test_index_joins_all_near_fingerprints_also_in_split_nodes(spark, monkeypatch, fingerprints, copies):
+    layout = simhash.key_layout(fingerprints, 3)
+    assert len(layout[0]) == copies
+    monkeypatch.setattr(simhash, "key_layout", lambda *_: layout)
     rng = random.Random(9)
     hub = rng.getrandbits(64)
     codes = {hub ^ sum(1 << rng.randrange(48) for _ in range(rng.randint(0, 4))) for _ in range(150)}

@@ -33,7 +33,10 @@ CAPACITY = 2048
 END_OF_TEXT = 0
 # How many fillings the search may try before it settles for the best packing found.
 SEARCH_STEPS = 6_000
-_WORDS_KEPT = 250_000
+# Bytes of words and ids that a worker remembers, and the longest word worth remembering.
+_REMEMBERED_BYTES = 64 << 20
+_LONGEST_WORD = 64
+_ENTRY_BYTES = 250  # what an entry takes beside its characters and ids
 
 # A packing: how often each filling (lengths, largest first) is used.
 Packing = list[tuple[tuple[int, ...], int]]
@@ -49,15 +52,20 @@ class _WordIds(dict):
     def __init__(self, path: str):
         super().__init__()
         self.encode_text = text_encoder(path).encode_ordinary
+        self.held = 0
 
     def encode(self, text: str) -> bytes:
         return array("I", self.encode_text(text)).tobytes()
 
     def __missing__(self, text: str) -> bytes | None:
-        if len(self) >= _WORDS_KEPT:
-            self.clear()
         edge = text.strip() != text or not text
-        self[text] = found = None if edge else self.encode(" " + text)
+        found = None if edge else self.encode(" " + text)
+        if len(text) <= _LONGEST_WORD:
+            self.held += _ENTRY_BYTES + 4 * len(text) + len(found or b"")
+            if self.held > _REMEMBERED_BYTES:
+                self.clear()
+                self.held = 0
+            self[text] = found
         return found
 
     def of_text(self, text: str) -> bytes:

@@ -9,16 +9,19 @@ patterns. Upper nodes hold the pattern shared by all fingerprints below them;
 two nodes are compared by their patterns, differences add up on the way down,
 and a pair of nodes beyond the limit is dropped with everything below it.
 
-The index is spread over the cluster by its top nodes: with a limit of ``d``
-bits and ``d + 1`` bands, two linked fingerprints agree in at least one band, so
-each fingerprint is filed once per band, rotated so that the band comes first.
-Top nodes with many fingerprints are split into pieces that meet pairwise in
-separate tasks. Each task returns only links that join what is not yet joined.
+The index is spread over the cluster by its top nodes. Of ``b`` blocks of bits,
+two linked fingerprints agree in all but the limit's number. So each fingerprint
+is filed once per choice of that many agreeing blocks, with these blocks moved
+to the front. More blocks make longer keys, and a table with more fingerprints
+gets more of them, so that top nodes stay small. Those that still hold many
+fingerprints are split into pieces that meet pairwise in separate tasks. Each
+task returns only links that join what is not yet joined.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +37,11 @@ MAX_BITS = 3
 HASH_SEED = 42
 # A top node with more fingerprints than this is split into pieces.
 NODE_ROWS = 8192
+# Fingerprints in a top node on average, beyond which keys get longer.
+USUAL_ROWS = 1024
+# Rows of one fingerprint that are not sent to one task, and the most fingerprints treated so.
+HEAVY_ROWS = 1000
+MOST_HEAVY = 1 << 20
 _GATHER_ROWS = 1 << 17
 _PAIRS_AT_ONCE = 1 << 20
 _LEVEL_BITS = 8
@@ -156,10 +164,29 @@ class GrayIndex:
         return joined, self.labels[joined]
 
 
-def _rotated(band: Column, width: int) -> Column:
-    shift = band * width
-    return F.when(band == 0, F.col("fp")).otherwise(
-        F.call_function("shiftleft", "fp", shift).bitwiseOR(F.call_function("shiftrightunsigned", "fp", 64 - shift)))
+def key_layout(fingerprints: int, max_bits: int) -> tuple[list[list[tuple[int, int]]], int]:
+    """Orders of the blocks (first bit, bits) of a fingerprint, and how many leading bits make the key.
+
+    Uses the fewest blocks whose keys leave ``USUAL_ROWS`` or fewer fingerprints to a top node.
+    """
+    for n_blocks in range(max_bits + 1, max_bits + 5):
+        edges = [64 * i // n_blocks for i in range(n_blocks + 1)]
+        blocks = [(a, b - a) for a, b in zip(edges, edges[1:])]
+        fronts = list(combinations(blocks, n_blocks - max_bits))
+        width = min(sum(bits for _, bits in front) for front in fronts)
+        if fingerprints >> width <= USUAL_ROWS:
+            break
+    return [[*front, *(b for b in blocks if b not in front)] for front in fronts], width
+
+
+def _reordered(blocks: list[tuple[int, int]]) -> Column:
+    """The fingerprint ``fp`` with its blocks in another order."""
+    at, code = 0, F.lit(0).cast("long")
+    for first, bits in blocks:
+        block = F.shiftrightunsigned(F.shiftleft("fp", first), 64 - bits)
+        code = code.bitwiseOR(F.shiftleft(block, 64 - at - bits))
+        at += bits
+    return code
 
 
 def near_links(prints: DataFrame, max_bits: int = MAX_BITS, node_rows: int = NODE_ROWS) -> DataFrame:
@@ -167,16 +194,15 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, node_rows: int = NOD
 
     ``prints`` has one row per distinct ``fp`` with the id ``rep`` that stands for it.
     """
-    bands = max_bits + 1
-    width = 64 // bands
-    filed = prints.select("rep", "fp", F.explode(F.array(*map(F.lit, range(bands)))).alias("band"))
-    filed = filed.select("rep", _rotated(F.col("band"), width).alias("code"), "band")
-    top = F.shiftrightunsigned("code", 64 - width).bitwiseOR(F.shiftleft(F.col("band").cast("long"), width))
+    orders, width = key_layout(prints.count(), max_bits)
+    filed = prints.select("rep", F.inline(F.array(*[
+        F.struct(_reordered(order).alias("code"), F.lit(i).cast("long").alias("order")) for i, order in enumerate(orders)])))
+    top = F.shiftrightunsigned("code", 64 - width).bitwiseOR(F.shiftleft("order", width))
     filed = filed.select("rep", "code", top.alias("node"))
-    # The number of top nodes is fixed by the bits of a band (65,536 for each of four bands).
-    heavy = filed.groupBy("node").count().where(F.col("count") > node_rows).select(
-        "node", F.ceil(F.col("count") / node_rows).cast("int").alias("pieces"))
-    split = filed.join(F.broadcast(heavy), "node", "left").withColumn("pieces", F.coalesce("pieces", F.lit(1)))
+    # Stored, so that Spark knows its size when it chooses the join.
+    heavy = stored(filed.groupBy("node").count().where(F.col("count") > node_rows).select(
+        "node", F.ceil(F.col("count") / node_rows).cast("int").alias("pieces")), "heavy-nodes")
+    split = filed.join(heavy, "node", "left").withColumn("pieces", F.coalesce("pieces", F.lit(1)))
     piece = F.pmod(F.xxhash64("rep"), F.col("pieces")).cast("int")
     met = split.withColumn("piece", piece).select(
         "rep", "code", "node", "piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("other"))
@@ -219,11 +245,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     rows, or none. Columns other than doc_id and text are ignored.
     """
     prints = stored(with_fingerprints(docs, shingle_words), "simhash")
-    distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("rep"))
-    linked = connected_components(near_links(distinct.where("rep IS NOT NULL"), max_bits))
-    groups = distinct.join(linked, F.col("rep") == F.col("a"), "left").select(
-        "fp", F.coalesce("b", "rep").alias("component_id"))
-    return prints.join(groups, "fp").select(
+    distinct = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("n")), "fingerprints")
+    linked = connected_components(near_links(distinct.where("rep IS NOT NULL").select("rep", "fp"), max_bits))
+    groups = stored(distinct.join(linked, F.col("rep") == F.col("a"), "left").select(
+        "fp", F.coalesce("b", "rep").alias("component_id"), "n"), "fingerprint-groups")
+    # The copies of a text would all meet in one task. There are at most MOST_HEAVY texts with more copies than this.
+    many = max(HEAVY_ROWS, (distinct.agg(F.sum("n")).first()[0] or 0) // MOST_HEAVY)
+    heavy = F.broadcast(groups.where(F.col("n") > many))
+    found = prints.join(heavy, "fp").unionByName(
+        prints.join(heavy, "fp", "left_anti").join(groups.where(F.col("n") <= many), "fp"))
+    return found.select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 

@@ -12,6 +12,13 @@ would shuffle many times its size. So strings are first brought together:
    equal stretches only the first can hold first occurrences.
 3. Different stretches with a common anchor are sorted by suffix in shards, by
    external induced sorting, which tells which of their windows come earlier.
+   There are as many shards as their text needs, so a shard does not grow with
+   the corpus.
+
+A string that stands in very many different surroundings would bring all of them
+into one shard. Such a crowded anchor is found in step 2, and steps 1 and 2 then
+run again with it as the last choice: windows that hold any other string take
+that as their anchor. What remains at the crowded one are equal stretches.
 
 Documents stay in blocks, stored once; only hashes, the stretches of step 3 and
 one bit per window travel. No group of copies is ever gathered with its texts:
@@ -26,6 +33,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +45,13 @@ WINDOW = 100
 ANCHOR_BYTES = 24
 BLOCK_BYTES = 8 << 20
 _STEP = 1 << 19  # windows handled at once
-_TOP = np.uint64(48)
+# Text of the stretches that one shard sorts, and the distinct stretches that make an anchor crowded.
+SHARD_BYTES = 8 << 20
+CROWD = 20_000
+# An anchor is crowded only if it holds more than this share of all stretches, so there are at most so many.
+MOST_CROWDED = 1 << 20
+_TOP = np.uint64(40)
+_TOP_BITS = np.uint64(24)
 
 _P = 0xD6E8FEB86659FD93
 _INVERSE = pow(_P, -1, 1 << 64)
@@ -45,10 +59,11 @@ _BYTE_CODES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint6
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 # What is known about a stretch after step 2.
-_REPEATED, _ONLY, _SORT = 0, 1, 2
+_REPEATED, _ONLY, _SORT, _CROWDED = 0, 1, 2, 3
 
 _DATA = "data binary, size long"
 _ROWS = f"block long, part int, {_DATA}"
+_KNOWN = f"{_ROWS}, to_sort long, crowded long"
 
 
 def _pack(*arrays: np.ndarray) -> tuple[bytes, int]:
@@ -64,8 +79,22 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(np.append(np.uint64(1), np.full(n - 1, base, np.uint64)))
 
 
-def _anchors(text: np.ndarray) -> np.ndarray:
-    """Place of each window's anchor, for all windows that fit into ``text``."""
+class CrowdedStrings:
+    """Codes of strings that are anchors only where a window has no other."""
+
+    def __init__(self, codes: np.ndarray):
+        self.codes = np.sort(codes.astype(np.uint32))
+        self.hint = np.zeros(1 << 22, bool)
+        self.hint[self.codes & np.uint32(len(self.hint) - 1)] = True
+
+    def find(self, codes: np.ndarray) -> np.ndarray:
+        """Places in ``codes`` that hold a crowded string."""
+        maybe = np.flatnonzero(self.hint[codes & np.uint32(len(self.hint) - 1)])
+        return maybe[np.isin(codes[maybe], self.codes)]
+
+
+def _string_codes(text: np.ndarray) -> np.ndarray:
+    """31-bit hashes of the ``ANCHOR_BYTES`` bytes from each place."""
     h = text.astype(np.uint32) * np.uint32(0x9E3779B1) + np.uint32(77)
     n = 1
     while n < ANCHOR_BYTES:
@@ -75,6 +104,14 @@ def _anchors(text: np.ndarray) -> np.ndarray:
     h ^= h >> np.uint32(16)
     h *= np.uint32(0x7FEB352D)
     h ^= h >> np.uint32(15)
+    return h >> np.uint32(1)
+
+
+def _anchors(text: np.ndarray, crowded: CrowdedStrings | None) -> np.ndarray:
+    """Place of each window's anchor, for all windows that fit into ``text``."""
+    h = _string_codes(text)
+    if crowded is not None:
+        h[crowded.find(h)] |= np.uint32(1 << 31)
     # The place breaks ties, so the first of equal anchors in a window counts.
     key = (h.astype(np.uint64) << np.uint64(32)) | np.arange(len(h), dtype=np.uint64)
     n, places = 1, WINDOW - ANCHOR_BYTES + 1
@@ -85,13 +122,13 @@ def _anchors(text: np.ndarray) -> np.ndarray:
     return (key & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
-def stretches(text: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def stretches(text: np.ndarray, lengths: np.ndarray, crowded: CrowdedStrings | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First window, number of windows and anchor place of each stretch in documents laid end to end."""
     ends = np.cumsum(lengths)
     found = []
     for at in range(0, max(0, len(text) - WINDOW + 1), _STEP):
         part = text[at:at + _STEP + WINDOW - 1]
-        anchor = _anchors(part) + at
+        anchor = _anchors(part, crowded) + at
         window = np.arange(at, at + len(anchor))
         inside = window + WINDOW <= ends[np.searchsorted(ends, window, side="right")]
         window, anchor = window[inside], anchor[inside]
@@ -143,14 +180,14 @@ class Block:
         for k in range(ANCHOR_BYTES):
             anchor = anchor * np.uint64(_P) + _BYTE_CODES[self.text[self.anchors + k]]
         anchor = (anchor ^ (anchor >> np.uint64(31))) * _MIX
-        # The upper 16 bits of the anchor choose the part; the rest tells stretches apart.
-        pair = (anchor >> _TOP << _TOP) | (((anchor * np.uint64(3)) ^ key) * _MIX >> np.uint64(16))
+        # The upper bits of the anchor choose the part; the rest tells stretches apart.
+        pair = (anchor >> _TOP << _TOP) | (((anchor * np.uint64(3)) ^ key) * _MIX >> _TOP_BITS)
         _, self.first, self.of = np.unique(pair, return_index=True, return_inverse=True)
         self.anchor_hash, self.key = anchor[self.first], key[self.first]
 
     def parts(self, n: int) -> np.ndarray:
         """Where each of ``n`` parts of the distinct stretches starts, and the end."""
-        part = ((self.anchor_hash >> _TOP) * np.uint64(n)) >> np.uint64(16)
+        part = ((self.anchor_hash >> _TOP) * np.uint64(n)) >> _TOP_BITS
         return np.searchsorted(part, np.arange(n + 1, dtype=np.uint64))
 
     def doc_of(self, places: np.ndarray) -> np.ndarray:
@@ -162,6 +199,7 @@ _block_schema = pa.schema([("block", pa.int64()), ("ids", pa.list_(pa.int64())),
                            ("size", pa.int64()), ("at", pa.int64()), ("stretches", pa.int64())])
 _BLOCKS = f"block long, ids array<long>, rest binary, {_DATA}, at long, stretches long"
 _row_schema = pa.schema([("block", pa.int64()), ("part", pa.int32()), ("data", pa.binary()), ("size", pa.int64())])
+_known_schema = pa.schema([*_row_schema, ("to_sort", pa.int64()), ("crowded", pa.int64())])
 
 
 def _to_bytes(column: pa.Array) -> bytes:
@@ -172,14 +210,18 @@ def _to_bytes(column: pa.Array) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _make_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _make_blocks(crowded: Broadcast | None):
+    return lambda batches: _blocks_of(batches, crowded and crowded.value)
+
+
+def _blocks_of(batches: Iterator[pa.RecordBatch], crowded: CrowdedStrings | None) -> Iterator[pa.RecordBatch]:
     number = TaskContext.get().partitionId() << 32
 
     def packed(docs: list[tuple]) -> pa.RecordBatch:
         docs.sort(key=lambda d: (d[0] is None, d[0] or 0))
         lengths = np.array([len(d[1]) for d in docs], "<i8")
         text = np.frombuffer(b"".join(d[1] for d in docs), np.uint8)
-        start, windows, anchor = stretches(text, lengths)
+        start, windows, anchor = stretches(text, lengths, crowded)
         gap = np.diff(start, prepend=0) - np.append(0, windows[:-1]) if len(start) else start
         data, size = _pack(lengths, text, gap.astype("<i4"), windows.astype("<i4"), (anchor - start).astype("<i4"))
         return pa.RecordBatch.from_pylist([{
@@ -224,38 +266,56 @@ def _send_hashes(n_parts: int):
     return run
 
 
-def _judge_hashes(table: pa.Table) -> pa.Table:
+def _judge_hashes(crowd: int):
     """Step 2, receiver: what is known about each stretch of one part, by block."""
-    rows = table.sort_by("block").to_pylist()
-    columns = []
-    for row in rows:
-        raw = np.frombuffer(_unpack(row["data"], row["size"]), np.uint8).reshape(20, -1)
-        wide = np.zeros((3, raw.shape[1], 8), np.uint8)
-        wide[0, :, 2:], wide[1, :, 2:], wide[2] = raw[:6].T, raw[6:12].T, raw[12:].T
-        columns.append(wide.view("<u8")[:, :, 0])
-    sizes = [c.shape[1] for c in columns]
-    anchor, key, ids = np.concatenate(columns, axis=1)
-    # Rows are sorted by block already, which settles the order of equal ids.
-    order = np.lexsort((ids.view("<i8"), key, anchor))
-    anchor, key = anchor[order], key[order]
-    new_anchor = np.append(True, anchor[1:] != anchor[:-1])
-    new_key = new_anchor | np.append(True, key[1:] != key[:-1])
-    group = np.cumsum(new_anchor) - 1
-    several = np.bincount(group, new_key)[group] > 1
-    known = np.empty(len(order), np.uint8)
-    known[order] = np.where(new_key, np.where(several, _SORT, _ONLY), _REPEATED)
-    out, at = [], 0
-    for row, n in zip(rows, sizes, strict=True):
-        data, size = _pack(known[at:at + n])
-        out.append({"block": row["block"], "part": row["part"], "data": data, "size": size})
-        at += n
-    return pa.Table.from_pylist(out, schema=_row_schema)
+    def run(table: pa.Table) -> pa.Table:
+        rows = table.sort_by("block").to_pylist()
+        columns = []
+        for row in rows:
+            raw = np.frombuffer(_unpack(row["data"], row["size"]), np.uint8).reshape(20, -1)
+            wide = np.zeros((3, raw.shape[1], 8), np.uint8)
+            wide[0, :, 2:], wide[1, :, 2:], wide[2] = raw[:6].T, raw[6:12].T, raw[12:].T
+            columns.append(wide.view("<u8")[:, :, 0])
+        sizes = [c.shape[1] for c in columns]
+        anchor, key, ids = np.concatenate(columns, axis=1)
+        # Rows are sorted by block already, which settles the order of equal ids.
+        order = np.lexsort((ids.view("<i8"), key, anchor))
+        anchor, key = anchor[order], key[order]
+        new_anchor = np.append(True, anchor[1:] != anchor[:-1])
+        new_key = new_anchor | np.append(True, key[1:] != key[:-1])
+        group = np.cumsum(new_anchor) - 1
+        different = np.bincount(group, new_key)[group]
+        known = np.empty(len(order), np.uint8)
+        known[order] = np.where(new_key, np.where(different > crowd, _CROWDED, np.where(different > 1, _SORT, _ONLY)),
+                                _REPEATED)
+        out, at = [], 0
+        for row, n in zip(rows, sizes, strict=True):
+            mine = known[at:at + n]
+            data, size = _pack(mine)
+            out.append({"block": row["block"], "part": row["part"], "data": data, "size": size,
+                        "to_sort": int((mine >= _SORT).sum()), "crowded": int((mine == _CROWDED).sum())})
+            at += n
+        return pa.Table.from_pylist(out, schema=_known_schema)
+
+    return run
 
 
 def _joined(table: pa.Table) -> bytes:
     return b"".join(_unpack(r["data"], r["size"]) for r in table.sort_by("part").to_pylist())
 
 
+def _crowded_codes(blocks: pa.Table, known: pa.Table) -> pa.Table:
+    """Codes of the crowded anchors of one block."""
+    code = np.frombuffer(_joined(known), np.uint8)
+    if not (code == _CROWDED).any():
+        return pa.table({"code": pa.array([], pa.int64())})
+    block = Block(blocks.to_pylist()[0])
+    block.distinct()
+    anchors = block.anchors[block.first[code == _CROWDED]]
+    text = take_runs(block.text, anchors, np.full(len(anchors), ANCHOR_BYTES), np.arange(len(anchors)))
+    return pa.table({"code": pa.array(np.unique(_string_codes(text)[::ANCHOR_BYTES]).astype(np.int64))})
+
+
 def _send_stretches(n_parts: int):
     """Step 3, sender: texts of the stretches that have to be sorted."""
     def run(blocks: pa.Table, known: pa.Table) -> pa.Table:
@@ -267,7 +327,7 @@ def _send_stretches(n_parts: int):
             ids = np.array([np.iinfo(np.int64).max if i is None else i for i in block.ids], "<i8")
             cuts = block.parts(n_parts)
             for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                chosen = block.first[a:b][code[a:b] == _SORT]
+                chosen = block.first[a:b][code[a:b] >= _SORT]
                 if len(chosen):
                     start, size = block.starts[chosen], block.sizes[chosen]
                     text = take_runs(block.text, start, size, np.arange(len(chosen)))
@@ -318,7 +378,7 @@ def _covered(block: Block, code: np.ndarray, earlier: np.ndarray) -> np.ndarray:
     np.add.at(flags, block.starts[gone], 1)
     np.add.at(flags, (block.starts + block.windows)[gone], -1)
     flags = (np.cumsum(flags[:-1], dtype=np.int32) > 0)
-    chosen = block.first[code == _SORT]
+    chosen = block.first[code >= _SORT]
     n = block.windows[chosen]
     place = np.repeat(block.starts[chosen] - (np.cumsum(n) - n), n) + np.arange(n.sum())
     flags[place] = earlier
@@ -365,7 +425,28 @@ def _cut_documents(whole_characters: bool):
     return run
 
 
-def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
+def _judged_blocks(source: DataFrame, n_parts: int, crowd: int) -> tuple[DataFrame, DataFrame]:
+    """Steps 1 and 2, repeated while they find further crowded anchors: the blocks and what is known of their stretches."""
+    context = source.sparkSession.sparkContext
+    codes, crowded = np.empty(0, np.int64), None
+    while True:
+        blocks = stored_by(source.mapInArrow(_make_blocks(crowded), _BLOCKS), "text_blocks", "block")
+        total = blocks.agg(F.sum("stretches")).first()[0] or 0
+        hashes = blocks.drop("rest").mapInArrow(_send_hashes(n_parts), _ROWS)
+        judge = _judge_hashes(max(crowd, total // MOST_CROWDED))
+        known = stored(hashes.groupBy("part").applyInArrow(judge, _KNOWN), "known-stretches")
+        if known.where("crowded > 0").isEmpty():
+            return blocks, known
+        found = blocks.drop("rest").groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
+            _crowded_codes, "code long").distinct().toPandas()["code"].to_numpy()
+        if np.isin(found, codes).all():
+            return blocks, known
+        codes = np.union1d(codes, found)
+        crowded = context.broadcast(CrowdedStrings(codes))
+
+
+def remove_repeats(docs: DataFrame, whole_characters: bool = False, crowd: int = CROWD,
+                   shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Per row of ``docs`` (integer doc_id, text): ``kept`` bytes, ``n_bytes`` before, and removed spans.
 
     Spans are the arrays ``starts`` and ``ends`` of byte positions in the UTF-8
@@ -373,15 +454,20 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame
     so that what is kept is a valid text. NULL is an empty text. Rows without an
     id come last in the order of documents; rows that share an id follow each
     other in a fixed order. All other columns come back in the struct ``rest``.
+
+    An anchor with more than ``crowd`` distinct stretches is crowded; a shard
+    sorts about ``shard_bytes`` of text.
     """
     n_parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")] or [F.lit(None).cast("int").alias("none")]
     source = docs.select(F.col("doc_id").cast("long"), "text", F.struct(*others).alias("rest"))
-    blocks = stored_by(source.mapInArrow(_make_blocks, _BLOCKS), "text_blocks", "block")
-    hashes = blocks.drop("rest").mapInArrow(_send_hashes(n_parts), _ROWS)
-    known = stored(hashes.groupBy("part").applyInArrow(_judge_hashes, _ROWS), "known-stretches")
+    blocks, known = _judged_blocks(source, n_parts, crowd)
+    # A stretch has about half as many bytes again as a window.
+    text_bytes = (known.agg(F.sum("to_sort")).first()[0] or 0) * WINDOW * 3 // 2
+    n_shards = n_parts * (1 + text_bytes // n_parts // shard_bytes)
+    known = known.select("block", "part", "data", "size")
     chosen = blocks.drop("rest").groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
-        _send_stretches(n_parts), _ROWS)
+        _send_stretches(n_shards), _ROWS)
     earlier = chosen.groupBy("part").applyInArrow(_sort_stretches, _ROWS)
     both = known.withColumn("kind", F.lit(0)).unionByName(earlier.withColumn("kind", F.lit(1)))
     rest = source.schema["rest"].dataType.simpleString()

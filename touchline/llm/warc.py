@@ -6,13 +6,15 @@ smallest id is a ``response``, the others are ``revisit`` records that name it
 and carry only the HTTP head.
 
 Archives are written with Spark's text sink, which works on any file system a
-session can reach. The sink puts a separator after every row. A gzip member
-ends with the high byte of its size, which is zero below 16 MiB, so rows leave
-that last zero byte out and the separator supplies it. Larger records are
-followed by an empty gzip member, which ends in zero as well.
+session can reach. Each row becomes one archive of about ``ARCHIVE_BYTES``. The
+sink puts a separator after every row. A gzip member ends with the high byte of
+its size, which is zero below 16 MiB, so rows leave that last zero byte out and
+the separator supplies it. Larger records are followed by an empty gzip member,
+which ends in zero as well.
 
 Reader: walks each archive member by member, decompresses step by step, frames
-the block by ``Content-Length`` and verifies block and payload digests.
+the block by ``Content-Length`` and verifies the SHA-1 digests that a record
+has. It takes records of every type, also those that hold no HTTP message.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from pyspark.sql import functions as F
 
 from touchline.sinks.tables import work_root
 
-RECORDS_PER_ARCHIVE = 5000
+ARCHIVE_BYTES = 32 << 20
 _READ_STEP = 1 << 16
 _BATCH_BYTES = 4 << 20
 _GZIP = 31  # window bits that select the gzip container
@@ -71,13 +73,13 @@ def record_bytes(page_id: int | None, url: str | None, payload: bytes, first_id:
     return member if member.endswith(b"\0") else member + _gzip(b"")
 
 
-def _groups(items: Iterator, size_of) -> Iterator[list]:
-    """Lists of consecutive items of about ``_BATCH_BYTES`` together."""
+def _groups(items: Iterator, size_of, limit: int = _BATCH_BYTES) -> Iterator[list]:
+    """Lists of consecutive items of about ``limit`` bytes together."""
     group, size = [], 0
     for item in items:
         group.append(item)
         size += size_of(item)
-        if size >= _BATCH_BYTES:
+        if size >= limit:
             yield group
             group, size = [], 0
     if group:
@@ -86,9 +88,11 @@ def _groups(items: Iterator, size_of) -> Iterator[list]:
 
 def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url",
                    payload_col: str = "html", revisit_from: int = 0, date: str | None = None,
-                   records_per_archive: int = RECORDS_PER_ARCHIVE) -> None:
+                   archive_bytes: int = ARCHIVE_BYTES) -> None:
     """Write one record per row of ``pages`` below ``path``, which must not exist yet.
 
+    An archive ends once it has ``archive_bytes``, so only a single larger page makes a larger one.
+
     A NULL payload is stored as an empty one. Payloads below ``revisit_from``
     bytes are always stored in full. Rows that repeat the smallest id are all
     responses; a row without an id is a revisit if a row with an id has its payload.
@@ -103,13 +107,13 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
         "id", "url", "payload", F.when(~F.col("id").eqNullSafe(F.col("first_id")), F.col("first_id")).alias("first_id"))
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        written = (record_bytes(*(v.as_py() for v in row), when)[:-1]
+        written = (record_bytes(*(v.as_py() for v in row), when)
                    for batch in batches for row in zip(*(batch.column(i) for i in range(4)), strict=True))
-        for group in _groups(written, len):
-            yield pa.RecordBatch.from_pydict({"value": pa.array(group, pa.binary())})
+        for group in _groups(written, len, archive_bytes):
+            yield pa.RecordBatch.from_pydict({"value": pa.array([b"".join(group)[:-1]], pa.binary())})
 
     (marked.mapInArrow(records, "value binary").select(F.col("value").cast("string"))
-     .write.option("lineSep", "\0").option("maxRecordsPerFile", records_per_archive).text(path))
+     .write.option("lineSep", "\0").option("maxRecordsPerFile", 1).text(path))
 
 
 def members(content: bytes) -> Iterator[bytes]:
@@ -134,12 +138,17 @@ def _fields(head: bytes) -> dict[str, str]:
 
 
 def _check(expected: str | None, data: bytes, what: str) -> None:
-    if expected and expected.removeprefix("sha1:") != _digest(data):
+    if expected and expected.startswith("sha1:") and expected != f"sha1:{_digest(data)}":
         raise ValueError(f"the {what} digest does not match")
 
 
 def parse_record(data: bytes) -> dict:
-    """Columns of one record; raises ValueError if its framing or a digest does not hold."""
+    """Columns of one record; raises ValueError if its framing or a SHA-1 digest does not hold.
+
+    The payload is the HTTP body, or the whole block where the record holds no
+    HTTP message. Without a digest in the record, ``payload_digest`` is worked
+    out from the payload; it is NULL for a revisit without one.
+    """
     head, found, rest = data.partition(b"\r\n\r\n")
     if not found or not head.startswith(b"WARC/"):
         raise ValueError("no WARC head")
@@ -149,15 +158,21 @@ def parse_record(data: bytes) -> dict:
         raise ValueError("the block does not have its stated length")
     block = rest[:length]
     _check(fields.get("warc-block-digest"), block, "block")
-    http_head, _, payload = block.partition(b"\r\n\r\n")
+    is_http = fields.get("content-type", "").startswith("application/http")
+    http_head, _, payload = block.partition(b"\r\n\r\n") if is_http else (b"", b"", block)
     revisit = fields["warc-type"] == "revisit"
-    if not revisit:
-        _check(fields.get("warc-payload-digest"), payload, "payload")
+    digest = fields.get("warc-payload-digest")
+    if revisit:
+        size = _fields(http_head).get("content-length", "")
+        size = int(size) if size.isdecimal() else None
+    else:
+        size = len(payload)
+        _check(digest, payload, "payload")
+        digest = digest or _digest(payload)
     return {"record_id": fields["warc-record-id"].strip("<>"), "record_type": fields["warc-type"],
             "target_uri": fields.get("warc-target-uri"),
             "refers_to": fields["warc-refers-to"].strip("<>") if "warc-refers-to" in fields else None,
-            "payload_digest": fields["warc-payload-digest"].removeprefix("sha1:"),
-            "payload_bytes": int(_fields(http_head)["content-length"]) if revisit else len(payload),
+            "payload_digest": digest and digest.removeprefix("sha1:"), "payload_bytes": size,
             "payload": None if revisit else payload}
 
 
