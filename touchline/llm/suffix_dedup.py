@@ -17,8 +17,9 @@ would shuffle many times its size. So strings are first brought together:
 
 A string that stands in very many different surroundings would bring all of them
 into one shard. Such a crowded anchor is found in step 2, and steps 1 and 2 then
-run again with it as the last choice: windows that hold any other string take
-that as their anchor. What remains at the crowded one are equal stretches.
+run again with it, and other frequent strings around it, as the last choice:
+windows that hold any other string take that as their anchor. What remains at the
+crowded ones are equal stretches.
 
 Documents stay in blocks, stored once; only hashes, the stretches of step 3 and
 one bit per window travel. No group of copies is ever gathered with its texts:
@@ -48,7 +49,7 @@ _STEP = 1 << 19  # windows handled at once
 # Text of the stretches that one shard sorts, and the distinct stretches that make an anchor crowded.
 SHARD_BYTES = 8 << 20
 CROWD = 20_000
-# An anchor is crowded only if it holds more than this share of all stretches, so there are at most so many.
+# At most so many strings are given up as anchors, the most frequent ones first.
 MOST_CROWDED = 1 << 20
 _TOP = np.uint64(40)
 _TOP_BITS = np.uint64(24)
@@ -304,16 +305,20 @@ def _joined(table: pa.Table) -> bytes:
     return b"".join(_unpack(r["data"], r["size"]) for r in table.sort_by("part").to_pylist())
 
 
-def _crowded_codes(blocks: pa.Table, known: pa.Table) -> pa.Table:
-    """Codes of the crowded anchors of one block."""
+def _crowded_strings(blocks: pa.Table, known: pa.Table) -> pa.Table:
+    """How often each string stands in the stretches of one block that have a crowded anchor."""
     code = np.frombuffer(_joined(known), np.uint8)
     if not (code == _CROWDED).any():
-        return pa.table({"code": pa.array([], pa.int64())})
+        return pa.table({"code": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
     block = Block(blocks.to_pylist()[0])
     block.distinct()
-    anchors = block.anchors[block.first[code == _CROWDED]]
-    text = take_runs(block.text, anchors, np.full(len(anchors), ANCHOR_BYTES), np.arange(len(anchors)))
-    return pa.table({"code": pa.array(np.unique(_string_codes(text)[::ANCHOR_BYTES]).astype(np.int64))})
+    chosen = block.first[code == _CROWDED]
+    sizes = block.sizes[chosen]
+    strings = _string_codes(take_runs(block.text, block.starts, block.sizes, chosen))
+    # The last places of a stretch begin strings that reach into the next one.
+    inside = np.arange(len(strings)) <= np.repeat(np.cumsum(sizes) - ANCHOR_BYTES, sizes)[:len(strings)]
+    found, n = np.unique(strings[inside], return_counts=True)
+    return pa.table({"code": pa.array(found.astype(np.int64)), "n": pa.array(n.astype(np.int64))})
 
 
 def _send_stretches(n_parts: int):
@@ -426,23 +431,24 @@ def _cut_documents(whole_characters: bool):
 
 
 def _judged_blocks(source: DataFrame, n_parts: int, crowd: int) -> tuple[DataFrame, DataFrame]:
-    """Steps 1 and 2, repeated while they find further crowded anchors: the blocks and what is known of their stretches."""
-    context = source.sparkSession.sparkContext
+    """Steps 1 and 2, repeated while there are further crowded strings: the blocks and what is known of their stretches."""
     codes, crowded = np.empty(0, np.int64), None
     while True:
         blocks = stored_by(source.mapInArrow(_make_blocks(crowded), _BLOCKS), "text_blocks", "block")
-        total = blocks.agg(F.sum("stretches")).first()[0] or 0
+        limit = max(crowd, (blocks.agg(F.sum("stretches")).first()[0] or 0) // MOST_CROWDED)
         hashes = blocks.drop("rest").mapInArrow(_send_hashes(n_parts), _ROWS)
-        judge = _judge_hashes(max(crowd, total // MOST_CROWDED))
-        known = stored(hashes.groupBy("part").applyInArrow(judge, _KNOWN), "known-stretches")
+        known = stored(hashes.groupBy("part").applyInArrow(_judge_hashes(limit), _KNOWN), "known-stretches")
         if known.where("crowded > 0").isEmpty():
             return blocks, known
-        found = blocks.drop("rest").groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
-            _crowded_codes, "code long").distinct().toPandas()["code"].to_numpy()
-        if np.isin(found, codes).all():
+        strings = blocks.drop("rest").groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
+            _crowded_strings, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+        # All frequent strings around a crowded anchor, not it alone: the next choice would be one of them.
+        found = strings.where(F.col("n") > limit).orderBy(F.desc("n"), "code").limit(MOST_CROWDED).toPandas()["code"]
+        new = np.setdiff1d(found.to_numpy(), codes)[:MOST_CROWDED - len(codes)]
+        if not len(new):
             return blocks, known
-        codes = np.union1d(codes, found)
-        crowded = context.broadcast(CrowdedStrings(codes))
+        codes = np.union1d(codes, new)
+        crowded = source.sparkSession.sparkContext.broadcast(CrowdedStrings(codes))
 
 
 def remove_repeats(docs: DataFrame, whole_characters: bool = False, crowd: int = CROWD,
