@@ -17,10 +17,11 @@ import numpy as np
 import pytest
 import tiktoken
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from touchline.llm import (
-    bpe, chat, language_id, merkle, packing, quality_classifier, quality_rules, simhash, suffix_dedup, tokenizers, warc)
+    bpe, chat, hashed_ngrams, language_id, merkle, packing, quality_classifier, quality_rules, simhash, suffix_dedup, tokenizers, warc)
 from touchline.llm.induced_sort import repeats
 
 DOCS = "doc_id BIGINT, text STRING, lang STRING, kept STRING, fp BIGINT, score DOUBLE, rest STRING"
@@ -243,11 +244,26 @@ def test_fingerprints_of_edited_texts(docs, odd_texts):
 
 
 def test_differing_branches_locate_an_edit(spark):
-    old = "One. Two.\nThree.\n\nFour.\nFive.\n"
-    df = spark.createDataFrame([(old, old.replace("Five", "Six"))], "a STRING, b STRING")
-    df = df.select(merkle.fingerprint(df.a).alias("a"), merkle.fingerprint(df.b).alias("b"))
-    found = df.select(merkle.differing_paragraphs(df.a, df.b), merkle.differing_paragraphs(df.a, df.a)).first()
-    assert len(found[0]) == 1 and found[0][0].section == 1 and found[1] == []
+    old = "One. Two.\nThree.\n\nFour.\nFive.\nSix.\n"
+    edits = {"same": old, "changed": old.replace("Five", "5"), "inserted": old.replace("Four", "New.\nFour"),
+             "section": "Zero.\n\n" + old.replace("One", "\nOne", 1)}
+    df = spark.createDataFrame([(k, old, v) for k, v in edits.items()], "k STRING, a STRING, b STRING").select(
+        "k", merkle.fingerprint(F.col("a")).alias("a"), merkle.fingerprint(F.col("b")).alias("b"))
+    found = {r.k: ([tuple(x) for x in r.removed], [tuple(x) for x in r.added]) for r in df.select(
+        "k", merkle.lost_paragraphs(df.a, df.b).alias("removed"), merkle.lost_paragraphs(df.b, df.a).alias("added")).collect()}
+    assert found["same"] == ([], [])
+    # A section's first line is the blank one before it.
+    assert found["changed"] == ([(1, 2)], [(1, 2)])
+    assert found["inserted"] == ([], [(1, 1)])
+    assert found["section"][0] == [] and (0, 0) in found["section"][1]
+
+
+def test_characters_of_any_length_have_one_number_each():
+    text = "aé€😀b ".encode()
+    data, owner = hashed_ngrams.joined([text, text[:2]])
+    chars, of = hashed_ngrams.characters(data, owner)
+    assert chars.tolist() == [int.from_bytes(c.encode()) for c in " aé€😀b  "] + [32, 97, 0xC3, 32]
+    assert of.tolist() == [0] * 8 + [1] * 4
 
 
 def test_repeats_equal_a_direct_search():

@@ -46,8 +46,9 @@ def _lowered(column: pa.Array) -> list[bytes]:
 
 def _features(pieces: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     data, owner = ng.joined(pieces)
+    chars, of = ng.characters(data, owner)
     for n in NGRAM_SIZES:
-        yield ng.char_ngrams(data, owner, n)
+        yield ng.char_ngrams(chars, of, n)
 
 
 def _counts(text: bytes) -> np.ndarray:

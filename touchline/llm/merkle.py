@@ -58,25 +58,32 @@ def likeness(a: Column, b: Column) -> Column:
         2.0 * shared / (F.size(_passages(a)) + F.size(_passages(b))))
 
 
-def differing_paragraphs(a: Column, b: Column) -> Column:
-    """Where two fingerprints differ: section and paragraph numbers, from 0.
+def lost_paragraphs(a: Column, b: Column) -> Column:
+    """Section and paragraph numbers, from 0, of the paragraphs in fingerprint ``a`` that ``b`` lacks.
 
-    Sections with equal branches are skipped whole.
+    Branches are matched by their hashes, wherever they stand, so an inserted
+    paragraph does not make those after it differ. Sections that ``b`` has as well
+    are skipped whole. What only moved or is repeated is not lost.
     """
-    def sections(fp: Column) -> Column:
-        return F.split(F.substring(fp, _ROOT_LENGTH + 2, 2**31 - 1), ";")
+    def branches(fp: Column, marks: str) -> Column:
+        return F.split(F.substring(fp, _ROOT_LENGTH + 2, 2**31 - 1), marks)
 
-    def pairs(x: Column, y: Column) -> Column:
-        return F.arrays_zip(x.alias("x"), y.alias("y"))
+    def without(marks: str) -> Column:
+        return F.array_except(branches(a, marks), branches(b, marks))
 
-    def numbered(s: Column, i: Column) -> Column:
-        paragraphs = pairs(F.split(s["x"], ","), F.split(s["y"], ","))
-        found = F.transform(paragraphs, lambda p, j: F.when(~p["x"].eqNullSafe(p["y"]), F.struct(
-            i.alias("section"), j.alias("paragraph"))))
-        return F.when(~s["x"].eqNullSafe(s["y"]), F.filter(found, lambda x: x.isNotNull())).otherwise(
-            F.array().cast("array<struct<section:int,paragraph:int>>"))
+    place = "struct<section:int,paragraph:int>"
 
-    return F.flatten(F.transform(pairs(sections(a), sections(b)), numbered))
+    def lost(gone: Column) -> Column:
+        def paragraphs(s: Column, i: Column) -> Column:
+            found = F.transform(F.split(s, ","), lambda p, j: F.when(
+                F.array_contains(gone["paragraphs"], p), F.struct(i.alias("section"), j.alias("paragraph"))))
+            return F.when(F.array_contains(gone["sections"], s), F.filter(found, lambda x: x.isNotNull())).otherwise(
+                F.array().cast(f"array<{place}>"))
+        return F.flatten(F.transform(branches(a, ";"), paragraphs))
+
+    # Bound to a variable, so that the differences are worked out once.
+    both = F.struct(without(";").alias("sections"), without("[;,]").alias("paragraphs"))
+    return F.get(F.transform(F.array(both), lost), F.lit(0))
 
 
 def _slice(bounds: list[int]) -> Column:
@@ -119,7 +126,10 @@ def with_next_document(docs: DataFrame) -> DataFrame:
 
 
 def edited_fingerprints(docs: DataFrame) -> DataFrame:
-    """Fingerprint each text, and the text with its second half replaced by the start of the next one."""
+    """Fingerprint each text, and the text with its second half replaced by the start of the next one.
+
+    ``removed`` and ``added`` locate the edit: paragraphs of the text that are not in the edited one, and the reverse.
+    """
     text = F.coalesce("text", F.lit(""))
     joined = with_next_document(id_and_text(docs)).select(
         "doc_id", text.alias("text"), "next_text", F.length(text).cast("long").alias("n_chars"))
@@ -130,10 +140,11 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
         "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         fingerprint(F.col("text")).alias("fingerprint"), fingerprint(F.col("edited")).alias("edited_fingerprint"),
         fingerprint(F.col("next_text")).alias("next_fingerprint"))
-    own = F.col("fingerprint")
+    own, edited = F.col("fingerprint"), F.col("edited_fingerprint")
     return prints.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-                         likeness(own, F.col("edited_fingerprint")).alias("near_edited"),
-                         likeness(own, F.col("next_fingerprint")).alias("near_next"))
+                         likeness(own, edited).alias("near_edited"),
+                         likeness(own, F.col("next_fingerprint")).alias("near_next"),
+                         lost_paragraphs(own, edited).alias("removed"), lost_paragraphs(edited, own).alias("added"))
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Text quality classifier on supervised subword embeddings.
 
-Every hashed word and character n-gram has a learned vector. A document is the
-average of the vectors of all its words and n-grams, and a softmax layer turns
-the average into class probabilities. Vectors and layer are trained together
+Every hashed word, pair of words and character n-gram has a learned vector. A
+document is the average of the vectors of all of them in it, and a softmax layer
+turns the average into class probabilities. Vectors and layer are trained together
 by stochastic gradient descent.
 
 The model is fitted on a bounded sample of labelled documents
@@ -39,9 +39,10 @@ class QualityModel:
 
 def _features(pieces: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     data, owner = ng.joined(pieces)
-    yield ng.words(data, owner)
+    yield from ng.words(data, owner)
+    chars, of = ng.characters(data, owner)
     for n in NGRAM_SIZES:
-        yield ng.char_ngrams(data, owner, n)
+        yield ng.char_ngrams(chars, of, n)
 
 
 def _sample_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
