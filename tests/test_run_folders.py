@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import time
 
@@ -10,7 +11,7 @@ import pytest
 
 from touchline.functions.csvline import record_fields
 from touchline.plans import exports, feed, history, streams, warehouse
-from touchline.sinks.tables import replace_batches
+from touchline.sinks.tables import SLICES, replace_batches
 
 
 @pytest.fixture()
@@ -142,3 +143,26 @@ def test_padded_bad_lines_fail_fast(spark):
     found = [r[0] for r in df.select(record_fields(df.value, 9)).collect()]
     assert found == [None, None, ["z"] * 9]
     assert time.monotonic() - start < 20
+
+
+MANY = "SELECT t.* REPLACE ({key} + copy * 1000000 AS {key}) FROM t, range(4) r(copy)"
+
+
+def test_cells_of_many_loads_share_folders(spark, tables):
+    folder, put = tables
+    out = os.path.join(folder, "out")
+    put("match_results", MANY.format(key="chunk_id"))
+    first = {tuple(r) for r in warehouse.goal_cells(spark, folder, out_dir=out).collect()}
+    stored = spark.read.parquet(out)
+    rows = stored.count()
+    assert stored.select("load").distinct().count() > SLICES >= len(glob.glob(f"{out}/*=*"))
+    # One load comes again without goals: its cells go, those of all other loads stay.
+    gone = stored.select("chunk_id", "loaded_at", "load").first()
+    put("match_results", f"SELECT * REPLACE (0 AS home_score, 0 AS away_score, {gone.chunk_id} AS chunk_id, "
+                         f"TIMESTAMP '{gone.loaded_at}' AS loaded_at) FROM t LIMIT 100")
+    own = stored.where(stored.load == gone.load).count()
+    warehouse.goal_cells(spark, folder, out_dir=out)
+    left = spark.read.parquet(out)
+    assert left.where(left.load == gone.load).isEmpty() and left.count() == rows - own
+    put("match_results", MANY.format(key="chunk_id"))
+    assert {tuple(r) for r in warehouse.goal_cells(spark, folder, out_dir=out).collect()} == first

@@ -16,7 +16,7 @@ from touchline.operators.history import top_k
 from touchline.operators.loads import LOAD_KEYS, goal_leaderboard
 from touchline.sinks.exports import load_folder
 from touchline.sinks.tables import (
-    declare_table, latest_version_path, read_parquet, replace_batches, state_dir, write_next_version)
+    declare_table, latest_version_path, read_parquet, replace_batches, replace_rows, state_dir, write_next_version)
 from touchline.sources.tables import SCHEMAS, SCORE_CELLS, match_results, result_lines, score_cells, topic_records
 
 # ---------------------------------------------------------------------------
@@ -296,14 +296,14 @@ FROM new_cells GROUP BY row_key, family, qualifier"""
 def goal_cells(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each load's goal totals above 50 as four cells per period and team; the latest load wins.
 
-    The cells are stored by load in a table standing in for the wide-column
-    store; a load that is replayed replaces its own cells.
+    The cells are stored in a table standing in for the wide-column store,
+    partitioned by a hash of the load; a load that is replayed replaces its own cells.
     """
     m = match_results(spark, tables_dir)
     load = load_folder(LOAD_KEYS).alias("load")
     path = state_dir(spark, "goal_cells", out_dir)
     cells = C.goal_total_cells(goal_leaderboard(m, LOAD_KEYS))
-    replace_batches(cells.withColumn("load", load), path, ["load"], m.select(load).distinct())
+    replace_rows(cells.withColumn("load", load), path, "load", m.select(load))
     return C.latest_goal_cells(read_parquet(
         spark, path, f"chunk_id BIGINT, loaded_at TIMESTAMP_NTZ, {SCHEMAS[SCORE_CELLS]}, load STRING"))
 
