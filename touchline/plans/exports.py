@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from touchline.operators import loads as L
 from touchline.operators.report import report_lines
 from touchline.sinks.exports import host_line, load_folder, measure_line, write_lines
-from touchline.sinks.tables import declare_table, read_parquet, replace_batches, state_dir
+from touchline.sinks.tables import declare_table, is_folder, read_parquet, replace_batches, state_dir, written
 from touchline.sources.tables import match_results
 
 _T = "' ' || chr(9)"
@@ -71,8 +71,17 @@ FROM hosts WHERE matches > 50"""
 
 
 def _export(spark: SparkSession, lines: DataFrame, m: DataFrame, job: str, out_dir: str | None) -> DataFrame:
-    """Write the lines of the loads in ``m``, one folder per load, and return all stored lines, read back."""
+    """Write the lines of the loads in ``m``, one folder per load, and return all stored lines.
+
+    If the folder holds earlier loads too, all lines are read back from it. A new
+    one holds these lines alone, which are kept in a few files as well, because
+    listing and opening a file per load takes long.
+    """
     path = state_dir(spark, job, out_dir)
+    if not is_folder(spark, path):
+        lines = written(lines, f"{job}_rows")
+        write_lines(lines, m, L.LOAD_KEYS, path)
+        return lines
     write_lines(lines, m, L.LOAD_KEYS, path)
     stored = spark.read.schema("value STRING, batch STRING").text(path)
     parts = F.split("batch", "_")

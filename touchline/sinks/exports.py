@@ -59,4 +59,7 @@ def write_lines(lines: DataFrame, at_hand: DataFrame, keys: Sequence[str], path:
     line left become empty.
     """
     batch = load_folder(keys).alias("batch")
-    replace_batches(lines.select("line", batch), path, ["batch"], at_hand.select(batch).distinct(), fmt="text")
+    # A set number of tasks: the lines are few, but creating their many files takes time.
+    tasks = 4 * lines.sparkSession.sparkContext.defaultParallelism
+    replace_batches(lines.select("line", batch).repartition(tasks, "batch"), path, ["batch"],
+                    at_hand.select(batch).distinct(), fmt="text")
