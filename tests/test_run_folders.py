@@ -166,3 +166,18 @@ def test_cells_of_many_loads_share_folders(spark, tables):
     assert left.where(left.load == gone.load).isEmpty() and left.count() == rows - own
     put("match_results", MANY.format(key="chunk_id"))
     assert {tuple(r) for r in warehouse.goal_cells(spark, folder, out_dir=out).collect()} == first
+
+
+def test_backfill_of_many_loads_shares_folders(spark, tables):
+    folder, put = tables
+    out = os.path.join(folder, "out")
+    put("match_results", MANY.format(key="chunk_id"))
+    first = {tuple(r) for r in exports.batch_backfill_job(spark, folder, out_dir=out).collect()}
+    stored = spark.read.parquet(out)
+    assert stored.select("load").distinct().count() > SLICES >= len(glob.glob(f"{out}/section=hosts/*=*"))
+    # One load comes again with a single match: its rows are replaced, those of all other loads stay.
+    chunk, loaded = stored.select("chunk_id", "loaded_at").first()
+    put("match_results", f"SELECT * REPLACE ({chunk} AS chunk_id, TIMESTAMP '{loaded}' AS loaded_at) FROM t LIMIT 1")
+    left = {tuple(r) for r in exports.batch_backfill_job(spark, folder, out_dir=out).collect()}
+    others = {r for r in first if r[:2] != (chunk, loaded)}
+    assert others < left and [r[2] for r in left - others] == ["tournaments"]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from touchline.operators import loads as L
 from touchline.operators.report import report_lines
 from touchline.sinks.exports import host_line, load_folder, measure_line, write_lines
-from touchline.sinks.tables import declare_table, is_folder, read_parquet, replace_batches, state_dir, written
+from touchline.sinks.tables import declare_table, is_folder, read_parquet, replace_rows, state_dir, written
 from touchline.sources.tables import match_results
 
 _T = "' ' || chr(9)"
@@ -163,7 +163,7 @@ SELECT chunk_id, loaded_at, 'hosts', city, country, matches, from_date, to_date
 
 RESULT_COLUMNS = (*L.LOAD_KEYS, "section", "name", "country", "measure", "from_date", "to_date")
 SECTION_TABLE_SCHEMA = ("chunk_id BIGINT, loaded_at TIMESTAMP_NTZ, name STRING, country STRING, measure BIGINT, "
-                        "from_date DATE, to_date DATE, kept BOOLEAN, section STRING, load STRING")
+                        "from_date DATE, to_date DATE, kept BOOLEAN, load STRING, section STRING, slice INT")
 
 
 def backfill(spark: SparkSession, m: DataFrame, path: str, threshold: int = L.DEFAULT_ABOVE) -> DataFrame:
@@ -171,15 +171,15 @@ def backfill(spark: SparkSession, m: DataFrame, path: str, threshold: int = L.DE
 
     One scan and one aggregation produce all three analyses, stored as
     ``section=goals``, ``section=tournaments`` and ``section=hosts``, each
-    partitioned by load. Every total is stored; ``kept`` marks the results
-    (goals and hosts above the threshold, all tournaments). The table is
+    partitioned by a hash of the load. Every total is stored; ``kept`` marks the
+    results (goals and hosts above the threshold, all tournaments). The table is
     declared as ``touchline.load_results``.
     """
     load = load_folder(L.LOAD_KEYS).alias("load")
     totals = L.section_totals(m).withColumns({"kept": L.is_kept(threshold), "load": load})
-    columns = [c.split()[0] for c in SECTION_TABLE_SCHEMA.split(", ")]
-    replace_batches(totals.select(*columns), path, ["section", "load"], m.select(load).distinct())
-    declare_table(spark, "load_results", path, SECTION_TABLE_SCHEMA, ["section", "load"])
+    columns = [c.split()[0] for c in SECTION_TABLE_SCHEMA.split(", ")][:-1]
+    replace_rows(totals.select(*columns), path, "load", m.select(load), within=["section"])
+    declare_table(spark, "load_results", path, SECTION_TABLE_SCHEMA, ["section", "slice"])
     return read_parquet(spark, path, SECTION_TABLE_SCHEMA).where("kept").select(*RESULT_COLUMNS)
 
 
