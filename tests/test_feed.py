@@ -25,7 +25,7 @@ CASES = [
     (P.legacy_tournament_totals_job, P.LEGACY_TOURNAMENT_TOTALS_SQL),
     (P.feed_batches, P.FEED_BATCHES_SQL),
     (P.feed_stalls, P.FEED_STALLS_SQL),
-    (P.stream_first_arrivals, P.STREAM_FIRST_ARRIVALS_SQL),
+    (streams.stream_first_arrivals, P.STREAM_FIRST_ARRIVALS_SQL),
     (P.positional_batch_period, P.POSITIONAL_BATCH_PERIOD_SQL),
     (P.late_feed_files, P.LATE_FEED_FILES_SQL),
     (P.file_goal_report, P.FILE_GOAL_REPORT_SQL),

@@ -181,3 +181,22 @@ def test_backfill_of_many_loads_shares_folders(spark, tables):
     left = {tuple(r) for r in exports.batch_backfill_job(spark, folder, out_dir=out).collect()}
     others = {r for r in first if r[:2] != (chunk, loaded)}
     assert others < left and [r[2] for r in left - others] == ["tournaments"]
+
+
+def test_reports_of_many_files_share_folders(spark, tables):
+    folder, put = tables
+    out = os.path.join(folder, "out")
+    for name in ("feed_files", "feed_lines"):
+        put(name, MANY.format(key="file_id"))
+    first = {tuple(r) for r in feed.file_goal_report(spark, folder, out_dir=out).collect()}
+    assert len({r[0] for r in first}) > SLICES >= len(glob.glob(f"{out}/*=*"))
+    # One file is read again without its lines: its results go, those of all other files stay.
+    gone = min(r[0] for r in first)
+    put("feed_files", f"SELECT * FROM t WHERE file_id = {gone}")
+    put("feed_lines", "SELECT * FROM t LIMIT 0")
+    left = {tuple(r) for r in feed.file_goal_report(spark, folder, out_dir=out).collect()}
+    assert left == {r for r in first if r[0] != gone}
+
+
+def test_lines_of_one_small_file_are_parsed_on_all_cores(spark, mid_dir):
+    assert feed.parse_match_lines(spark, mid_dir).rdd.getNumPartitions() > 1

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.operators import feed, loads as L
 from touchline.operators.legacy import legacy_host_totals, legacy_team_totals, legacy_tournament_totals
 from touchline.operators.feed import BATCH_SECONDS
-from touchline.sinks.tables import read_parquet, replace_batches, run_dir, state_dir
+from touchline.sinks.tables import read_parquet, replace_rows, run_dir, state_dir
 from touchline.sinks.topic import publish, topic_records_of
-from touchline.sources.tables import feed_files, feed_lines
+from touchline.sources.tables import feed_files, feed_lines, spread
 
 # ---------------------------------------------------------------------------
 # SQL statement of the line classifier.
@@ -77,7 +77,8 @@ arrivals AS (
 
 
 def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed.classify(feed_lines(spark, tables_dir))
+    # Matching the patterns takes far longer than reading the lines.
+    return feed.classify(spread(feed_lines(spark, tables_dir), "file_id", "line_no"))
 
 
 DROP_HEADER_LINES_SQL = "WITH" + CLASSIFIED_CTE + """
@@ -237,12 +238,12 @@ FROM tot t JOIN per p USING (file_id) WHERE t.goals > 50"""
 def file_goal_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Teams above 50 goals per arrived file, so results do not depend on arrival timing.
 
-    Results are written partitioned by file; a file that is read again replaces its own.
+    Results are written partitioned by a hash of the file; a file that is read again replaces its own.
     """
     valid = feed.valid_matches(_classified(spark, tables_dir))
     report = L.goal_leaderboard(valid, ("file_id",))
     path = state_dir(spark, "file_goal_report", out_dir)
-    replace_batches(report, path, ["file_id"], feed_files(spark, tables_dir).select("file_id"))
+    replace_rows(report, path, "file_id", feed_files(spark, tables_dir).select("file_id"))
     stored = read_parquet(spark, path, "from_date DATE, to_date DATE, team STRING, goals BIGINT, "
                                        "position INT, file_id BIGINT")
     return stored.select("file_id", "from_date", "to_date", "team", "goals", "position")
